@@ -59,14 +59,14 @@ class LoadResult:
 
 # ------------------------------------------------------------------ ledger
 
-def _ledger_rows(snapshot_rows: DataFrame, locations: dict) -> list:
+def ledger_rows(snapshot_rows: DataFrame, locations: dict) -> list:
     audit = load_audit(snapshot_rows).collect()
     now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     return [(r["source_type"], r["reference_date"], locations.get(r["reference_date"]), now,
              int(r["row_count"]), int(r["unique_pc_count"])) for r in audit]
 
 
-def _record(store: Store, rows: list) -> None:
+def record_ledger(store: Store, rows: list) -> None:
     if rows:
         store.record_loads(store.spark.createDataFrame(rows, schemas.LOADS))
 
@@ -120,13 +120,13 @@ def load_nar(store: Store, raw: RawTables, periods: list[str] | None = None,
     written = store.snapshots().where(
         (F.col("source_type") == "nar")
         & F.col("snapshot_date").isin([r["reference_date"] for r in todo]))
-    ledger = _ledger_rows(written, {r["reference_date"]: r["location"] for r in todo})
+    ledger = ledger_rows(written, {r["reference_date"]: r["location"] for r in todo})
     got = {row[1] for row in ledger}
     for r in todo:
         if r["reference_date"] not in got:
             log.error("release %s yields no valid rows", r["period"])
             result.failed.append(r["period"])
-    _record(store, ledger)
+    record_ledger(store, ledger)
     store.write_unique(rollup.join(F.broadcast(dates.select(F.col("period").alias("release"))),
                                    "release").withColumnRenamed("release", "period"))
     store.write_quarantine("address", ingest.rejected_address_lines(lines), "release")
@@ -166,8 +166,8 @@ def load_geocoder(store: Store, raw: RawTables, file_names: list[str] | None = N
     store.replace_snapshots(snaps)
     written = store.snapshots().where((F.col("source_type") == "geocoder")
                                       & F.col("snapshot_date").isin([d for _, d in todo]))
-    ledger = _ledger_rows(written, {d: f for f, d in todo})
-    _record(store, ledger)
+    ledger = ledger_rows(written, {d: f for f, d in todo})
+    record_ledger(store, ledger)
     store.write_quarantine("gazetteer", rows.where(F.col("extra_field").isNotNull()
                                                    | F.col("postcode").isNull()), "file_name")
     result.ledger.extend(ledger)
@@ -186,9 +186,9 @@ def load_geonames(store: Store, raw: RawTables, force: bool = False) -> LoadResu
         return result
     snaps = ingest.ingest_geonames(raw.geonames_rows, latest["reference_date"])
     store.replace_source(snaps, "geonames")
-    ledger = _ledger_rows(store.snapshots().where(F.col("source_type") == "geonames"),
+    ledger = ledger_rows(store.snapshots().where(F.col("source_type") == "geonames"),
                           {latest["reference_date"]: latest["location"]})
-    _record(store, ledger)
+    record_ledger(store, ledger)
     result.ledger.extend(ledger)
     return result
 
@@ -267,6 +267,27 @@ def _alignment(store: Store) -> dict:
     return out
 
 
+def update_after_load(store: Store, rules: RuleSet, changed: dict,
+                      before_align: dict | None = None) -> None:
+    """Bring events, merged snapshots and the summary up to date after loads.
+
+    ``changed`` maps a source to the snapshot dates just (re)loaded. Only
+    the date pairs touching them are re-diffed, for that source and for
+    the merged dates whose alignment moved.
+    """
+    if not changed:
+        return
+    for source, dates in changed.items():
+        rediff_dates(store, rules, source, dates)
+    build_merged(store)
+    after_align = _alignment(store)
+    moved = {m for m in after_align if (before_align or {}).get(m) != after_align[m]}
+    if before_align is None:
+        moved = set(after_align)
+    rediff_dates(store, rules, "merged", moved)
+    rebuild_summary(store)
+
+
 def refresh(store: Store, raw: RawTables, rules: RuleSet) -> DataFrame:
     """Load every arrived, not yet loaded release, oldest first, and catch up.
 
@@ -298,14 +319,7 @@ def refresh(store: Store, raw: RawTables, rules: RuleSet) -> DataFrame:
         added.extend(res.ledger)
         for row in res.ledger:
             changed.setdefault(row[0], set()).add(row[1])
-    for source, dates in changed.items():
-        rediff_dates(store, rules, source, dates)
-    if changed:
-        build_merged(store)
-        after_align = _alignment(store)
-        moved = {m for m in after_align if before_align.get(m) != after_align[m]}
-        rediff_dates(store, rules, "merged", moved)
-        rebuild_summary(store)
+    update_after_load(store, rules, changed, before_align)
     return store.spark.createDataFrame(added, schemas.LOADS).select(
         "source_type", "reference_date", "row_count", "unique_pc_count")
 

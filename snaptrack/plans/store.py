@@ -189,6 +189,24 @@ class Store:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition).parquet(self.path("quarantine", kind)))
 
+    def import_tables(self, snapshots: DataFrame, changes: DataFrame | None = None) -> None:
+        """Fill the store from snapshot and event tables (an initial import)."""
+        self.replace_snapshots(snapshots)
+        if changes is not None:
+            if "change_subtype" not in changes.columns:
+                changes = changes.withColumn("change_subtype", F.lit(None).cast("string"))
+            (changes.select(*schemas.CHANGE_COLUMNS).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*CHANGE_PARTS)
+             .parquet(self.path("changes")))
+
+    def row_counts(self) -> DataFrame:
+        """Rows per store table and source, sources with no rows left out."""
+        snaps = self.snapshots().groupBy("source_type").agg(F.count("*").alias("row_count"))
+        events = self.changes().groupBy("source_type").agg(F.count("*").alias("row_count"))
+        return (snaps.select(F.lit("snapshots").alias("store"), "source_type", "row_count")
+                .unionByName(events.select(F.lit("changes").alias("store"), "source_type",
+                                           "row_count")))
+
     # ---------------------------------------------------------- staging
     def _stage(self, df: DataFrame) -> DataFrame:
         """Materialise ``df`` in a staging folder of this run and read it back.
