@@ -153,7 +153,7 @@ def attach_province_name(snapshots: DataFrame) -> DataFrame:
 def page_order() -> list:
     """Newest first, then type and code, then the other columns for a total order."""
     return [F.col("snapshot_after").desc(), F.col("change_type"), F.col("postal_code")] + [
-        F.col(c).asc_nulls_first() for c in CHANGE_COLUMNS
+        F.col(c).asc_nulls_last() for c in CHANGE_COLUMNS
         if c not in ("snapshot_after", "change_type", "postal_code")]
 
 
