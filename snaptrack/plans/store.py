@@ -260,10 +260,15 @@ def export_changes_json(changes: DataFrame, path: str, source: str = "nar") -> b
 
 
 def csv_export_reader(spark: SparkSession, path: str) -> DataFrame:
-    """Read a change export back with its exact types (for round trips)."""
+    """Read a change export back with its exact types (for round trips).
+
+    An empty quoted field reads as ``''`` and an empty unquoted one as null,
+    as written.
+    """
     schema = ", ".join(f"{c} {'date' if c.startswith('snapshot_') else 'string'}"
                        for c in schemas.EXPORT_COLUMNS)
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("nullValue", "\u0000")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
