@@ -54,9 +54,21 @@ def null_missing(c) -> Column:
     return F.when(c.isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
+# The same whitespace as single characters, for a cheap test of the ends.
+_WS_CHARS = ["\t", "\n", "\x0b", "\x0c", "\r", "\x1c", "\x1d", "\x1e", "\x1f", " ",
+             "\x85", "\xa0", "\u1680"] + [chr(c) for c in range(0x2000, 0x200B)] + [
+    "\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
+
+
 def strip(c) -> Column:
-    """Python ``str.strip()``: remove leading and trailing whitespace."""
-    return F.regexp_replace(col_of(c), _STRIP_PATTERN, "")
+    """Python ``str.strip()``: remove leading and trailing whitespace.
+
+    The regular expression only runs on values whose first or last
+    character is whitespace (a hash-set lookup), which most are not.
+    """
+    c = col_of(c)
+    edge = F.substring(c, 1, 1).isin(_WS_CHARS) | F.substring(c, -1, 1).isin(_WS_CHARS)
+    return F.when(edge, F.regexp_replace(c, _STRIP_PATTERN, "")).otherwise(c)
 
 
 def collapse_whitespace(c) -> Column:

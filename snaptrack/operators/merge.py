@@ -54,9 +54,13 @@ def priority_coalesce(rows: DataFrame, keys: list[str], fields: list[str] | None
         F.min_by(F.col(c), F.when(F.col(c).isNotNull(), rank)).alias(c) for c in fields])
 
 
-def merge_snapshots(snapshots: DataFrame, priority: dict | None = None) -> DataFrame:
-    """Merged snapshots for every merged date, labelled ``merged``."""
-    rows = carried_rows(snapshots)
+def merge_snapshots(snapshots: DataFrame, priority: dict | None = None,
+                    from_date=None) -> DataFrame:
+    """Merged snapshots for every merged date (from ``from_date`` on), labelled ``merged``."""
+    aligned = cal.asof_align(snapshots)
+    if from_date is not None:
+        aligned = aligned.where(F.col("merged_date") >= F.lit(from_date).cast("date"))
+    rows = carried_rows(snapshots, aligned)
     merged = priority_coalesce(rows, ["merged_date", "postal_code"], priority=priority)
     out = merged.select("postal_code", F.col("merged_date").alias("snapshot_date"),
                         F.lit("merged").alias("source_type"), *MERGED_FIELDS)

@@ -114,9 +114,15 @@ def load_nar(store: Store, raw: RawTables, periods: list[str] | None = None,
     lines = raw.address_rows.where(cond)
     dates = store.spark.createDataFrame([(r["period"], r["reference_date"]) for r in todo],
                                         "period string, reference_date date")
-    rollup = ingest.rollup_addresses(lines)
-    snaps = ingest.conform_nar(rollup, dates)
-    store.replace_snapshots(snaps)
+    # One pass over the raw lines: the roll-up is staged and both the
+    # snapshots and the unique-code tables are derived from the staged copy.
+    rollup, staging = store.stage(ingest.rollup_addresses(lines), "rollup")
+    try:
+        store.replace_snapshots(ingest.conform_nar(rollup, dates))
+        store.write_unique(rollup.join(F.broadcast(dates.select(F.col("period").alias("release"))),
+                                       "release").withColumnRenamed("release", "period"))
+    finally:
+        store.unstage(staging)
     written = store.snapshots().where(
         (F.col("source_type") == "nar")
         & F.col("snapshot_date").isin([r["reference_date"] for r in todo]))
@@ -127,8 +133,6 @@ def load_nar(store: Store, raw: RawTables, periods: list[str] | None = None,
             log.error("release %s yields no valid rows", r["period"])
             result.failed.append(r["period"])
     record_ledger(store, ledger)
-    store.write_unique(rollup.join(F.broadcast(dates.select(F.col("period").alias("release"))),
-                                   "release").withColumnRenamed("release", "period"))
     store.write_quarantine("address", ingest.rejected_address_lines(lines), "release")
     result.ledger.extend(ledger)
     return result
@@ -207,10 +211,18 @@ def diff_source(store: Store, rules: RuleSet, source: str) -> DataFrame:
     return pair_counts(store.changes().where(F.col("source_type") == source))
 
 
-def build_merged(store: Store) -> int:
-    """Replace the merged snapshots with a fresh merge of the real sources."""
+def build_merged(store: Store, from_date=None) -> int | None:
+    """Replace the merged snapshots with a fresh merge of the real sources.
+
+    With ``from_date``, only merged dates on or after it are rebuilt (a
+    snapshot at date ``d`` only affects merged dates from ``d`` on); the
+    earlier merged partitions stay as stored.
+    """
     real = store.snapshots().where(F.col("source_type") != "merged")
-    return store.replace_source(merge_snapshots(real), "merged")
+    if from_date is None:
+        return store.replace_source(merge_snapshots(real), "merged")
+    store.replace_snapshots(merge_snapshots(real, from_date=from_date))
+    return None
 
 
 def rebuild_summary(store: Store) -> int:
@@ -279,11 +291,18 @@ def update_after_load(store: Store, rules: RuleSet, changed: dict,
         return
     for source, dates in changed.items():
         rediff_dates(store, rules, source, dates)
-    build_merged(store)
+    has_merged = not store.snapshots().where(F.col("source_type") == "merged").isEmpty()
+    start = min(d for ds in changed.values() for d in ds) if has_merged else None
+    build_merged(store, from_date=start)
     after_align = _alignment(store)
-    moved = {m for m in after_align if (before_align or {}).get(m) != after_align[m]}
     if before_align is None:
         moved = set(after_align)
+    else:
+        # Merged dates whose alignment moved, and those built on a snapshot
+        # that was just (re)loaded at an unchanged date.
+        moved = {m for m in after_align if before_align.get(m) != after_align[m]}
+        moved |= {m for m, al in after_align.items()
+                  if any(al.get(s) in ds for s, ds in changed.items())}
     rediff_dates(store, rules, "merged", moved)
     rebuild_summary(store)
 
@@ -303,20 +322,24 @@ def refresh(store: Store, raw: RawTables, rules: RuleSet) -> DataFrame:
     done = loaded_keys(store)
     pending = (raw.catalog.where(F.col("loaded_at").isNull() & F.col("reference_date").isNotNull())
                .orderBy("reference_date", "source_type", "period").collect())
-    added, changed = [], {}
+    todo: dict = {}
     for r in pending:
-        key = (r["source_type"], r["reference_date"])
-        if key in done:
-            continue
-        if r["source_type"] == "nar":
-            res = load_nar(store, raw, periods=[r["period"]])
-        elif r["source_type"] == "geocoder":
-            res = load_geocoder(store, raw, file_names=[r["location"]])
-        elif r["source_type"] == "geonames":
+        if (r["source_type"], r["reference_date"]) not in done:
+            todo.setdefault(r["source_type"], []).append(r)
+    added, changed = [], {}
+    # Sources in the order of their oldest pending release; all pending
+    # releases of one source load in one job (one scan of its raw lines),
+    # oldest first in the ledger.
+    for source, rows in sorted(todo.items(), key=lambda kv: kv[1][0]["reference_date"]):
+        if source == "nar":
+            res = load_nar(store, raw, periods=[r["period"] for r in rows])
+        elif source == "geocoder":
+            res = load_geocoder(store, raw, file_names=[r["location"] for r in rows])
+        elif source == "geonames":
             res = load_geonames(store, raw)
         else:
             continue
-        added.extend(res.ledger)
+        added.extend(sorted(res.ledger, key=lambda row: row[1]))
         for row in res.ledger:
             changed.setdefault(row[0], set()).add(row[1])
     update_after_load(store, rules, changed, before_align)

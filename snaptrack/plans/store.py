@@ -21,7 +21,9 @@ made in the same run, so no files are read and overwritten at once.
 from __future__ import annotations
 
 import datetime
+import re
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,53 +109,68 @@ class Store:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
 
+    def _count(self, path: str) -> int:
+        """Rows stored under ``path`` (0 if nothing was written there)."""
+        if not path_exists(self.spark, path):
+            return 0
+        return self.spark.read.parquet(path).count()
+
     def replace_snapshot(self, df: DataFrame, source: str, date) -> int:
-        """Store one (source, date) snapshot, replacing only that partition."""
+        """Store one (source, date) snapshot, replacing only that partition.
+
+        Returns the number of rows written; with no rows the partition ends
+        up empty.
+        """
         rows = df.where((F.col("source_type") == source)
                         & (F.col("snapshot_date") == F.lit(_date_text(date)).cast("date")))
         rows = rows.select(*schemas.SNAPSHOT_COLUMNS)
-        staged = self._stage(rows)
-        self._write_exact(staged, self.snapshot_path(source, date), SNAPSHOT_PARTS)
-        n = staged.count()
-        self._unstage()
-        return n
-
-    def replace_snapshots(self, df: DataFrame) -> int:
-        """Store several snapshots at once, each replacing only its own partition."""
+        target = self.snapshot_path(source, date)
+        with self._safe_input(rows, "snapshots") as safe:
+            self._write_exact(safe, target, SNAPSHOT_PARTS)
+        return self._count(target)
+
+    def replace_snapshots(self, df: DataFrame) -> None:
+        """Store several snapshots at once, each replacing only its own partition.
+
+        Partitions absent from ``df`` are left alone (dynamic overwrite).
+        """
         rows = df.select(*schemas.SNAPSHOT_COLUMNS)
-        staged = self._stage(rows)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*SNAPSHOT_PARTS).parquet(self.path("snapshots")))
-        n = staged.count()
-        self._unstage()
-        return n
+        with self._safe_input(rows, "snapshots") as safe:
+            (safe.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*SNAPSHOT_PARTS).parquet(self.path("snapshots")))
 
     def replace_source(self, df: DataFrame, source: str) -> int:
         """Store all snapshots of a source; no older date of it survives."""
         rows = df.where(F.col("source_type") == source).select(*schemas.SNAPSHOT_COLUMNS)
-        staged = self._stage(rows)
-        self._write_exact(staged, self.snapshot_path(source), ["source_type"], ["snapshot_date"])
-        n = staged.count()
-        self._unstage()
-        return n
+        target = self.snapshot_path(source)
+        with self._safe_input(rows, "snapshots") as safe:
+            self._write_exact(safe, target, ["source_type"], ["snapshot_date"])
+        return self._count(target)
 
     def store_changes(self, events: DataFrame, source: str, pairs=None) -> int:
-        """Replace a source's events (all of them, or only the given date pairs)."""
+        """Replace a source's events (all of them, or only the given date pairs).
+
+        Returns the number of events now stored for what was replaced.
+        """
         if "change_subtype" not in events.columns:
             events = events.withColumn("change_subtype", F.lit(None).cast("string"))
         rows = events.where(F.col("source_type") == source).select(*schemas.CHANGE_COLUMNS)
-        staged = self._stage(rows)
         if pairs is None:
-            self._write_exact(staged, self.change_path(source), ["source_type"],
-                              ["snapshot_after", "snapshot_before"])
-        else:
+            target = self.change_path(source)
+            with self._safe_input(rows, "changes") as safe:
+                self._write_exact(safe, target, ["source_type"],
+                                  ["snapshot_after", "snapshot_before"])
+            return self._count(target)
+        written = 0
+        with self._safe_input(rows, "changes") as safe:
             for before, after in pairs:
-                part = staged.where((F.col("snapshot_before") == F.lit(_date_text(before)).cast("date"))
-                                    & (F.col("snapshot_after") == F.lit(_date_text(after)).cast("date")))
-                self._write_exact(part, self.change_path(source, before, after), CHANGE_PARTS)
-        n = staged.count()
-        self._unstage()
-        return n
+                part = safe.where(
+                    (F.col("snapshot_before") == F.lit(_date_text(before)).cast("date"))
+                    & (F.col("snapshot_after") == F.lit(_date_text(after)).cast("date")))
+                target = self.change_path(source, before, after)
+                self._write_exact(part, target, CHANGE_PARTS)
+                written += self._count(target)
+        return written
 
     def purge_source(self, source: str | None = None) -> None:
         """Remove one source's (or every source's) snapshots and events."""
@@ -168,11 +185,10 @@ class Store:
                           ["snapshot_after", "snapshot_before"])
 
     def replace_summary(self, summary: DataFrame) -> int:
-        staged = self._stage(summary)
-        staged.write.mode("overwrite").parquet(self.path("summary"))
-        n = staged.count()
-        self._unstage()
-        return n
+        target = self.path("summary")
+        with self._safe_input(summary, "summary") as safe:
+            safe.write.mode("overwrite").parquet(target)
+        return self._count(target)
 
     def record_loads(self, ledger: DataFrame) -> None:
         """Add or replace load-ledger rows, one partition per (source, date)."""
@@ -208,21 +224,45 @@ class Store:
                                            "row_count")))
 
     # ---------------------------------------------------------- staging
-    def _stage(self, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` in a staging folder of this run and read it back.
-
-        The write that follows then reads only the staging copy, never the
-        files it replaces, and the lineage is cut at this point.
+    def reads_table(self, df: DataFrame, table: str) -> bool:
+        """Whether the plan of ``df`` reads any file of one of this store's tables."""
+        target = _plain(self.path(table)).rstrip("/") + "/"
+        return any(_plain(f).startswith(target) for f in df.inputFiles())
+
+    @contextmanager
+    def _safe_input(self, df: DataFrame, table: str):
+        """``df`` itself, or a staged copy when its plan reads the table it replaces.
+
+        Overwriting files that the same job reads is unsafe, so such a
+        result is first written to a staging folder made in this run, read
+        back (which also cuts its lineage) and the staging folder removed
+        once the final write is done. Results computed from other tables
+        are written once, directly.
         """
-        self._staging = self.path("_staging", uuid.uuid4().hex)
-        df.write.mode("errorifexists").parquet(self._staging)
-        return self.spark.read.schema(df.schema).parquet(self._staging)
-
-    def _unstage(self) -> None:
-        path = getattr(self, "_staging", None)
-        if path:
-            remove_own(self.spark, path)
-            self._staging = None
+        if not self.reads_table(df, table):
+            yield df
+            return
+        staging = self.path("_staging", uuid.uuid4().hex)
+        df.write.mode("errorifexists").parquet(staging)
+        try:
+            yield self.spark.read.schema(df.schema).parquet(staging)
+        finally:
+            remove_own(self.spark, staging)
+
+    def stage(self, df: DataFrame, label: str) -> tuple[DataFrame, str]:
+        """Write ``df`` to a fresh staging folder of this run; the copy and its path."""
+        staging = self.path("_staging", f"{label}-{uuid.uuid4().hex}")
+        df.write.mode("errorifexists").parquet(staging)
+        return self.spark.read.schema(df.schema).parquet(staging), staging
+
+    def unstage(self, path: str) -> None:
+        """Remove a staging folder made by :meth:`stage`."""
+        remove_own(self.spark, path)
+
+
+def _plain(path: str) -> str:
+    """A path without a local-filesystem scheme, for prefix comparison."""
+    return re.sub(r"^file:(//)?", "", path)
 
 
 def open_store(spark: SparkSession, root: str) -> Store:

@@ -92,15 +92,18 @@ def load_rule_set(keys: DataFrame) -> RuleSet:
     DataFrame to be joined. Abbreviation prefixes are always inlined since
     they become one boolean expression each.
     """
-    counts = {r["kind"]: r["n"] for r in keys.groupBy("kind").agg(F.count("*").alias("n")).collect()}
-    abbrev_n = counts.get("abbreviation", 0)
-    if abbrev_n > MAX_INLINE_RULES:
-        raise ValueError(f"{abbrev_n} abbreviation rules exceed the supported {MAX_INLINE_RULES}")
-    abbrev = tuple(sorted((r["a"], r["b"]) for r in
-                          keys.where(F.col("kind") == "abbreviation").select("a", "b").collect()))
-    if max(counts.get("rename", 0), counts.get("boundary", 0)) > MAX_INLINE_RULES:
-        return RuleSet(None, None, abbrev, keys)
-    rows = keys.where(F.col("kind").isin("rename", "boundary")).collect()
+    # One bounded collect of all keys; a rule table larger than the bound
+    # stays a DataFrame and is joined instead.
+    rows = keys.limit(3 * MAX_INLINE_RULES + 1).collect()
+    abbrev = tuple(sorted((r["a"], r["b"]) for r in rows if r["kind"] == "abbreviation"))
     renames = tuple(sorted((r["a"], r["b"]) for r in rows if r["kind"] == "rename"))
     bounds = tuple(sorted((r["a"], r["b"]) for r in rows if r["kind"] == "boundary"))
+    if len(rows) > 3 * MAX_INLINE_RULES or max(len(renames), len(bounds)) > MAX_INLINE_RULES:
+        if len(abbrev) > MAX_INLINE_RULES or len(rows) > 3 * MAX_INLINE_RULES:
+            abbrev = tuple(sorted((r["a"], r["b"]) for r in keys.where(
+                F.col("kind") == "abbreviation").limit(MAX_INLINE_RULES + 1).collect()))
+            if len(abbrev) > MAX_INLINE_RULES:
+                raise ValueError(f"more than {MAX_INLINE_RULES} abbreviation rules are not "
+                                 "supported")
+        return RuleSet(None, None, abbrev, keys)
     return RuleSet(renames, bounds, abbrev, keys)
