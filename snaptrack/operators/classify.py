@@ -29,7 +29,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaptrack.functions.text import (MOJIBAKE_PATTERN, col_of, name_key, strip,
+from snaptrack.functions.text import (MOJIBAKE_PATTERN, name_key, strip,
                                       strip_accents)
 from snaptrack.sources.rules import RuleSet
 
@@ -43,10 +43,11 @@ def _pair_key(a: Column, b: Column) -> Column:
     return F.concat(a, F.lit(_SEP), b)
 
 
-def _abbreviation_match(o: Column, n: Column, rules) -> Column:
+def _abbreviation_match(lo: Column, ln: Column, rules) -> Column:
+    """One lower-cased side starts with a short form, the other with its long form,
+    and the remainders are equal (either direction)."""
     if not rules:
         return F.lit(False)
-    lo, ln = F.lower(o), F.lower(n)
 
     def one(short: str, long: str) -> Column:
         ls, ll = len(short), len(long)
@@ -64,12 +65,26 @@ def _spacing_form(c: Column) -> Column:
     return strip(s)
 
 
-def subtype_expr(old, new, rules: RuleSet, rename_hit: Column | None = None,
-                 boundary_hit: Column | None = None) -> Column:
-    """The subtype of a city change ``old -> new`` as a column expression."""
-    old, new = col_of(old), col_of(new)
-    o, n = strip(old), strip(new)
-    ko, kn = name_key(o), name_key(n)
+# Working columns of the classification, computed once per row in their own
+# projection so that the rule chain refers to them instead of repeating the
+# string functions in every branch (which would bloat generated code).
+_WORK = ["_o", "_n", "_lo", "_ln", "_ao", "_an", "_ko", "_kn"]
+
+
+def _with_work_columns(df: DataFrame, old: Column, new: Column, gate: Column) -> DataFrame:
+    df = df.withColumns({"_o": F.when(gate, strip(old)), "_n": F.when(gate, strip(new))})
+    return df.withColumns({
+        "_lo": F.lower("_o"), "_ln": F.lower("_n"),
+        "_ao": F.lower(strip_accents(F.col("_o"))), "_an": F.lower(strip_accents(F.col("_n"))),
+        "_ko": name_key(F.col("_o")), "_kn": name_key(F.col("_n")),
+    })
+
+
+def _rule_chain(old: Column, new: Column, rules: RuleSet, rename_hit: Column | None,
+                boundary_hit: Column | None) -> Column:
+    """The subtype from the working columns (see :func:`_with_work_columns`)."""
+    o, n, lo, ln = F.col("_o"), F.col("_n"), F.col("_lo"), F.col("_ln")
+    ko, kn = F.col("_ko"), F.col("_kn")
     if rules.inline:
         rename_hit = (_pair_key(ko, kn).isin([_pair_key_text(a, b) for a, b in rules.renames])
                       if rules.renames else F.lit(False))
@@ -78,12 +93,11 @@ def subtype_expr(old, new, rules: RuleSet, rename_hit: Column | None = None,
     return (F.when(old.isNull() | new.isNull() | (old == "") | (new == ""), F.lit("substantive"))
             .when(o == n, F.lit("encoding"))
             .when(o.rlike(MOJIBAKE_PATTERN) | n.rlike(MOJIBAKE_PATTERN), F.lit("encoding"))
-            .when((F.lower(strip_accents(o)) == F.lower(strip_accents(n)))
-                  & (F.lower(o) != F.lower(n)), F.lit("accent_normalization"))
+            .when((F.col("_ao") == F.col("_an")) & (lo != ln), F.lit("accent_normalization"))
             .when(F.regexp_replace(o, r"\.+\z", "") == F.regexp_replace(n, r"\.+\z", ""),
                   F.lit("punctuation"))
             .when(_spacing_form(o) == _spacing_form(n), F.lit("spacing"))
-            .when(_abbreviation_match(o, n, rules.abbreviations), F.lit("abbreviation"))
+            .when(_abbreviation_match(lo, ln, rules.abbreviations), F.lit("abbreviation"))
             .when(F.coalesce(rename_hit, F.lit(False)), F.lit("rename"))
             .when(F.coalesce(boundary_hit, F.lit(False)), F.lit("boundary"))
             .otherwise(F.lit("substantive")))
@@ -98,27 +112,31 @@ def with_subtype(df: DataFrame, rules: RuleSet, old: str = "old_value", new: str
     """Add the city-change subtype of ``(old, new)`` as column ``out``.
 
     ``only_when`` limits classification to matching rows (others get
-    null), so the tests run only on city changes.
+    null), so the string work runs only on city changes.
     """
-    if rules.inline:
-        expr = subtype_expr(old, new, rules)
-        if only_when is not None:
-            expr = F.when(only_when, expr)
-        return df.withColumn(out, expr)
-    # Rule sets too large to inline: join the keys (deduplicated) instead.
-    keyed = (df.withColumn("_ko", name_key(strip(F.col(old))))
-             .withColumn("_kn", name_key(strip(F.col(new)))))
-    renames = (rules.keys.where(F.col("kind") == "rename")
-               .select(F.col("a").alias("_ko"), F.col("b").alias("_kn"), F.lit(True).alias("_rn")))
-    bounds = (rules.keys.where(F.col("kind") == "boundary")
-              .select(F.col("a").alias("_lo"), F.col("b").alias("_hi"), F.lit(True).alias("_bd")))
-    keyed = (keyed.join(renames, ["_ko", "_kn"], "left")
-             .withColumn("_lo", F.least("_ko", "_kn")).withColumn("_hi", F.greatest("_ko", "_kn"))
-             .join(bounds, ["_lo", "_hi"], "left"))
-    expr = subtype_expr(old, new, rules, F.col("_rn"), F.col("_bd"))
+    gate = only_when if only_when is not None else F.lit(True)
+    old_c, new_c = F.col(old), F.col(new)
+    work = _with_work_columns(df, old_c, new_c, gate)
+    rename_hit = boundary_hit = None
+    extra = []
+    if not rules.inline:
+        # Rule sets too large to inline: join the (deduplicated) keys instead.
+        renames = (rules.keys.where(F.col("kind") == "rename")
+                   .select(F.col("a").alias("_ko"), F.col("b").alias("_kn"),
+                           F.lit(True).alias("_rn")))
+        bounds = (rules.keys.where(F.col("kind") == "boundary")
+                  .select(F.col("a").alias("_lo_k"), F.col("b").alias("_hi_k"),
+                          F.lit(True).alias("_bd")))
+        work = (work.join(renames, ["_ko", "_kn"], "left")
+                .withColumn("_lo_k", F.least("_ko", "_kn"))
+                .withColumn("_hi_k", F.greatest("_ko", "_kn"))
+                .join(bounds, ["_lo_k", "_hi_k"], "left"))
+        rename_hit, boundary_hit = F.col("_rn"), F.col("_bd")
+        extra = ["_rn", "_bd", "_lo_k", "_hi_k"]
+    expr = _rule_chain(old_c, new_c, rules, rename_hit, boundary_hit)
     if only_when is not None:
         expr = F.when(only_when, expr)
-    return keyed.withColumn(out, expr).drop("_ko", "_kn", "_lo", "_hi", "_rn", "_bd")
+    return work.withColumn(out, expr).drop(*_WORK, *extra)
 
 
 def classify_city_changes(changes: DataFrame, rules: RuleSet) -> DataFrame:
