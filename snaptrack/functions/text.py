@@ -64,10 +64,11 @@ def strip(c) -> Column:
     """Python ``str.strip()``: remove leading and trailing whitespace.
 
     The regular expression only runs on values whose first or last
-    character is whitespace (a hash-set lookup), which most are not.
+    character is whitespace (or that are empty), which most are not.
     """
     c = col_of(c)
-    edge = F.substring(c, 1, 1).isin(_WS_CHARS) | F.substring(c, -1, 1).isin(_WS_CHARS)
+    ws = F.lit("".join(_WS_CHARS))
+    edge = ws.contains(F.substring(c, 1, 1)) | ws.contains(F.substring(c, -1, 1))
     return F.when(edge, F.regexp_replace(c, _STRIP_PATTERN, "")).otherwise(c)
 
 

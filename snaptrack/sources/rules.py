@@ -35,6 +35,8 @@ RULES_JSON = T.StructType([
 # Rules are broadcast as literals only up to this many keys per kind;
 # larger rule sets are joined instead.
 MAX_INLINE_RULES = 20000
+# Abbreviation prefixes become one condition each and are always inlined.
+MAX_ABBREVIATIONS = 500
 
 
 def rule_keys(renames: DataFrame, boundaries: DataFrame, abbreviations: DataFrame) -> DataFrame:
@@ -92,18 +94,18 @@ def load_rule_set(keys: DataFrame) -> RuleSet:
     DataFrame to be joined. Abbreviation prefixes are always inlined since
     they become one boolean expression each.
     """
-    # One bounded collect of all keys; a rule table larger than the bound
-    # stays a DataFrame and is joined instead.
-    rows = keys.limit(3 * MAX_INLINE_RULES + 1).collect()
+    # One bounded collect of all keys; rename or boundary keys beyond the
+    # bound stay a DataFrame and are joined instead.
+    limit = 2 * MAX_INLINE_RULES + MAX_ABBREVIATIONS
+    rows = keys.limit(limit + 1).collect()
     abbrev = tuple(sorted((r["a"], r["b"]) for r in rows if r["kind"] == "abbreviation"))
     renames = tuple(sorted((r["a"], r["b"]) for r in rows if r["kind"] == "rename"))
     bounds = tuple(sorted((r["a"], r["b"]) for r in rows if r["kind"] == "boundary"))
-    if len(rows) > 3 * MAX_INLINE_RULES or max(len(renames), len(bounds)) > MAX_INLINE_RULES:
-        if len(abbrev) > MAX_INLINE_RULES or len(rows) > 3 * MAX_INLINE_RULES:
-            abbrev = tuple(sorted((r["a"], r["b"]) for r in keys.where(
-                F.col("kind") == "abbreviation").limit(MAX_INLINE_RULES + 1).collect()))
-            if len(abbrev) > MAX_INLINE_RULES:
-                raise ValueError(f"more than {MAX_INLINE_RULES} abbreviation rules are not "
-                                 "supported")
+    if len(rows) > limit:
+        abbrev = tuple(sorted((r["a"], r["b"]) for r in keys.where(
+            F.col("kind") == "abbreviation").limit(MAX_ABBREVIATIONS + 1).collect()))
+    if len(abbrev) > MAX_ABBREVIATIONS:
+        raise ValueError(f"more than {MAX_ABBREVIATIONS} abbreviation rules are not supported")
+    if len(rows) > limit or max(len(renames), len(bounds)) > MAX_INLINE_RULES:
         return RuleSet(None, None, abbrev, keys)
     return RuleSet(renames, bounds, abbrev, keys)
