@@ -113,7 +113,8 @@ class Store:
         """Rows stored under ``path`` (0 if nothing was written there)."""
         if not path_exists(self.spark, path):
             return 0
-        return self.spark.read.parquet(path).count()
+        # A stated schema, so a folder left empty by an empty write counts 0.
+        return self.spark.read.schema("_ string").parquet(path).count()
 
     def replace_snapshot(self, df: DataFrame, source: str, date) -> int:
         """Store one (source, date) snapshot, replacing only that partition.
