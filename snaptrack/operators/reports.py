@@ -239,12 +239,21 @@ def load_audit(snapshots: DataFrame) -> DataFrame:
 
 
 def source_overview(snapshots: DataFrame, source: str = "nar", province=None) -> DataFrame:
+    """Distinct codes and dates of a source (optionally one province), and its latest date.
+
+    Codes are counted after a per-code pre-aggregate (combined map-side);
+    dates come from the bounded calendar, so no multi-distinct expansion
+    of the rows is planned.
+    """
     rows = snapshots.where(F.col("source_type") == source)
-    match = (F.col("province_abbr") == province) if _given(province) else F.lit(True)
-    return rows.agg(
-        F.count_distinct(F.when(match, F.col("postal_code"))).alias("total_codes"),
-        F.count_distinct(F.when(match, F.col("snapshot_date"))).alias("total_snapshots"),
-        F.max("snapshot_date").alias("latest_snapshot"))
+    latest = cal.source_dates(rows).agg(F.max("snapshot_date").alias("d")).first()["d"]
+    if _given(province):
+        rows = rows.where(F.col("province_abbr") == province)
+    per_code = rows.groupBy("postal_code").agg(F.count("*").alias("_n"))
+    n_dates = len(cal.source_dates(rows).collect())
+    return per_code.agg(F.count("*").alias("total_codes")).select(
+        "total_codes", F.lit(n_dates).cast("long").alias("total_snapshots"),
+        F.lit(latest).cast("date").alias("latest_snapshot"))
 
 
 def changes_by_type(changes: DataFrame, source: str = "nar", province=None) -> DataFrame:
@@ -309,40 +318,33 @@ def headline_summary(snapshots: DataFrame, changes: DataFrame) -> DataFrame:
     """Codes, active codes, merged dates and merged headline event counts, one row.
 
     A code is active when it is in some source's latest snapshot (older
-    snapshots carry forward into the latest merged date).
+    snapshots carry forward into the latest merged date). Codes are
+    counted from one per-code aggregate, events from one global aggregate,
+    and dates from the bounded calendar; the one-row results are joined.
     """
     dates = cal.calendar(snapshots, include_merged=False)
-    snap = (snapshots.where(F.col("source_type") != "merged")
-            .join(F.broadcast(dates.select("source_type", "snapshot_date", "is_latest")),
-                  ["source_type", "snapshot_date"])
-            .select("postal_code", "snapshot_date", "is_latest",
-                    F.lit(None).cast("string").alias("source_type"),
-                    F.lit(None).cast("string").alias("change_type")))
-    ev = changes.select(F.lit(None).cast("string").alias("postal_code"),
-                        F.lit(None).cast("date").alias("snapshot_date"),
-                        F.lit(None).cast("int").alias("is_latest"), "source_type", "change_type")
-    both = snap.unionByName(ev)
-    out = both.agg(
-        F.count_distinct("postal_code").alias("total_codes"),
-        F.count_distinct(F.when(F.col("is_latest") == 1, F.col("postal_code"))).alias("active_codes"),
-        F.count_distinct("snapshot_date").alias("snapshots"),
-        *_headline_counts(changes))
-    return out.withColumn("total_changes", F.col("added") + F.col("removed") + F.col("city_changed"))
+    n_dates = len(dates.select("snapshot_date").distinct().collect())
+    per_code = (snapshots.where(F.col("source_type") != "merged")
+                .join(F.broadcast(dates.select("source_type", "snapshot_date", "is_latest")),
+                      ["source_type", "snapshot_date"])
+                .groupBy("postal_code").agg(F.max("is_latest").alias("_active")))
+    codes = per_code.agg(F.count("*").alias("total_codes"),
+                         F.coalesce(F.sum("_active"), F.lit(0)).cast("long").alias("active_codes"))
+    events = changes.agg(*_headline_counts(changes))
+    return codes.crossJoin(events).select(
+        "total_codes", "active_codes", F.lit(n_dates).cast("long").alias("snapshots"),
+        *HEADLINE_TYPES,
+        (F.col("added") + F.col("removed") + F.col("city_changed")).alias("total_changes"))
 
 
 def store_totals(snapshots: DataFrame, changes: DataFrame) -> DataFrame:
     """Codes, codes present on the newest date of the table, and all events."""
-    per_code = snapshots.groupBy("postal_code").agg(F.max("snapshot_date").alias("last_seen"))
     newest = cal.source_dates(snapshots).agg(F.max("snapshot_date").alias("d")).first()["d"]
-    codes = per_code.select("postal_code",
-                            (F.col("last_seen") == F.lit(newest)).alias("active"),
-                            F.lit(0).alias("is_event"))
-    ev = changes.select(F.lit(None).cast("string").alias("postal_code"),
-                        F.lit(None).cast("boolean").alias("active"), F.lit(1).alias("is_event"))
-    both = codes.unionByName(ev)
-    return both.agg(F.count("postal_code").alias("total_codes"),
-                    F.count_if(F.col("active")).alias("active_codes"),
-                    F.count_if(F.col("is_event") == 1).alias("total_changes"))
+    per_code = snapshots.groupBy("postal_code").agg(F.max("snapshot_date").alias("last_seen"))
+    codes = per_code.agg(F.count("*").alias("total_codes"),
+                         F.count_if(F.col("last_seen") == F.lit(newest)).alias("active_codes"))
+    events = changes.agg(F.count("*").alias("total_changes"))
+    return codes.crossJoin(events)
 
 
 def _pivot(changes: DataFrame, key) -> DataFrame:
