@@ -70,6 +70,15 @@ def diff_all_pairs(spark: SparkSession, root: str) -> DataFrame:
     return diff.diff_all_pairs(_snaps(spark, root), rules_of(spark, root))
 
 
+def diff_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Event count of every consecutive date pair of every source, labelled ``before->after``.
+
+    The per-pair report of the full diff: how many events each pair of
+    consecutive snapshots produced.
+    """
+    return diff.pair_counts(diff.diff_all_pairs(_snaps(spark, root), rules_of(spark, root)))
+
+
 def asof_align_sources(spark: SparkSession, root: str) -> DataFrame:
     return cal.asof_align(_snaps(spark, root))
 

@@ -258,6 +258,13 @@ pairs AS (SELECT 'nar' AS source_type,
 {RULE_KEYS_CTE}, {events_between('code_snapshots', 'pairs')}
 SELECT {EVENT_COLUMNS} FROM ev"""
 
+DIFF_PAIR_COUNTS = f"""
+WITH {PAIRS_CTE}, {RULE_KEYS_CTE}, {events_between('code_snapshots', 'pairs')}
+SELECT source_type, snapshot_before, snapshot_after, count(*) AS changes,
+       strftime(snapshot_before, '%Y-%m-%d') || '->' || strftime(snapshot_after, '%Y-%m-%d')
+         AS pair
+FROM ev GROUP BY source_type, snapshot_before, snapshot_after"""
+
 MERGE_SNAPSHOTS = f"""
 WITH {MERGED_CTE}
 SELECT {SNAPSHOT_COLUMNS} FROM merged"""
@@ -782,6 +789,7 @@ EXPORT_CHANGES_JSON = _EXPORT
 BY_QUERY = {
     "diff_snapshots": DIFF_SNAPSHOTS,
     "diff_all_pairs": DIFF_ALL_PAIRS,
+    "diff_pair_counts": DIFF_PAIR_COUNTS,
     "asof_align_sources": ASOF_ALIGN_SOURCES,
     "merge_snapshots": MERGE_SNAPSHOTS,
     "diff_merged": DIFF_MERGED,
