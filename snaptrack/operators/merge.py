@@ -67,6 +67,51 @@ def merge_snapshots(snapshots: DataFrame, priority: dict | None = None,
     return with_code_parts(out).select(*SNAPSHOT_COLUMNS)
 
 
+def carry_ends(snapshots: DataFrame) -> DataFrame:
+    """Per real (source, date): the last merged date its snapshot is carried to.
+
+    A snapshot at date ``d`` is the source's latest on or before every merged
+    date from ``d`` up to (not including) the source's next date; the latest
+    snapshot of a source carries to the newest merged date. Computed on the
+    bounded calendar.
+    """
+    dates = cal.calendar(snapshots, include_merged=False)
+    merged = sorted({r["snapshot_date"] for r in dates.collect()})
+    rows = []
+    for r in dates.collect():
+        nxt = r["next_date"]
+        covered = [m for m in merged if m >= r["snapshot_date"] and (nxt is None or m < nxt)]
+        rows.append((r["source_type"], r["snapshot_date"], covered[-1]))
+    return snapshots.sparkSession.createDataFrame(
+        rows, "source_type string, snapshot_date date, carried_until date")
+
+
+def latest_merged_values(snapshots: DataFrame, fields: list[str],
+                         priority: dict | None = None) -> DataFrame:
+    """Each code's field values in its newest merged snapshot, without building the merge.
+
+    The newest merged date of a code is the latest ``carried_until`` of its
+    rows; the sources carrying the code there are exactly the rows with
+    that ``carried_until``. Each field is the first non-null among them by
+    priority, or null when all are null. One aggregate per code over the
+    snapshot rows, which are never repeated per merged date.
+    """
+    real = snapshots.where(F.col("source_type") != "merged")
+    rows = real.join(F.broadcast(carry_ends(snapshots)), ["source_type", "snapshot_date"])
+    rank = priority_rank("source_type", priority)
+
+    def newest(c: str) -> F.Column:
+        # Newest carry end first; there, a non-null value by source priority
+        # (ties by source name, as in the merge).
+        key = F.struct(F.negative(F.unix_date("carried_until")).alias("_d"),
+                       F.col(c).isNull().alias("_null"), rank["rank"].alias("_r"),
+                       rank["name"].alias("_n"))
+        return F.min_by(F.col(c), key).alias(c)
+
+    return rows.groupBy("postal_code").agg(
+        F.max("carried_until").alias("merged_date"), *[newest(c) for c in fields])
+
+
 def source_disagreement(snapshots: DataFrame) -> DataFrame:
     """Codes whose carried-forward sources name different cities at a merged date.
 

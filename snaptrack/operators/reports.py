@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from snaptrack.functions.postal import province_name
 from snaptrack.functions.text import REAL_SUBTYPES, pair_label, period_label, subtype_group
 from snaptrack.operators import calendar as cal
-from snaptrack.operators.merge import merge_snapshots
+from snaptrack.operators.merge import latest_merged_values
 from snaptrack.schemas import CHANGE_COLUMNS
 
 HEADLINE_TYPES = ["added", "removed", "city_changed"]
@@ -106,9 +106,14 @@ def search_feed(changes: DataFrame, text: str = "", province=None, subtype=None)
 
 
 def latest_merged_city(snapshots: DataFrame, merged: DataFrame | None = None) -> DataFrame:
-    """Each code's city in its newest merged snapshot."""
+    """Each code's city in its newest merged snapshot.
+
+    From stored merged snapshots when given; otherwise derived from the
+    source snapshots directly, without building every merged date.
+    """
     if merged is None:
-        merged = merge_snapshots(snapshots)
+        return latest_merged_values(snapshots, ["city_name"]).select(
+            "postal_code", F.col("city_name").alias("city"))
     return merged.groupBy("postal_code").agg(
         F.max_by("city_name", "snapshot_date").alias("city"))
 

@@ -93,3 +93,20 @@ def test_single_source_merge_changes_only_the_label(spark):
     merged = merge.merge_snapshots(snaps).drop("source_type")
     assert sorted(map(tuple, merged.collect())) == sorted(
         map(tuple, snaps.drop("source_type").collect()))
+
+
+def test_latest_merged_values_equal_the_newest_merged_row(spark):
+    from pyspark.sql import Window
+
+    from snaptrack.sources import tables
+    from tests.conftest import data_dir
+
+    for folder in ("sf0.01", "odd"):
+        snaps = tables.snapshots(spark, data_dir(folder))
+        fields = merge.MERGED_FIELDS
+        fast = merge.latest_merged_values(snaps, fields).select(
+            "postal_code", F.col("merged_date").alias("snapshot_date"), *fields)
+        w = Window.partitionBy("postal_code").orderBy(F.col("snapshot_date").desc())
+        full = (merge.merge_snapshots(snaps).withColumn("_r", F.row_number().over(w))
+                .where("_r = 1").select("postal_code", "snapshot_date", *fields))
+        assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, full.collect()))
