@@ -80,6 +80,51 @@ def _with_work_columns(df: DataFrame, old: Column, new: Column, gate: Column) ->
     })
 
 
+# The individual tests, on stripped values (and their lower-cased forms).
+
+def has_mojibake(c) -> Column:
+    """UTF-8 text decoded as Latin-1: a C1 control character, or a telltale
+    lead character right before an upper-case letter."""
+    return F.col(c).rlike(MOJIBAKE_PATTERN) if isinstance(c, str) else c.rlike(MOJIBAKE_PATTERN)
+
+
+def is_accent_change(o: Column, n: Column) -> Column:
+    """Equal lower-cased once accents are removed, but not lower-cased alone."""
+    return ((F.lower(strip_accents(o)) == F.lower(strip_accents(n)))
+            & (F.lower(o) != F.lower(n)))
+
+
+def is_punctuation_change(o: Column, n: Column) -> Column:
+    """Equal, case-sensitively, once trailing periods are removed."""
+    return F.regexp_replace(o, r"\.+\z", "") == F.regexp_replace(n, r"\.+\z", "")
+
+
+def is_spacing_change(o: Column, n: Column) -> Column:
+    """Equal lower-cased, with '-' as a space and one pass of double spaces made single."""
+    return _spacing_form(o) == _spacing_form(n)
+
+
+def is_abbreviation(o: Column, n: Column, abbreviations) -> Column:
+    """One side starts with a short form, the other with its long form, rest equal."""
+    return _abbreviation_match(F.lower(o), F.lower(n), abbreviations)
+
+
+def is_rename(o: Column, n: Column, renames) -> Column:
+    """The name keys are a known rename, in that direction."""
+    if not renames:
+        return F.lit(False)
+    return _pair_key(name_key(o), name_key(n)).isin([_pair_key_text(a, b) for a, b in renames])
+
+
+def is_boundary(o: Column, n: Column, boundaries) -> Column:
+    """The name keys are a known pair of neighbouring places, in either order."""
+    if not boundaries:
+        return F.lit(False)
+    ko, kn = name_key(o), name_key(n)
+    return _pair_key(F.least(ko, kn), F.greatest(ko, kn)).isin(
+        [_pair_key_text(a, b) for a, b in boundaries])
+
+
 def _rule_chain(old: Column, new: Column, rules: RuleSet, rename_hit: Column | None,
                 boundary_hit: Column | None) -> Column:
     """The subtype from the working columns (see :func:`_with_work_columns`)."""
@@ -92,11 +137,10 @@ def _rule_chain(old: Column, new: Column, rules: RuleSet, rename_hit: Column | N
             [_pair_key_text(a, b) for a, b in rules.boundaries]) if rules.boundaries else F.lit(False))
     return (F.when(old.isNull() | new.isNull() | (old == "") | (new == ""), F.lit("substantive"))
             .when(o == n, F.lit("encoding"))
-            .when(o.rlike(MOJIBAKE_PATTERN) | n.rlike(MOJIBAKE_PATTERN), F.lit("encoding"))
+            .when(has_mojibake(o) | has_mojibake(n), F.lit("encoding"))
             .when((F.col("_ao") == F.col("_an")) & (lo != ln), F.lit("accent_normalization"))
-            .when(F.regexp_replace(o, r"\.+\z", "") == F.regexp_replace(n, r"\.+\z", ""),
-                  F.lit("punctuation"))
-            .when(_spacing_form(o) == _spacing_form(n), F.lit("spacing"))
+            .when(is_punctuation_change(o, n), F.lit("punctuation"))
+            .when(is_spacing_change(o, n), F.lit("spacing"))
             .when(_abbreviation_match(lo, ln, rules.abbreviations), F.lit("abbreviation"))
             .when(F.coalesce(rename_hit, F.lit(False)), F.lit("rename"))
             .when(F.coalesce(boundary_hit, F.lit(False)), F.lit("boundary"))

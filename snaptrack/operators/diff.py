@@ -49,6 +49,23 @@ def _location(lat, lon) -> F.Column:
     return F.concat(format_double(lat), F.lit(","), format_double(lon))
 
 
+def diff_added(before: DataFrame, after: DataFrame, key: str = "postal_code") -> DataFrame:
+    """Keys only in the later snapshot (key EXCEPT)."""
+    return after.join(before.select(key), key, "left_anti")
+
+
+def diff_removed(before: DataFrame, after: DataFrame, key: str = "postal_code") -> DataFrame:
+    """Keys only in the earlier snapshot."""
+    return before.join(after.select(key), key, "left_anti")
+
+
+def diff_common(before: DataFrame, after: DataFrame, key: str = "postal_code") -> DataFrame:
+    """Keys in both snapshots, each side's attributes prefixed ``old_`` and ``new_``."""
+    b = before.select(key, *[F.col(c).alias("old_" + c) for c in before.columns if c != key])
+    a = after.select(key, *[F.col(c).alias("new_" + c) for c in after.columns if c != key])
+    return b.join(a, key)
+
+
 def events_from_calendar(snapshots: DataFrame, dates: DataFrame, rules: RuleSet,
                          lat_threshold: float = LAT_THRESHOLD,
                          lon_threshold: float = LON_THRESHOLD) -> DataFrame:

@@ -99,23 +99,34 @@ def ingest_nar(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return conform_nar(rollup_addresses(rows), nar_release_dates(catalog))
 
 
+def reject_reason(mail_postal_code) -> F.Column:
+    """Why an address line is rejected before roll-up, or null if it is kept.
+
+    ``missing`` when the code is null or a missing-value token, ``length``
+    when the normalised code does not have exactly six characters.
+    """
+    raw = null_missing(mail_postal_code)
+    return (F.when(raw.isNull(), F.lit("missing"))
+            .when(F.length(normalize_code(raw)) != 6, F.lit("length")))
+
+
 def address_rejects(rows: DataFrame) -> DataFrame:
     """Lines rejected before roll-up, per release and reason (missing, length)."""
-    lines = address_lines(rows)
-    reason = (F.when(F.col("raw_code").isNull(), F.lit("missing"))
-              .when(F.length("postal_code") != 6, F.lit("length")))
-    return (lines.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (rows.select(release_of("file_path").alias("release"),
+                        reject_reason("mail_postal_code").alias("reason"))
+            .where(F.col("reason").isNotNull())
             .groupBy("release", "reason").agg(F.count("*").alias("lines")))
 
 
 def rejected_address_lines(rows: DataFrame) -> DataFrame:
-    """The rejected lines themselves, with their reason, for a quarantine table."""
-    lines = address_lines(rows)
-    reason = (F.when(F.col("raw_code").isNull(), F.lit("missing"))
-              .when(F.length("postal_code") != 6, F.lit("length")))
-    return (rows.join(lines.withColumn("reason", reason).where(F.col("reason").isNotNull())
-                      .select("file_path", "line_no", "release", "reason"),
-                      ["file_path", "line_no"]))
+    """The rejected lines themselves, unchanged, with release and reason (a quarantine table).
+
+    The reason is computed on each line as it is read, so the quarantine
+    costs a filter, not a join back to the raw lines.
+    """
+    return (rows.withColumn("release", release_of("file_path"))
+            .withColumn("reason", reject_reason("mail_postal_code"))
+            .where(F.col("reason").isNotNull()))
 
 
 # ---------------------------------------------------------------- gazetteers

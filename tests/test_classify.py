@@ -86,3 +86,21 @@ def test_boundary_keys_pair_every_two_names(spark, cities, expected):
     abb = spark.createDataFrame([], "short string, long string, note string")
     keys = rule_sources.rule_keys(ren, bnd, abb).collect()
     assert {(r["a"], r["b"]) for r in keys} == expected
+
+
+def test_individual_tests(spark):
+    from pyspark.sql import functions as F
+
+    rows = [("Montréal", "Montreal"), ("Ottawa..", "Ottawa"), ("Trois-Rivieres", "Trois Rivieres"),
+            ("St-Hubert", "Saint-Hubert"), ("Asbestos", "Val des Sources"),
+            ("Langford", "Victoria")]
+    df = spark.createDataFrame(rows, "o string, n string")
+    o, n = F.col("o"), F.col("n")
+    r = df.select(classify.is_accent_change(o, n).alias("acc"),
+                  classify.is_punctuation_change(o, n).alias("pun"),
+                  classify.is_spacing_change(o, n).alias("spa"),
+                  classify.is_abbreviation(o, n, [("st-", "saint-")]).alias("abb"),
+                  classify.is_rename(o, n, [("asbestos", "val des sources")]).alias("ren"),
+                  classify.is_boundary(o, n, [("langford", "victoria")]).alias("bnd")).collect()
+    assert [[k for k, v in x.asDict().items() if v] for x in r] == [
+        ["acc"], ["pun"], ["spa"], ["abb"], ["ren"], ["bnd"]]

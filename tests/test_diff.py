@@ -120,3 +120,14 @@ def test_all_pairs_plan_shuffles_once_and_has_no_python(spark):
     assert "Python" not in text
     # One exchange, on (source_type, postal_code), for the window.
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_set_building_blocks(spark):
+    snaps = snapshots(spark, PAIR)
+    before = snaps.where(F.col("snapshot_date") == d(B)).select("postal_code", "city_name")
+    after = snaps.where(F.col("snapshot_date") == d(A)).select("postal_code", "city_name")
+    assert [r[0] for r in diff.diff_added(before, after).collect()] == ["T2P1A1"]
+    assert [r[0] for r in diff.diff_removed(before, after).collect()] == ["G0N3M0"]
+    common = diff.diff_common(before, after)
+    assert common.columns == ["postal_code", "old_city_name", "new_city_name"]
+    assert common.count() == 7
