@@ -194,11 +194,30 @@ def to_coordinate(c) -> Column:
 def format_double(c) -> Column:
     """Shortest round-trip decimal text of a double, ``nan`` for null/NaN.
 
-    Values in the range coordinates take print without an exponent and
-    with at least one fractional digit (``45.0``, ``-79.25``).
+    Always plain decimal with at least one fractional digit (``45.0``,
+    ``-79.25``, ``0.00064``): Spark's exponent form for very small or very
+    large magnitudes is expanded.
     """
     c = col_of(c)
-    return F.when(c.isNull() | F.isnan(c), F.lit("nan")).otherwise(c.cast("string"))
+    text = c.cast("string")
+    return (F.when(c.isNull() | F.isnan(c), F.lit("nan"))
+            .when(text.contains("E"), _expand_exponent(text))
+            .otherwise(text))
+
+
+def _expand_exponent(text: Column) -> Column:
+    """``-6.42E-4`` -> ``-0.000642``; ``1.25E7`` -> ``12500000.0``."""
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    mantissa = F.regexp_extract(text, r"^-?([0-9.]+)E", 1)
+    exp = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).cast("int")
+    digits = F.regexp_replace(F.replace(mantissa, F.lit("."), F.lit("")), r"(?<=.)0+$", "")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    whole = F.concat(digits, F.repeat(F.lit("0"), F.greatest(exp + 1 - F.length(digits),
+                                                              F.lit(0))))
+    big = F.when(F.length(digits) <= exp + 1, F.concat(whole, F.lit(".0"))).otherwise(
+        F.concat(F.substring(digits, F.lit(1), exp + 1), F.lit("."),
+                 F.substring(digits, exp + 2, F.lit(1 << 30))))
+    return F.concat(sign, F.when(exp < 0, small).otherwise(big))
 
 
 def period_label(before, after) -> Column:
