@@ -166,6 +166,20 @@ def gazetteer_kept_lines(rows: DataFrame) -> DataFrame:
     return dedupe_keep_first(lines, ["file_name", "postal_code"])
 
 
+def date_of_file_name(name: str):
+    """The date a ``YYYY-MM-DD.csv`` file name stands for, or None (same rule as :func:`file_date`)."""
+    import datetime
+    import re
+
+    base = name.rsplit("/", 1)[-1]
+    if not re.fullmatch(DATED_FILE[1:-1], base):
+        return None
+    try:
+        return datetime.date.fromisoformat(base[:10])
+    except ValueError:
+        return None
+
+
 def file_date(name) -> F.Column:
     """Snapshot date named by a ``YYYY-MM-DD.csv`` file, null if not a valid date."""
     name = F.col(name) if isinstance(name, str) else name

@@ -145,13 +145,16 @@ def load_geocoder(store: Store, raw: RawTables, file_names: list[str] | None = N
     A file whose name is not a valid ``YYYY-MM-DD.csv`` date is rejected.
     """
     result = LoadResult()
-    files = ingest.scan_dated_files(raw.gazetteer_rows).collect()
-    dated = {r["file_name"]: r["file_date"] for r in files}
     if file_names is None:
+        # Listing the files needs one pass over the lines (a per-file count).
+        files = ingest.scan_dated_files(raw.gazetteer_rows).collect()
+        dated = {r["file_name"]: r["file_date"] for r in files}
         chosen = ([f for f, d in dated.items() if d is not None] if all_files else
                   [r["file_name"] for r in files if r["is_latest"] == 1])
     else:
+        # Named files are dated by their names alone.
         chosen = list(file_names)
+        dated = {f: ingest.date_of_file_name(f) for f in chosen}
     done = set() if force else loaded_keys(store)
     todo = []
     for f in sorted(chosen):

@@ -93,6 +93,20 @@ def find_address_files(spark: SparkSession, release_folder: str) -> list[str]:
     return found
 
 
+def dated_files(spark: SparkSession, folder: str) -> list[tuple[str, object]]:
+    """``(path, date)`` of the ``YYYY-MM-DD.csv`` files in a folder, by date; others skipped."""
+    from snaptrack.operators.ingest import date_of_file_name
+
+    out = [(f, date_of_file_name(f)) for f in list_files(spark, folder, recursive=False)]
+    return sorted([(f, d) for f, d in out if d is not None], key=lambda fd: fd[1])
+
+
+def latest_dated_file(spark: SparkSession, folder: str) -> str | None:
+    """The geocoder file with the latest valid date in its name, if any."""
+    files = dated_files(spark, folder)
+    return files[-1][0] if files else None
+
+
 def find_geonames_file(spark: SparkSession, folder: str) -> str | None:
     """The first of the known GeoNames file names that exists in ``folder``."""
     for name in GEONAMES_FILE_NAMES:

@@ -127,3 +127,24 @@ def test_line_numbers_across_file_splits(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == {f"A{i:05d}": i + 2 for i in range(n)}
+
+
+def test_latest_dated_file(spark):
+    folder = tempfile.mkdtemp(prefix="dated-")
+    for name in ["2024-03-01.csv", "2025-09-01.csv", "latest.csv", "2025-02-30.csv"]:
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("postcode,latitude,longitude\n")
+    assert files.latest_dated_file(spark, folder).endswith("2025-09-01.csv")
+    assert [str(d) for _, d in files.dated_files(spark, folder)] == ["2024-03-01", "2025-09-01"]
+
+
+def test_rules_json(spark):
+    from snaptrack.sources import rules
+
+    path = os.path.join(tempfile.mkdtemp(prefix="rules-"), "rules.json")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('{"known_renames": [{"old": "Asbestos", "new": "Val-des-Sources", "year": 2020}],'
+                ' "abbreviation_patterns": [{"short": "St-", "long": "Saint-"}]}')
+    ren, bnd, abb = rules.read_rules_json(spark, path)
+    keys = {(r["kind"], r["a"], r["b"]) for r in rules.rule_keys(ren, bnd, abb).collect()}
+    assert keys == {("rename", "asbestos", "val des sources"), ("abbreviation", "st-", "saint-")}
