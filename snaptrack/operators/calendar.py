@@ -44,9 +44,28 @@ def with_neighbours(dates: DataFrame) -> DataFrame:
     )
 
 
+CALENDAR_SCHEMA = ("source_type string, snapshot_date date, prev_date date, next_date date, "
+                   "date_idx int, is_latest int")
+
+
 def calendar(snapshots: DataFrame, include_merged: bool = True) -> DataFrame:
-    """Per source: each snapshot date with its previous and next date."""
-    return _bounded_local(with_neighbours(source_dates(snapshots, include_merged)))
+    """Per source: each snapshot date with its previous and next date.
+
+    One bounded collect of the distinct dates; the neighbours of this
+    small list are worked out locally.
+    """
+    dates = source_dates(snapshots, include_merged).collect()
+    by_source: dict = {}
+    for r in dates:
+        by_source.setdefault(r["source_type"], []).append(r["snapshot_date"])
+    rows = []
+    for src, ds in sorted(by_source.items()):
+        ds = sorted(ds)
+        for i, d in enumerate(ds):
+            rows.append((src, d, ds[i - 1] if i > 0 else None,
+                         ds[i + 1] if i + 1 < len(ds) else None, i + 1,
+                         1 if i + 1 == len(ds) else 0))
+    return snapshots.sparkSession.createDataFrame(rows, CALENDAR_SCHEMA)
 
 
 def pair_calendar(spark, source_type: str, before, after) -> DataFrame:
