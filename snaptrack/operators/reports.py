@@ -187,16 +187,23 @@ def page_changes(changes: DataFrame, page: int = 1, per_page: int = 50, search:
 
 def code_history(snapshots: DataFrame, changes: DataFrame, code: str,
                  summary: DataFrame | None = None) -> dict[str, DataFrame]:
-    """A code's snapshots in every source, its events and its summary row."""
+    """A code's snapshots in every source, its events and its summary row.
+
+    Without a stored summary, the code's summary row is derived from its
+    own snapshots and events (the filter on the code reaches the scans).
+    """
     code = code.replace(" ", "").upper()
-    out = {
-        "snapshots": snapshots.where(F.col("postal_code") == code)
-        .orderBy("snapshot_date", "source_type"),
-        "changes": changes.where(F.col("postal_code") == code).orderBy("snapshot_after"),
+    snaps = snapshots.where(F.col("postal_code") == code)
+    events = changes.where(F.col("postal_code") == code)
+    if summary is None:
+        from snaptrack.operators.lifecycle import lifecycle_summary
+
+        summary = lifecycle_summary(snapshots, changes)
+    return {
+        "snapshots": snaps.orderBy("snapshot_date", "source_type"),
+        "changes": events.orderBy("snapshot_after"),
+        "summary": summary.where(F.col("postal_code") == code),
     }
-    if summary is not None:
-        out["summary"] = summary.where(F.col("postal_code") == code)
-    return out
 
 
 def fsa_drilldown(snapshots: DataFrame, changes: DataFrame, fsa: str, source: str = "nar",
@@ -213,7 +220,9 @@ def fsa_drilldown(snapshots: DataFrame, changes: DataFrame, fsa: str, source: st
                      "longitude", "address_count").orderBy("postal_code"))
     events = (changes.where((F.col("source_type") == source) & (F.col("fsa") == fsa))
               .orderBy(F.col("snapshot_after").desc(), "postal_code"))
-    return {"codes": codes, "changes": events, "snapshot_date": snapshot_date}
+    totals = codes.agg(F.count("*").alias("total_codes")).crossJoin(
+        events.agg(F.count("*").alias("total_changes")))
+    return {"codes": codes, "changes": events, "snapshot_date": snapshot_date, "totals": totals}
 
 
 def lookup(snapshots: DataFrame, changes: DataFrame, text: str, source: str = "nar",
