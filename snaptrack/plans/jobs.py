@@ -50,6 +50,25 @@ class RawTables:
     catalog: DataFrame
 
 
+def raw_tables_from_files(spark, catalog: DataFrame, nar_root: str | None = None,
+                          geocoder_dir: str | None = None,
+                          geonames_dir: str | None = None) -> RawTables:
+    """Raw lines read from the landing folders of the releases a catalogue lists."""
+    from snaptrack.sources import files
+
+    periods = [r["period"] for r in catalog.where(F.col("source_type") == "nar").collect()]
+    addresses = (files.read_address_releases(spark, nar_root, periods) if nar_root and periods
+                 else spark.createDataFrame([], files.ADDRESS_ROWS_SCHEMA))
+    geo_files = [f for f in (files.list_files(spark, geocoder_dir, recursive=False)
+                             if geocoder_dir else []) if f.lower().endswith(".csv")]
+    gazetteer = (files.read_geocoder_files(spark, geo_files) if geo_files
+                 else spark.createDataFrame([], files.GAZETTEER_ROWS_SCHEMA))
+    gn = files.find_geonames_file(spark, geonames_dir) if geonames_dir else None
+    geonames = (files.read_geonames_file(spark, gn) if gn
+                else spark.createDataFrame([], files.GEONAMES_ROWS_SCHEMA))
+    return RawTables(addresses, gazetteer, geonames, catalog)
+
+
 @dataclass
 class LoadResult:
     ledger: list = field(default_factory=list)

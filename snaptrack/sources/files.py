@@ -46,6 +46,15 @@ GEOCODER_ALIASES = {
 }
 GEOCODER_REQUIRED = ["postcode", "latitude", "longitude"]
 
+# Schemas of the raw-lines tables the readers produce.
+ADDRESS_ROWS_SCHEMA = ("file_path string, line_no bigint, mail_postal_code string, "
+                       "prov_code string, mail_mun_name string, mail_prov_abvn string, "
+                       "csd_eng_name string, civic_no string, street_name string")
+GAZETTEER_ROWS_SCHEMA = ("file_name string, line_no bigint, postcode string, latitude string, "
+                         "longitude string, city string, province string, extra_field string")
+GEONAMES_ROWS_SCHEMA = "line_no bigint, " + ", ".join(
+    f"{c} string" for c in schemas.GEONAMES_COLUMNS)
+
 # File names tried, in order, for the GeoNames-style file in a folder.
 GEONAMES_FILE_NAMES = ["CA_full.txt", "CA_full.csv", "CA.txt"]
 
@@ -256,3 +265,57 @@ def read_geonames_file(spark: SparkSession, path: str) -> DataFrame:
           .select("*", "_metadata"))
     df = with_line_numbers(df, 1).where(F.col("extra_field").isNull())
     return df.select("line_no", *schemas.GEONAMES_COLUMNS)
+
+
+# ----------------------------------------------------------- catalogue
+
+CATALOG_SCHEMA = ("source_type string, period string, reference_date date, location string, "
+                  "arrived_at timestamp, loaded_at timestamp")
+
+
+def _modified(spark: SparkSession, path: str):
+    import datetime
+
+    fs, p = _fs_path(spark, path)
+    ms = fs.getFileStatus(p).getModificationTime()
+    return datetime.datetime.fromtimestamp(ms / 1000, datetime.timezone.utc).replace(tzinfo=None)
+
+
+def release_catalog(spark: SparkSession, nar_root: str | None = None,
+                    nar_dates: dict | None = None, geocoder_dir: str | None = None,
+                    geonames_dir: str | None = None, geonames_date=None) -> DataFrame:
+    """The releases that have arrived in landing folders, as a release catalogue.
+
+    * address register: one row per subfolder of ``nar_root`` (the period);
+      its reference date comes from ``nar_dates`` (period -> date), null if
+      not given;
+    * geocoder: one row per ``*.csv`` of ``geocoder_dir``, dated by its name
+      (null when the name is not a valid ``YYYY-MM-DD.csv``);
+    * GeoNames: the GeoNames file of ``geonames_dir``, dated ``geonames_date``.
+
+    ``arrived_at`` is the modification time; ``loaded_at`` is null (the
+    store's own ledger records loads).
+    """
+    from snaptrack.operators.ingest import date_of_file_name
+
+    rows = []
+    if nar_root:
+        fs, p = _fs_path(spark, nar_root)
+        for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
+            if st.isDirectory():
+                period = st.getPath().getName()
+                rows.append(("nar", period, (nar_dates or {}).get(period), f"{period}/",
+                             _modified(spark, st.getPath().toString()), None))
+    if geocoder_dir:
+        for f in list_files(spark, geocoder_dir, recursive=False):
+            name = f.rsplit("/", 1)[-1]
+            if name.lower().endswith(".csv"):
+                rows.append(("geocoder", name[:-4], date_of_file_name(name), name,
+                             _modified(spark, f), None))
+    if geonames_dir:
+        path = find_geonames_file(spark, geonames_dir)
+        if path:
+            name = path.rsplit("/", 1)[-1]
+            rows.append(("geonames", name.rsplit(".", 1)[0], geonames_date, name,
+                         _modified(spark, path), None))
+    return spark.createDataFrame(rows, CATALOG_SCHEMA)

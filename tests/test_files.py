@@ -148,3 +148,42 @@ def test_rules_json(spark):
     ren, bnd, abb = rules.read_rules_json(spark, path)
     keys = {(r["kind"], r["a"], r["b"]) for r in rules.rule_keys(ren, bnd, abb).collect()}
     assert keys == {("rename", "asbestos", "val des sources"), ("abbreviation", "st-", "saint-")}
+
+
+def test_jobs_run_from_landing_folders(spark):
+    from pyspark.sql import functions as F
+
+    from snaptrack.plans import jobs
+    from snaptrack.plans.store import Store
+    from tests.helpers import rule_set
+
+    nar_root = _release_root()
+    geo = tempfile.mkdtemp(prefix="geocoder-")
+    for name, rows in [("2024-03-01.csv", "M5V1J2,43.5,-79.25,Toronto,ON\n"),
+                       ("2024-09-01.csv", "M5V1J2,43.6,-79.25,Toronto,ON\nK1A0B1,45.5,-75.7,,\n"),
+                       ("latest.csv", "M5V1J2,1,2,x,ON\n")]:
+        with open(os.path.join(geo, name), "w", encoding="utf-8") as f:
+            f.write("postcode,latitude,longitude,city,province\n" + rows)
+    gn = tempfile.mkdtemp(prefix="geonames-")
+    with open(os.path.join(gn, "CA_full.txt"), "w", encoding="utf-8") as f:
+        f.write("CA\tM5V 1J2\tToronto\tOntario\tON\t\t\t\t\t43.5\t-79.25\t6\n")
+    catalog = files.release_catalog(spark, nar_root, {"2022": datetime.date(2022, 12, 1)},
+                                    geo, gn, datetime.date(2025, 6, 15))
+    got = {(r["source_type"], r["period"], str(r["reference_date"])) for r in catalog.collect()}
+    assert got == {("nar", "2022", "2022-12-01"), ("nar", "2023", "None"),
+                   ("geocoder", "2024-03-01", "2024-03-01"), ("geocoder", "2024-09-01", "2024-09-01"),
+                   ("geocoder", "latest", "None"), ("geonames", "CA_full", "2025-06-15")}
+    raw = jobs.raw_tables_from_files(spark, catalog.where(F.col("reference_date").isNotNull()),
+                                     nar_root, geo, gn)
+    store = Store(spark, tempfile.mkdtemp(prefix="files-store-"))
+    jobs.reprocess(store, raw, rule_set(spark))
+    per_source = {(r["source_type"], str(r["snapshot_date"])): r["count"] for r in
+                  store.snapshots().groupBy("source_type", "snapshot_date").count().collect()}
+    assert per_source[("nar", "2022-12-01")] == 7
+    assert per_source[("geocoder", "2024-09-01")] == 2
+    assert per_source[("geonames", "2025-06-15")] == 1
+    shifted = store.changes().where(F.col("change_type") == "location_shifted").collect()
+    # The geocoder's move shows in its own events and in the merged ones.
+    assert sorted((r["source_type"], r["postal_code"]) for r in shifted) == [
+        ("geocoder", "M5V1J2"), ("merged", "M5V1J2")]
+    assert jobs.refresh(store, raw, rule_set(spark)).count() == 0
