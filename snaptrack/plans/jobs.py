@@ -51,9 +51,14 @@ class RawTables:
 
 
 def raw_tables_from_files(spark, catalog: DataFrame, nar_root: str | None = None,
-                          geocoder_dir: str | None = None,
-                          geonames_dir: str | None = None) -> RawTables:
-    """Raw lines read from the landing folders of the releases a catalogue lists."""
+                          geocoder_dir: str | None = None, geonames_dir: str | None = None,
+                          parse_to: str | None = None) -> RawTables:
+    """Raw lines read from the landing folders of the releases a catalogue lists.
+
+    With ``parse_to`` (a folder that must not exist yet), the files are
+    parsed once into Parquet raw-lines tables there and the jobs read
+    those, instead of parsing the CSV files again in every stage.
+    """
     from snaptrack.sources import files
 
     periods = [r["period"] for r in catalog.where(F.col("source_type") == "nar").collect()]
@@ -66,6 +71,14 @@ def raw_tables_from_files(spark, catalog: DataFrame, nar_root: str | None = None
     gn = files.find_geonames_file(spark, geonames_dir) if geonames_dir else None
     geonames = (files.read_geonames_file(spark, gn) if gn
                 else spark.createDataFrame([], files.GEONAMES_ROWS_SCHEMA))
+    if parse_to:
+        parsed = []
+        for name, df in [("address_rows", addresses), ("gazetteer_rows", gazetteer),
+                         ("geonames_rows", geonames)]:
+            path = f"{parse_to.rstrip('/')}/{name}.parquet"
+            df.write.mode("errorifexists").parquet(path)
+            parsed.append(spark.read.parquet(path))
+        addresses, gazetteer, geonames = parsed
     return RawTables(addresses, gazetteer, geonames, catalog)
 
 

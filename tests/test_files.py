@@ -174,7 +174,8 @@ def test_jobs_run_from_landing_folders(spark):
                    ("geocoder", "2024-03-01", "2024-03-01"), ("geocoder", "2024-09-01", "2024-09-01"),
                    ("geocoder", "latest", "None"), ("geonames", "CA_full", "2025-06-15")}
     raw = jobs.raw_tables_from_files(spark, catalog.where(F.col("reference_date").isNotNull()),
-                                     nar_root, geo, gn)
+                                     nar_root, geo, gn,
+                                     parse_to=tempfile.mkdtemp(prefix="parsed-") + "/raw")
     store = Store(spark, tempfile.mkdtemp(prefix="files-store-"))
     jobs.reprocess(store, raw, rule_set(spark))
     per_source = {(r["source_type"], str(r["snapshot_date"])): r["count"] for r in
