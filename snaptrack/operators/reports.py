@@ -183,6 +183,19 @@ def page_changes(changes: DataFrame, page: int = 1, per_page: int = 50, search:
             .withColumn("pages", F.lit(pages).cast("long")))
 
 
+def page_export(changes: DataFrame, search: str = "", limit: int = 500, **filters) -> DataFrame:
+    """The quick export of a filtered view: its first ``limit`` events, newest first.
+
+    Eight columns (the province named ``province``, missing old and new
+    values as ``''``), in page order; ``limit`` is at most 500, one page.
+    """
+    page = page_changes(changes, page=1, per_page=limit, search=search, **filters)
+    return page.select("postal_code", "change_type", F.col("province_abbr").alias("province"),
+                       "fsa", "snapshot_before", "snapshot_after",
+                       F.coalesce("old_value", F.lit("")).alias("old_value"),
+                       F.coalesce("new_value", F.lit("")).alias("new_value"))
+
+
 # ----------------------------------------------------------------- lookups
 
 def code_history(snapshots: DataFrame, changes: DataFrame, code: str,

@@ -29,7 +29,9 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     ckpt = tempfile.mkdtemp(prefix="snaptrack-test-")
-    return build_session("local[4]", 4, extra={"spark.checkpoint.dir": ckpt})
+    # Local mode runs the executors inside the driver JVM; give it room.
+    return build_session("local[4]", 4, extra={"spark.checkpoint.dir": ckpt,
+                                               "spark.driver.memory": "4g"})
 
 
 def duck(folder: str):

@@ -31,3 +31,16 @@ def test_query_matches_reference_sql(spark, folder, con, name):
     got = rows_of_spark(getattr(queries, name)(spark, folder))
     want = rows_of_sql(con, BY_QUERY[name])
     assert_same_rows(got, want)
+
+
+def test_page_export_is_the_first_page_in_eight_columns(spark):
+    from snaptrack.operators import reports
+    from snaptrack.sources import tables
+
+    changes = tables.changes(spark, data_dir("odd"))
+    page = reports.page_changes(changes, per_page=500, change_type="city_changed").collect()
+    out = reports.page_export(changes, change_type="city_changed").collect()
+    assert out[0].__fields__ == ["postal_code", "change_type", "province", "fsa",
+                                 "snapshot_before", "snapshot_after", "old_value", "new_value"]
+    assert [(r["postal_code"], r["old_value"] or "") for r in page] == [
+        (r["postal_code"], r["old_value"]) for r in out]
