@@ -162,16 +162,27 @@ class Store:
                 self._write_exact(safe, target, ["source_type"],
                                   ["snapshot_after", "snapshot_before"])
             return self._count(target)
-        written = 0
-        with self._safe_input(rows, "changes") as safe:
-            for before, after in pairs:
-                part = safe.where(
-                    (F.col("snapshot_before") == F.lit(_date_text(before)).cast("date"))
-                    & (F.col("snapshot_after") == F.lit(_date_text(after)).cast("date")))
-                target = self.change_path(source, before, after)
-                self._write_exact(part, target, CHANGE_PARTS)
-                written += self._count(target)
-        return written
+        wanted = {(_date_text(b), _date_text(a)) for b, a in pairs}
+        in_pairs = F.lit(False)
+        for b, a in sorted(wanted):
+            in_pairs = in_pairs | ((F.col("snapshot_before") == F.lit(b).cast("date"))
+                                   & (F.col("snapshot_after") == F.lit(a).cast("date")))
+        # The events are computed once into a staging copy; from it come a
+        # small count per pair and one write of all pairs (each pair's
+        # partition replaced); pairs left without events are then emptied.
+        safe, staging = self.stage(rows.where(in_pairs), "events")
+        try:
+            counts = {(_date_text(r["snapshot_before"]), _date_text(r["snapshot_after"])): r["n"]
+                      for r in safe.groupBy("snapshot_before", "snapshot_after")
+                      .agg(F.count("*").alias("n")).collect()}
+            if counts:
+                (safe.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(*CHANGE_PARTS).parquet(self.path("changes")))
+            for b, a in sorted(wanted - set(counts)):
+                self._write_exact(safe.limit(0), self.change_path(source, b, a), CHANGE_PARTS)
+        finally:
+            self.unstage(staging)
+        return sum(counts.values())
 
     def purge_source(self, source: str | None = None) -> None:
         """Remove one source's (or every source's) snapshots and events."""

@@ -126,3 +126,20 @@ def test_ingested_snapshots_match_stored_tables_shape(spark):
         (f.name, f.dataType) for f in schemas.SNAPSHOTS]
     assert got.count() == got.select("postal_code", "snapshot_date").distinct().count()
     assert tables.snapshots(spark, root).columns == got.columns
+
+
+def test_store_changes_by_pair_empties_pairs_without_new_events(spark):
+    store = _store(spark)
+    d1, d2, d3 = (datetime.date(2022, 1, 1), datetime.date(2023, 1, 1),
+                  datetime.date(2024, 1, 1))
+    old = [("A1A1A1", "added", None, "nar", d1, d3, None, None, "NL", "A1A"),
+           ("B1B1B1", "added", None, "nar", d1, d2, None, None, "NS", "B1B")]
+    store.store_changes(spark.createDataFrame(old, schemas.CHANGES), "nar")
+    # A snapshot arrived at d2: the pair (d1, d3) is obsolete, (d2, d3) is new.
+    new = [("C1C1C1", "added", None, "nar", d2, d3, None, None, "PE", "C1C")]
+    n = store.store_changes(spark.createDataFrame(new, schemas.CHANGES), "nar",
+                            pairs=[(d1, d3), (d2, d3)])
+    assert n == 1
+    got = {(r["postal_code"], str(r["snapshot_before"]), str(r["snapshot_after"]))
+           for r in store.changes().collect()}
+    assert got == {("B1B1B1", "2022-01-01", "2023-01-01"), ("C1C1C1", "2023-01-01", "2024-01-01")}
