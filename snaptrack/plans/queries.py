@@ -16,8 +16,8 @@ from snaptrack.functions import text
 from snaptrack.operators import audits, calendar as cal, classify, diff, ingest, lifecycle
 from snaptrack.operators import merge, reports
 from snaptrack.plans import jobs
-from snaptrack.plans.store import csv_export_reader, export_changes_csv as write_csv
-from snaptrack.plans.store import export_changes_json as write_json
+from snaptrack.plans.store import csv_export_reader, export_changes_csv as write_changes_csv
+from snaptrack.plans.store import export_changes_json as write_changes_json
 from snaptrack.plans.store import new_store
 from snaptrack.schemas import EXPORT_COLUMNS
 from snaptrack.session import work_folder
@@ -363,7 +363,7 @@ def province_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def export_changes_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export the address-register events as CSV and read the file back."""
     path = work_folder(spark, "export-csv")
-    if not write_csv(_changes(spark, root), path, "nar"):
+    if not write_changes_csv(_changes(spark, root), path, "nar"):
         return spark.createDataFrame([], csv_export_schema())
     return csv_export_reader(spark, path)
 
@@ -376,7 +376,7 @@ def csv_export_schema() -> str:
 def export_changes_json(spark: SparkSession, root: str) -> DataFrame:
     """Export the address-register events as JSON records and read them back."""
     path = work_folder(spark, "export-json")
-    write_json(_changes(spark, root), path, "nar")
+    write_changes_json(_changes(spark, root), path, "nar")
     return spark.read.schema(csv_export_schema()).json(path)
 
 
