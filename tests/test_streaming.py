@@ -72,3 +72,25 @@ def test_only_catalogued_releases_are_published(spark):
     _run(spark, landing, store, catalog, tempfile.mkdtemp(), tempfile.mkdtemp(), 1)
     dates = {str(r[0]) for r in store.snapshots().select("snapshot_date").distinct().collect()}
     assert "2021-12-01" not in dates and "2022-12-01" in dates
+
+
+def test_stream_keeps_derived_tables_current(spark):
+    from snaptrack.operators import diff
+
+    root = data_dir("sf0.001")
+    rows = tables.read_table(spark, root, "address_rows")
+    catalog = tables.read_table(spark, root, "release_catalog")
+    store = Store(spark, tempfile.mkdtemp(prefix="stream-store-"))
+    landing = _landing(spark, rows, 2, 11)
+    q = watch_releases(spark, landing + "/*", store, lambda: catalog, rule_set(spark),
+                       tempfile.mkdtemp(), tempfile.mkdtemp(), files_per_batch=1)
+    q.awaitTermination()
+    nar = store.snapshots().where(F.col("source_type") == "nar")
+    want = Counter(tuple(r) for r in diff.diff_all_pairs(nar, rule_set(spark)).collect())
+    got = Counter(tuple(r) for r in store.changes().where(F.col("source_type") == "nar").collect())
+    assert got == want
+    merged_dates = {r[0] for r in store.snapshots().where(F.col("source_type") == "merged")
+                    .select("snapshot_date").distinct().collect()}
+    assert merged_dates == {r[0] for r in nar.select("snapshot_date").distinct().collect()}
+    assert store.summary().count() == store.snapshots().where(
+        F.col("source_type") == "merged").select("postal_code").distinct().count()
