@@ -143,3 +143,14 @@ def test_store_changes_by_pair_empties_pairs_without_new_events(spark):
     got = {(r["postal_code"], str(r["snapshot_before"]), str(r["snapshot_after"]))
            for r in store.changes().collect()}
     assert got == {("B1B1B1", "2022-01-01", "2023-01-01"), ("C1C1C1", "2023-01-01", "2024-01-01")}
+
+
+def test_reprocessing_one_source_gives_the_same_store(spark):
+    root = data_dir("sf0.001")
+    raw = raw_tables(spark, root)
+    rules = rules_of(spark, root)
+    store = _store(spark)
+    jobs.reprocess(store, raw, rules)
+    before = _state(store)
+    jobs.reprocess(store, raw, rules, source="geocoder")
+    assert _state(store) == before
