@@ -111,3 +111,27 @@ def test_period_labels(spark):
         F.col("b").cast("date").alias("b"), F.col("a").cast("date").alias("a"))
     r = df.select(text.period_label("b", "a"), text.pair_label("b", "a")).first()
     assert tuple(r) == ("2022-01-01 to 2023-01-01", "2022-01-01->2023-01-01")
+
+
+def test_random_strings_match_python(spark):
+    import random
+
+    # Made-up strings from an alphabet of the kinds of characters raw names carry.
+    # Capital sigma and dotted capital I are left out: their lower-case forms
+    # depend on context (final sigma) or expand to two characters, which
+    # piecewise lower-casing does not reproduce.
+    alphabet = (list("abcXYZ -.'") + list("éÉèàÂçÇœŒøØßÿ") + ["Ã", "©", "\x89", "\x9f"]
+                + ["\t", "\xa0", " ", "　", "\x1f", "\n"]
+                + list("ǅǆǄǈǉ") + list("σςΆά") + ["ª", "ʰ", "ᵃ", "ı"] + ["1", "0"])
+    rng = random.Random(7)
+    samples = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12)))
+                      for _ in range(3000)})
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    c = F.col("s")
+    rows = df.select("s", text.strip(c).alias("st"), text.title_case(c).alias("ti"),
+                     text.strip_accents(c).alias("sa"), text.name_key(c).alias("nk")).collect()
+    bad = [(r["s"], kind) for r in rows for kind, got, want in [
+        ("strip", r["st"], r["s"].strip()), ("title", r["ti"], r["s"].strip().title()),
+        ("accents", r["sa"], _python_strip_accents(r["s"])),
+        ("key", r["nk"], _python_name_key(r["s"]))] if got != want]
+    assert not bad, bad[:10]
