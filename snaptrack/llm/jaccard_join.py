@@ -29,34 +29,12 @@ from pyspark.sql import Window
 
 from snaptrack.llm.components import connected_components
 from snaptrack.llm.storage import stored
-from snaptrack.llm.text_arrays import BYTE_VALUES, blocks, mixed
+from snaptrack.llm.text_arrays import STEP, blocks, mixed, word_ids
 
-STEP = np.uint64(0xD1342543DE82EF95)
-BACK = np.uint64(pow(int(STEP), -1, 2 ** 64))
-LOWER = np.arange(256)
-LOWER[ord("A"):ord("Z") + 1] += 32
-LETTERS = BYTE_VALUES[LOWER]
 # A region's rest of this size pairs up directly instead of around another pivot.
 SMALL_REGION = 24
 
 
-def _word_ids(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The id of every word, and how many words lie before each text's start."""
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    first = ~space
-    first[1:] &= space[:-1]
-    begins = starts[:-1][starts[:-1] < starts[1:]]
-    first[begins] = ~space[begins]
-    last = ~space
-    last[:-1] &= space[1:] | first[1:]
-    begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    # A word's id is a polynomial over its bytes: a difference of running sums, shifted back.
-    powers = np.cumprod(np.full(len(data) + 1, STEP)) * BACK
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(LETTERS[data] * powers[:-1])])
-    back = np.cumprod(np.full(len(data) + 1, BACK)) * STEP
-    return mixed((sums[end] - sums[begin]) * back[begin]), np.searchsorted(begin, starts)
-
-
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Each text's sorted distinct ``words``-grams, as 64-bit ids.
 
@@ -64,7 +42,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     words is one n-gram; a text without words, or null, has none.
     """
     for first, last, data, starts in blocks(texts):
-        ids, before = _word_ids(data, starts) if len(data) else (data, starts)
+        ids, before = word_ids(data, starts)
         grams = np.zeros(max(0, len(ids) - words + 1), np.uint64)
         for k in range(words):
             grams = grams * STEP + ids[k:k + len(grams)]
@@ -73,10 +51,10 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             if end - begin >= words:
                 yield np.unique(grams[begin:end - words + 1])
             elif end > begin:
-                short = np.uint64(end - begin)
-                for word in ids[begin:end]:
-                    short = short * STEP + word
-                yield mixed(np.array([short]))
+                short = np.array([end - begin], np.uint64)
+                for word in range(begin, end):
+                    short = short * STEP + ids[word:word + 1]
+                yield mixed(short)
             else:
                 yield np.empty(0, np.uint64)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrack.llm import (byte_bpe, jaccard_join, main_text, packing, pseudonyms, repeated_text,
-                           toxicity, url_trust, vector_tree)
+                           text_search, toxicity, url_trust, vector_tree)
 from snaptrack.sources.tables import read_table
 
 URL_RULES = {
@@ -97,3 +97,9 @@ def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", left.alias("left"))
             .select("doc_id", "left.n_bytes", "left.n_removed", "left.n_spans",
                     F.sha2("left.kept", 256).alias("kept_sha256")))
+
+
+def find_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most like every hundredth one, by BM25."""
+    return text_search.similar_documents(read_table(spark, folder, "documents"),
+                                         F.col("doc_id") % 100 == 0, k=10)

@@ -218,3 +218,13 @@ def without_spans(text: Column, spans: Column, length: int = 200) -> Column:
             ["kept", "n_bytes", "n_removed", "n_spans"])
 
     return cut(text, spans)
+
+
+def as_text(kept: Column) -> Column:
+    """UTF-8 bytes as a string, without characters that a cut has split."""
+    @F.arrow_udf("string")
+    def decoded(parts: pa.Array) -> pa.Array:
+        return pa.array([None if part is None else part.decode(errors="ignore")
+                         for part in parts.to_pylist()], pa.string())
+
+    return decoded(kept)

@@ -41,3 +41,31 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 # One random number for each byte value; the same in every process.
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+STEP = np.uint64(0xD1342543DE82EF95)
+BACK = np.uint64(pow(int(STEP), -1, 2 ** 64))
+LOWER = np.arange(256)
+LOWER[ord("A"):ord("Z") + 1] += 32
+LETTERS = BYTE_VALUES[LOWER]
+
+
+def word_ids(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The id of every word, and how many words lie before each text's start.
+
+    Words are runs of anything but ASCII white space; A-Z count as lower case.
+    """
+    if not len(data):
+        return np.empty(0, np.uint64), np.zeros(len(starts), np.int64)
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    first = ~space
+    first[1:] &= space[:-1]
+    begins = starts[:-1][starts[:-1] < starts[1:]]
+    first[begins] = ~space[begins]
+    last = ~space
+    last[:-1] &= space[1:] | first[1:]
+    begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    # A word's id is a polynomial over its bytes: a difference of running sums, shifted back.
+    powers = np.cumprod(np.full(len(data) + 1, STEP)) * BACK
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(LETTERS[data] * powers[:-1])])
+    back = np.cumprod(np.full(len(data) + 1, BACK)) * STEP
+    return mixed((sums[end] - sums[begin]) * back[begin]), np.searchsorted(begin, starts)
