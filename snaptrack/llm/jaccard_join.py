@@ -64,9 +64,11 @@ def region_keys(own: np.ndarray, similarity: float) -> np.ndarray:
     size, keys = len(own), []
     # Most elements in which a similar set can differ; one more part than that must be shared.
     differ = int(size * (1 / similarity - 1) + 1e-9)
+    if not differ:
+        return np.empty(0, np.uint64)
     ring = size.bit_length()
     rings = [ring] if size * similarity >= 1 << ring - 1 else [ring, ring - 1]
-    for ring in rings if differ else []:
+    for ring in rings:
         # Few enough classes that parts hold several elements, but always more than ``differ``;
         # in small sets every element is a part.
         classes = int((1 << ring) * 0.75 * (1 / similarity - 1) / similarity ** 2) + 16
@@ -76,7 +78,7 @@ def region_keys(own: np.ndarray, similarity: float) -> np.ndarray:
         ends = np.append(begin, size)[:differ + 2]
         sums = np.add.reduceat(mixed(own[:ends[-1]]), ends[:-1][ends[:-1] < ends[-1]])
         keys.append(mixed(sums + np.uint64(ring)))
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
+    return np.concatenate(keys)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
