@@ -37,20 +37,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared folder the cluster names for checkpoints.
+    """Return the shared folder for intermediate tables and checkpoints.
 
-    On a cluster ``spark.checkpoint.dir`` points at shared storage and is
-    used as is. Only when it is unset (a local session, a test) does this
-    create a private folder and register it as the checkpoint folder.
+    On a cluster ``spark.checkpoint.dir`` must name shared storage, as executors would write
+    to their own disks otherwise. A local session without the setting gets a private folder.
+    The folder is set once for each Spark application; later calls return the same one.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir()
-    if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="snaptrack-ckpt-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not sc.master.split("[")[0] == "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="snaptrack-ckpt-")
+        sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
