@@ -9,9 +9,10 @@ are joined in a metric space in three steps:
 * **Regions.** In a ring, hash classes cut every set into small parts. Sets within the distance
   limit differ in fewer elements than a set has parts, so they share a whole part: a region holds
   the sets that have one part in common. A set enters just enough regions to meet every partner.
-* **Pivots.** A region's first set is its pivot. Its exact distance to all others settles every
-  pair within one linked group. What is left open joins again around the next pivot, and small
-  rests pair up directly, unless their distances to the last pivot differ by more than the limit.
+* **Pivots.** Each region measures all its sets against one pivot. Sets in one linked group are
+  settled. A region that still holds several groups joins again around more pivots; pairs whose
+  distances to the last pivot differ by more than the limit are left out, again by the triangle
+  inequality. It ends when every region is one group or all its sets have been pivots.
 
 Hence a group of copies costs one comparison a copy. Documents sharing a common passage do not
 meet unless most of their text is shared.
@@ -31,8 +32,8 @@ from snaptrack.llm.components import connected_components
 from snaptrack.llm.storage import stored
 from snaptrack.llm.text_arrays import STEP, blocks, mixed, word_ids
 
-# A region's rest of this size pairs up directly instead of around another pivot.
-SMALL_REGION = 24
+# Every round takes this many times as many pivots in the regions that are still open.
+PIVOT_GROWTH = 8
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -131,50 +132,49 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     equal = (described_docs.filter("n_shingles > 0").groupBy("n_shingles", "content")
              .agg(F.min("doc_id").alias("first")))
     region = Window.partitionBy("region")
-    members = stored(
+    members = (
         described_docs.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
         .select("doc_id", F.col("n_shingles").alias("size"), F.explode("regions").alias("region"))
-        .withColumn("others", F.count("*").over(region) - 1).filter("others > 0").drop("others")
-        .withColumn("distance", F.lit(None).cast("double")), "regions")
+        .withColumn("others", F.count("*").over(region) - 1).filter("others > 0"))
+    members = stored(members, "regions")
+    # The text that copies derive from shares the most parts with the others: a good pivot.
+    shared = members.groupBy("doc_id").agg(F.sum("others").alias("shared"))
+    members = (members.drop("others").join(shared, "doc_id")
+               .withColumn("distance", F.lit(None).cast("double"))
+               .withColumn("group", F.col("doc_id")))
     sets = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                   .mapInArrow(shingled, "doc_id long, shingles array<long>"), "shingles")
 
-    links, groups = None, None
-    while not members.isEmpty():
-        count = F.count("*").over(region)
-        pivot = F.min(F.struct("doc_id", "size", "group")).over(region)
-        members = (members.withColumn("group", F.col("doc_id")) if groups is None else
-                   members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                   .withColumn("group", F.coalesce("component", "doc_id")).drop("component"))
-        members = stored(members.withColumn("small", (count <= SMALL_REGION)
-                                            & F.lit(groups is not None))
-                         .withColumn("pivot", pivot)
-                         .withColumn("linked", F.min("group").over(region)
-                                     == F.max("group").over(region))
-                         .filter("not linked").drop("linked"), "regions")
-        near = lambda a, b: ((F.least(a, b) * 100 >= percent * F.greatest(a, b)))
-        around = (members.filter("not small and doc_id != pivot.doc_id and group != pivot.group")
-                  .filter(near(F.col("size"), F.col("pivot.size")))
-                  .select(F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b")))
-        one, two = (members.filter("small").select("region", *(
-            F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "size", "group", "distance")))
-            for side in "ab")
-        apart = F.abs(F.col("distance_a") - F.col("distance_b"))
-        direct = (one.join(two, "region")
-                  .filter("doc_id_a < doc_id_b and group_a != group_b")
-                  .filter(near(F.col("size_a"), F.col("size_b")))
-                  .filter(F.coalesce(apart <= 1 - similarity + 1e-9, F.lit(True)))
-                  .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")))
-        measured = stored(_measured(around.union(direct).distinct(), sets), "measured")
+    links, groups, pivots = None, None, 1
+    similar = (F.least("size", "pivot_size") * 100 >= percent * F.greatest("size", "pivot_size"))
+    within = F.abs(F.col("distance") - F.col("pivot_distance")) <= 1 - similarity + 1e-9
+    while True:
+        members = stored(
+            members.withColumn("linked", F.min("group").over(region) == F.max("group").over(region))
+            .filter("not linked").drop("linked").withColumn("place", F.row_number().over(
+                region.orderBy(F.desc("shared"), "doc_id"))), "regions")
+        if members.isEmpty():
+            break
+        pivot = members.filter(F.col("place") <= pivots).select("region", *(
+            F.col(c).alias(f"pivot_{c}") for c in ("doc_id", "size", "group", "distance", "place")))
+        pairs = (members.join(pivot, "region")
+                 .filter("place > pivot_place and group != pivot_group")
+                 .filter(similar & F.coalesce(within, F.lit(True)))
+                 .select(F.col("pivot_doc_id").alias("a"), F.col("doc_id").alias("b")))
+        measured = stored(_measured(pairs.distinct(), sets), "measured")
         found = measured.filter(F.col("both") * 100 >= F.col("either") * percent).select("a", "b")
         links = found if links is None else links.union(found)
         groups = connected_components(links)
-        # The pivot is done with; the others keep their distance to it.
-        members = (members.filter("not small and doc_id != pivot.doc_id")
-                   .withColumn("a", F.col("pivot.doc_id")).withColumnRenamed("doc_id", "b")
-                   .join(measured, ["a", "b"], "left")
-                   .select(F.col("b").alias("doc_id"), "size", "region",
-                           (1 - F.col("both") / F.col("either")).alias("distance")))
+        # These pivots are done with; the others keep their distance to the first.
+        members = (members.filter(F.col("place") > pivots)
+                   .join(pivot.filter("pivot_place = 1")
+                         .select("region", F.col("pivot_doc_id").alias("a")), "region")
+                   .join(measured.withColumnRenamed("b", "doc_id"), ["a", "doc_id"], "left")
+                   .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                   .select("doc_id", "size", "region", "shared",
+                           (1 - F.col("both") / F.col("either")).alias("distance"),
+                           F.coalesce("component", "doc_id").alias("group")))
+        pivots *= PIVOT_GROWTH
 
     first = (described_docs.select("doc_id", "n_shingles", "content")
              .join(equal, ["n_shingles", "content"], "left")
