@@ -3,7 +3,7 @@
 A page is cut into blocks at the tags that start a new line. The first pass decides each block
 from where it stands, its share of stop words, its length and its share of linked text. Short
 blocks without a clear sign stay open; the second pass gives them the decision of the nearest
-decided block, the one before if two are equally near.
+decided block, the one after if two are equally near, since headings belong to what follows.
 
 A null page, or one without main text, gives the empty string. Unclosed and stray tags are
 read as browsers do: an element ends at the latest with the one around it.
@@ -126,7 +126,7 @@ def main_text(page: str | None) -> str:
     blocks = _blocks(page or "")
     first = [_decided(*block) for block in blocks]
     near: list[tuple[float, bool]] = [(float("inf"), False)] * len(blocks)
-    for order in (range(len(blocks)), reversed(range(len(blocks)))):
+    for order in (reversed(range(len(blocks))), range(len(blocks))):
         distance, label = float("inf"), False
         for i in order:
             distance, label = (0, first[i]) if first[i] is not OPEN else (distance + 1, label)
