@@ -166,6 +166,11 @@ def gazetteer_kept_lines(rows: DataFrame) -> DataFrame:
     return dedupe_keep_first(lines, ["file_name", "postal_code"])
 
 
+def dropped_gazetteer_lines(rows: DataFrame) -> DataFrame:
+    """The over-long lines and those without a code, unchanged (a quarantine table)."""
+    return rows.where(null_missing("extra_field").isNotNull() | null_missing("postcode").isNull())
+
+
 def date_of_file_name(name: str):
     """The date a ``YYYY-MM-DD.csv`` file name stands for, or None (same rule as :func:`file_date`)."""
     import datetime

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from snaptrack import schemas
 from snaptrack.operators import calendar as cal
 from snaptrack.operators import ingest
+from snaptrack.operators.classify import backfill_subtypes
 from snaptrack.operators.diff import events_from_calendar, pair_counts
 from snaptrack.operators.lifecycle import lifecycle_summary
 from snaptrack.operators.merge import merge_snapshots
@@ -150,18 +151,20 @@ def load_nar(store: Store, raw: RawTables, periods: list[str] | None = None,
     # snapshots and the unique-code tables are derived from the staged copy.
     rollup, staging = store.stage(ingest.rollup_addresses(lines), "rollup")
     try:
-        store.replace_snapshots(ingest.conform_nar(rollup, dates))
-        store.write_unique(rollup.join(F.broadcast(dates.select(F.col("period").alias("release"))),
-                                       "release").withColumnRenamed("release", "period"))
+        finished = ingest.conform_nar(rollup, dates)
+        store.replace_snapshots(finished)
+        store.write_unique(finished.join(F.broadcast(dates), F.col("snapshot_date")
+                                         == F.col("reference_date")).drop("reference_date"))
+        # The roll-up tells which releases have rows; the store may still hold an older load.
+        valid = {r["release"] for r in rollup.select("release").distinct().collect()}
     finally:
         store.unstage(staging)
     written = store.snapshots().where(
         (F.col("source_type") == "nar")
-        & F.col("snapshot_date").isin([r["reference_date"] for r in todo]))
+        & F.col("snapshot_date").isin([r["reference_date"] for r in todo if r["period"] in valid]))
     ledger = ledger_rows(written, {r["reference_date"]: r["location"] for r in todo})
-    got = {row[1] for row in ledger}
     for r in todo:
-        if r["reference_date"] not in got:
+        if r["period"] not in valid:
             log.error("release %s yields no valid rows", r["period"])
             result.failed.append(r["period"])
     record_ledger(store, ledger)
@@ -207,8 +210,7 @@ def load_geocoder(store: Store, raw: RawTables, file_names: list[str] | None = N
                                       & F.col("snapshot_date").isin([d for _, d in todo]))
     ledger = ledger_rows(written, {d: f for f, d in todo})
     record_ledger(store, ledger)
-    store.write_quarantine("gazetteer", rows.where(F.col("extra_field").isNotNull()
-                                                   | F.col("postcode").isNull()), "file_name")
+    store.write_quarantine("gazetteer", ingest.dropped_gazetteer_lines(rows), "file_name")
     result.ledger.extend(ledger)
     return result
 
@@ -326,18 +328,15 @@ def update_after_load(store: Store, rules: RuleSet, changed: dict,
         return
     for source, dates in changed.items():
         rediff_dates(store, rules, source, dates)
-    has_merged = not store.snapshots().where(F.col("source_type") == "merged").isEmpty()
-    start = min(d for ds in changed.values() for d in ds) if has_merged else None
-    build_merged(store, from_date=start)
-    after_align = _alignment(store)
-    if before_align is None:
-        moved = set(after_align)
-    else:
-        # Merged dates whose alignment moved, and those built on a snapshot
-        # that was just (re)loaded at an unchanged date.
-        moved = {m for m in after_align if before_align.get(m) != after_align[m]}
-        moved |= {m for m, al in after_align.items()
-                  if any(al.get(s) in ds for s, ds in changed.items())}
+    before, after = before_align or {}, _alignment(store)
+    # Merged dates whose alignment moved, and those built on a snapshot that was just
+    # (re)loaded at an unchanged date.
+    moved = {m for m, own in after.items() if before.get(m) != own
+             or any(own.get(s) in dates for s, dates in changed.items())}
+    stored = not store.snapshots().where(F.col("source_type") == "merged").isEmpty()
+    # A merged date that no source has any more can only go with a full rebuild.
+    partly = stored and moved and before and not before.keys() - after.keys()
+    build_merged(store, from_date=min(moved) if partly else None)
     rediff_dates(store, rules, "merged", moved)
     rebuild_summary(store)
 
@@ -348,7 +347,8 @@ def refresh(store: Store, raw: RawTables, rules: RuleSet) -> DataFrame:
     A release counts as arrived once the catalogue lists it (releases are
     catalogued only when complete, since removals are inferred from
     absence). A release already in the store's ledger is never loaded
-    twice, so a stopped run can simply be started again. Only date pairs
+    twice. Releases count as underived until the summary is written, so the
+    next run after a stop completes what is missing. Only date pairs
     touched by a new release are re-diffed, for its source and for the
     merged snapshots; merged snapshots and the summary are rebuilt.
     Returns the ledger rows this run added; undated releases are skipped.
@@ -361,7 +361,12 @@ def refresh(store: Store, raw: RawTables, rules: RuleSet) -> DataFrame:
     for r in pending:
         if (r["source_type"], r["reference_date"]) not in done:
             todo.setdefault(r["source_type"], []).append(r)
+    unfinished = store.underived()
+    store.mark_underived(unfinished | {(source, r["reference_date"])
+                                       for source, rows in todo.items() for r in rows})
     added, changed = [], {}
+    for source, date in unfinished:
+        changed.setdefault(source, set()).add(date)
     # Sources in the order of their oldest pending release; all pending
     # releases of one source load in one job (one scan of its raw lines),
     # oldest first in the ledger.
@@ -377,7 +382,8 @@ def refresh(store: Store, raw: RawTables, rules: RuleSet) -> DataFrame:
         added.extend(sorted(res.ledger, key=lambda row: row[1]))
         for row in res.ledger:
             changed.setdefault(row[0], set()).add(row[1])
-    update_after_load(store, rules, changed, before_align)
+    update_after_load(store, rules, changed, None if unfinished else before_align)
+    store.mark_underived(set())
     return store.spark.createDataFrame(added, schemas.LOADS).select(
         "source_type", "reference_date", "row_count", "unique_pc_count")
 
@@ -386,6 +392,7 @@ def reprocess(store: Store, raw: RawTables, rules: RuleSet, source: str | None =
     """Discard derived data for one source (or all) and rebuild from raw files."""
     sources = [source] if source else REAL_SOURCES
     for s in sources:
+        store.forget_loads(s)
         store.purge_source(s)
     store.purge_source("merged")
     if "nar" in sources:
@@ -398,6 +405,15 @@ def reprocess(store: Store, raw: RawTables, rules: RuleSet, source: str | None =
     return store.loads()
 
 
+def relabel_changes(store: Store, rules: RuleSet) -> DataFrame:
+    """Recompute the subtype of every stored city change; other events stay as stored."""
+    changes = store.changes()
+    for source in [r["source_type"] for r in changes.select("source_type").distinct().collect()]:
+        store.store_changes(backfill_subtypes(
+            changes.where(F.col("source_type") == source), rules), source)
+    return store.changes()
+
+
 # --------------------------------------------------------------- publishing
 
 REPORTS = ["summary", "timeline", "by_province", "added", "removed", "city_changed"]

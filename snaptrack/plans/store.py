@@ -208,9 +208,24 @@ class Store:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_type", "reference_date").parquet(self.path("loads")))
 
-    def write_unique(self, rollup: DataFrame) -> None:
-        """Keep one unique-code table per address-register release."""
-        (rollup.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def forget_loads(self, source: str) -> None:
+        """Remove one source's rows from the load ledger."""
+        self._write_exact(self.spark.createDataFrame([], schemas.LOADS),
+                          self.path("loads", f"source_type={source}"), ["source_type"],
+                          ["reference_date"])
+
+    def mark_underived(self, loads: set) -> None:
+        """Note the (source, date) loads whose events and merged rows are not stored yet."""
+        self._write_exact(self.spark.createDataFrame(sorted(loads), schemas.UNDERIVED),
+                          self.path("underived"), [])
+
+    def underived(self) -> set:
+        """What :meth:`mark_underived` noted last."""
+        return {tuple(r) for r in self._read("underived", schemas.UNDERIVED).collect()}
+
+    def write_unique(self, snapshots: DataFrame) -> None:
+        """Keep one table of finished rows, one per code, for each address-register release."""
+        (snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("period").parquet(self.path("unique")))
 
     def write_quarantine(self, kind: str, rows: DataFrame, partition: str) -> None:

@@ -86,3 +86,6 @@ GEONAMES_TSV = T.StructType(
     [T.StructField(c, T.StringType()) for c in GEONAMES_COLUMNS]
     + [T.StructField("extra_field", T.StringType())]
 )
+
+# Loaded releases whose events and merged snapshots are not stored yet.
+UNDERIVED = LOADS[:2]

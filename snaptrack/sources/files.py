@@ -226,12 +226,17 @@ def read_address_release(spark: SparkSession, releases_root: str, period: str,
     df = read_by_header(spark, files, NAR_HEADER_COLUMNS, NAR_REQUIRED, encoding=encoding)
     fs, p = _fs_path(spark, root)
     base = _no_scheme(F.lit(fs.makeQualified(p).toString()))
-    path = _no_scheme(F.col("_file"))
+    path = _no_scheme(_decoded(F.col("_file")))
     rel = F.substring(path, F.length(base) + 2, 1 << 30)
     return df.select(rel.alias("file_path"), "line_no",
                      *[F.col(c) for c in NAR_HEADER_COLUMNS.values()])
 
 
+def _decoded(uri):
+    """A file's URI with blanks and accents as they are written on disk."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _no_scheme(c):
     """A path or URI without its scheme and authority (``file:///a/b`` -> ``/a/b``)."""
     return F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
@@ -251,7 +256,7 @@ def read_geocoder_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Geocoder CSV files as ``gazetteer_rows`` lines (UTF-8, header names vary)."""
     df = read_by_header(spark, paths, GEOCODER_ALIASES, GEOCODER_REQUIRED,
                         key=lambda h: h.lower().replace(" ", ""))
-    return df.select(F.element_at(F.split("_file", "/"), -1).alias("file_name"), "line_no",
+    return df.select(F.element_at(F.split(_decoded(F.col("_file")), "/"), -1).alias("file_name"), "line_no",
                      "postcode", "latitude", "longitude", "city", "province", "extra_field")
 
 

@@ -49,6 +49,7 @@ def rule_keys(renames: DataFrame, boundaries: DataFrame, abbreviations: DataFram
                                         lambda y: F.struct(x.alias("x"), y.alias("y")))))
     boundary = (boundaries.select(F.explode(pairs).alias("p"))
                 .select(name_key("p.x").alias("kx"), name_key("p.y").alias("ky"))
+                .where("kx is not null and ky is not null")
                 .select(F.lit("boundary").alias("kind"), F.least("kx", "ky").alias("a"),
                         F.greatest("kx", "ky").alias("b")))
     abbrev = abbreviations.select(F.lit("abbreviation").alias("kind"),

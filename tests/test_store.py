@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from snaptrack import schemas
-from snaptrack.operators import classify
+from snaptrack.operators import classify, ingest
 from snaptrack.plans import jobs
 from snaptrack.plans.queries import raw_tables, rules_of
 from snaptrack.plans.store import Store
@@ -154,3 +156,59 @@ def test_reprocessing_one_source_gives_the_same_store(spark):
     before = _state(store)
     jobs.reprocess(store, raw, rules, source="geocoder")
     assert _state(store) == before
+
+
+def _later_geonames(raw, date):
+    """The same raw lines with a GeoNames release at ``date`` in place of the catalogued one."""
+    catalog = (raw.catalog.withColumn("reference_date", F.when(
+        F.col("source_type") == "geonames", F.lit(date)).otherwise(F.col("reference_date")))
+        .withColumn("loaded_at", F.when(F.col("source_type") == "geonames", F.lit(None))
+                    .otherwise(F.col("loaded_at"))))
+    return dataclasses.replace(raw, catalog=catalog)
+
+
+def test_refresh_completes_a_stopped_run_and_follows_a_new_geonames_release(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    raw, rules = raw_tables(spark, root), rules_of(spark, root)
+    store = _store(spark)
+    jobs.reprocess(store, raw, rules)
+    later = _later_geonames(raw, datetime.date(2025, 8, 20))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "update_after_load", stop)
+        with pytest.raises(RuntimeError):
+            jobs.refresh(store, later, rules)
+    assert store.underived() == {("geonames", datetime.date(2025, 8, 20))}
+    jobs.refresh(store, later, rules)
+    assert store.underived() == set()
+    rebuilt = _store(spark)
+    jobs.reprocess(rebuilt, later, rules)
+    assert _state(store)[:3] == _state(rebuilt)[:3]
+
+
+def test_a_release_that_lost_its_rows_fails_and_dropped_lines_are_kept(spark):
+    root = data_dir("sf0.001")
+    raw = raw_tables(spark, root)
+    store = _store(spark)
+    jobs.load_nar(store, raw)
+    unique = spark.read.parquet(store.path("unique"))
+    assert unique.count() == store.snapshots().count() and "province_abbr" in unique.columns
+    period = next(r["period"] for r in raw.catalog.where("source_type = 'nar'").collect())
+    emptied = dataclasses.replace(raw, address_rows=raw.address_rows.where(
+        ~F.col("file_path").startswith(period + "/")))
+    assert jobs.load_nar(store, emptied, periods=[period], force=True).failed == [period]
+    lines = raw.gazetteer_rows
+    token = lines.limit(1).withColumn("postcode", F.lit("NA"))
+    assert ingest.dropped_gazetteer_lines(token).count() == 1
+
+
+def test_relabelling_rewrites_the_stored_city_changes(spark):
+    root = data_dir("sf0.001")
+    store, rules = _store(spark), rules_of(spark, root)
+    changes = tables.changes(spark, root)
+    store.import_tables(tables.snapshots(spark, root), changes)
+    want = _bag(classify.backfill_subtypes(changes, rules).select(*schemas.CHANGE_COLUMNS))
+    assert _bag(jobs.relabel_changes(store, rules).select(*schemas.CHANGE_COLUMNS)) == want
