@@ -14,6 +14,10 @@ are joined in a metric space in three steps:
   distances to the last pivot differ by more than the limit are left out, again by the triangle
   inequality. It ends when every region is one group or all its sets have been pivots.
 
+Before two sets are brought together, their sketches are compared: 512 bits, each telling whether
+an odd number of elements fell on it. An element in which the sets differ changes one bit, so sets
+whose sketches differ in more bits than the limit allows are too far apart.
+
 Hence a group of copies costs one comparison a copy. Documents sharing a common passage do not
 meet unless most of their text is shared.
 """
@@ -34,6 +38,7 @@ from snaptrack.llm.text_arrays import STEP, blocks, mixed, word_ids
 
 # Every round takes this many times as many pivots in the regions that are still open.
 PIVOT_GROWTH = 8
+SKETCH_BITS = 512
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -88,6 +93,25 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
         np.concatenate(arrays).astype(np.uint64).view(np.int64)))
 
 
+def sketch(own: np.ndarray) -> np.ndarray:
+    """For every bit, whether an odd number of the set's elements falls on it, as 64-bit words."""
+    odd = np.bincount((own % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs of ids whose sketches don't rule out a similarity of ``percent``."""
+    left, right = (sketches.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"size_{c}"),
+                                   F.col("sketch").alias(f"sketch_{c}")) for c in ("a", "b"))
+    changed = sum(F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k]))
+                  for k in range(SKETCH_BITS // 64))
+    # Similar sets differ in at most (100 - percent) / (100 + percent) of their sizes' sum.
+    return (pairs.join(left, "a").join(right, "b")
+            .filter(changed * (100 + percent)
+                    <= (F.col("size_a") + F.col("size_b")) * (100 - percent))
+            .select("a", "b"))
+
+
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The exact similarity of each pair of ids ``a`` and ``b``."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("own"))
@@ -115,8 +139,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                     batch["doc_id"], pa.array([len(own) for own in sets], pa.int64()),
                     pa.array(np.array([mixed(own).sum(dtype=np.uint64) for own in sets],
                                       np.uint64).view(np.int64)),
-                    _lists([region_keys(own, similarity) for own in sets])],
-                    ["doc_id", "n_shingles", "content", "regions"])
+                    _lists([region_keys(own, similarity) for own in sets]),
+                    _lists([sketch(own) for own in sets])],
+                    ["doc_id", "n_shingles", "content", "regions", "sketch"])
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +153,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 
     docs = docs.select("doc_id", "text")
     described_docs = stored(docs.mapInArrow(
-        described, "doc_id long, n_shingles long, content long, regions array<long>"), "sets")
+        described, "doc_id long, n_shingles long, content long, regions array<long>, "
+        "sketch array<long>"), "sets")
     equal = (described_docs.filter("n_shingles > 0").groupBy("n_shingles", "content")
              .agg(F.min("doc_id").alias("first")))
     region = Window.partitionBy("region")
@@ -161,7 +187,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                  .filter("place > pivot_place and group != pivot_group")
                  .filter(similar & F.coalesce(within, F.lit(True)))
                  .select(F.col("pivot_doc_id").alias("a"), F.col("doc_id").alias("b")))
-        measured = stored(_measured(pairs.distinct(), sets), "measured")
+        possible = _possible(pairs.distinct(), described_docs, percent)
+        measured = stored(_measured(possible, sets), "measured")
         found = measured.filter(F.col("both") * 100 >= F.col("either") * percent).select("a", "b")
         links = found if links is None else links.union(found)
         groups = connected_components(links)

@@ -65,6 +65,16 @@ def test_similar_documents_match_brute_force(spark, texts, words, percent):
     assert component[3] == 3 and component[7] == component[8] == 7 and component[9] == 9
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    for size in (1, 40, 700, 9000):
+        own = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+        other = np.union1d(own[size // 10:], rng.integers(0, 1 << 63, size // 8).astype(np.uint64))
+        changed = np.bitwise_count(jaccard_join.sketch(own) ^ jaccard_join.sketch(other)).sum()
+        assert changed <= len(np.setxor1d(own, other))
+    assert not jaccard_join.sketch(own[:0]).any()
+
+
 def test_repeated_text_matches_brute_force(spark, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[k:k + 200] for d in data for k in range(len(d) - 199))
