@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from snaptrack.llm import (byte_bpe, jaccard_join, main_text, packing, pseudonyms, repeated_text,
                            text_search, toxicity, url_trust, vector_tree)
 
@@ -235,6 +236,26 @@ def test_main_text_leaves_out_what_surrounds_it():
         assert main_text.main_text(empty) == ""
 
 
+def check_pipeline(spark, folder, rows, left):
+    """Run the pipeline on ``rows`` (id, text) and compare what it packs with ``left``."""
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(str(folder / "documents.parquet"))
+    spark.createDataFrame([(2, 0)], "doc_id long, toxic int").write.parquet(
+        str(folder / "labels.parquet"))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
+        library = packing.Tokenizer.from_str(file.read())
+    found = corpus_pipeline.run(spark, str(folder)).collect()
+    assert Counter((r.doc_id, r.length) for r in found) == Counter(
+        (i, len(library.encode(t, add_special_tokens=False).ids) + 1) for i, t in left)
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark, tmp_path):
+    a, b = prose(20, 80), prose(21, 80)
+    check_pipeline(spark, tmp_path, [(1, a), (1, a), (2, b), (3, b), (5, ""), (5, "")],
+                   [(1, a), (2, b), (5, "")])
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [])
     assert jaccard_join.jaccard_components(docs).count() == 0
