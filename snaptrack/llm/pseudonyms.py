@@ -2,7 +2,8 @@
 
 Every value is checked first: card numbers and IBANs by their check digits, dates by the
 calendar, network addresses and social security numbers by their ranges. Numbers that fail stay
-as they are. A valid value is numbered within its format and moved by a keyed Feistel permutation
+as they are. A card number or IBAN is also found among other groups of characters, such as an
+expiry date, a security code or a currency. A valid value is numbered within its format and moved by a keyed Feistel permutation
 of all values of that format, so the result is valid again, equal values stay equal across
 documents however they are spaced, and the key's owner can reverse it. Punctuation stays.
 
@@ -36,6 +37,19 @@ VALUES = re.compile(r"""
           | \+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4})
     )(?![\w]|[.-][0-9])""", re.X)
 NOT_DIGIT = re.compile("[^0-9]")
+# A phone number in front of other numbers.
+PHONE = re.compile(r"(?:[0-9]{1,3}[ .-]?)?(?:[0-9]{3}[ .-]){2}[0-9]{4}(?![\w]|[.-][0-9])")
+# How a card number starts that is part of a longer row of numbers: with an issuer's digits, and
+# in a group of four or more. Tables of small numbers don't look like this.
+CARD_START = re.compile("(?:2[2-7]|[3-6][0-9])[0-9]{2}")
+# Usual lengths by the first two characters; other cards have 16 digits.
+LENGTHS = {own[:2]: int(own[2:]) for own in """
+    3014 3614 3814 3415 3715
+    AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18
+    DO28 EE20 EG29 ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23
+    IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27
+    MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19
+    SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30""".split()}
 
 
 class Pseudonyms:
@@ -88,7 +102,7 @@ class Pseudonyms:
 
     def card(self, text: str) -> str | None:
         digits = NOT_DIGIT.sub("", text)
-        if _luhn(digits) or not digits.strip("0"):
+        if len(digits) < 13 or _luhn(digits) or not digits.strip("0"):
             return None
         own = self.characters(digits[:-1], "card") + "0"
         return _refilled(text, own[:-1] + str(-_luhn(own) % 10))
@@ -134,14 +148,42 @@ class Pseudonyms:
         signs = iter(new)
         return "".join(c if c == " " else next(signs) for c in text)
 
+    def groups(self, text: str, kind: str, in_row: bool) -> tuple[str | None, int]:
+        """The new form of the card number or IBAN that ``text`` starts with, and where it ends.
+
+        It ends with one of the groups of ``text``: the usual length is tried first, then the
+        longest. ``in_row``: ``text`` follows other groups.
+        """
+        ends = [i for i, c in enumerate(text) if c in " -"] + [len(text)]
+        usual = LENGTHS.get(text[:2], 16)
+        for end in sorted(ends, key=lambda end: (
+                sum(c not in " -" for c in text[:end]) != usual, -end)):
+            whole = end == len(text) and not in_row
+            if kind == "iban" or whole or CARD_START.match(text):
+                value = getattr(self, kind)(text[:end])
+                if value is not None:
+                    return value, end
+        return None, 0
+
     def replace(self, text: str) -> str:
-        def new(found: re.Match) -> str:
+        parts, done, at, row_end = [], 0, 0, 0
+        while found := VALUES.search(text, at):
             kind = next(k for k, v in found.groupdict().items() if v is not None)
-            change: Callable[[str], str | None] = getattr(self, kind)
-            value = change(found[0])
-            return found[0] if value is None else value
-
-        return VALUES.sub(new, text)
+            start, end = found.span()
+            if kind in ("card", "iban"):
+                value, size = self.groups(found[0], kind, start < row_end)
+                if value is None and kind == "card" and (phone := PHONE.match(text, start)):
+                    value, size = self.phone(phone[0]), len(phone[0])
+            else:
+                change: Callable[[str], str | None] = getattr(self, kind)
+                value, size = change(found[0]), end - start
+            if value is None:  # a later group can start a value
+                row_end = max(row_end, end)
+                at = text.find(" ", start, end) + 1 or end
+            else:
+                parts += text[done:start], value
+                done = at = start + size
+        return "".join([*parts, text[done:]])
 
 
 def _refilled(text: str, digits: str) -> str:

@@ -206,6 +206,22 @@ def test_pseudonyms_stay_valid_and_linked():
     assert days == set(range(1000))
 
 
+def test_values_are_found_among_other_groups():
+    hide = pseudonyms.Pseudonyms(b"made up for the test").replace
+    # Made-up values: published sample numbers, followed or preceded by what often stands there.
+    card, iban = "4111 1111 1111 1111", "ES91 2100 0418 4502 0005 1332"
+    for before, value, after in [
+            ("", card, " 12/27"), ("", card, " 123"), ("", card, " 12 27"), ("2 ", card, ""),
+            ("", "4111-1111-1111-1111", "-123"), ("", "3782 822463 10005", " 1234"),
+            ("", iban, " EUR"), ("", iban, " PAID NOW"), ("", "DE89 3704 0044 0532 0130 00", " EUR"),
+            ("AB12 ", card, ""), ("", "293-555-0100", " 2024")]:
+        assert hide(before + value + after) == before + hide(value) + after != before + value + after
+    assert hide(f"{card} 12/27, {iban} EUR") == f"{hide(card)} 12/27, {hide(iban)} EUR"
+    for same in ("4111 1111 1111 1112 12/27", "ES92 2100 0418 4502 0005 1332 EUR",
+                 " ".join(str(n) for n in range(1950, 2020))):
+        assert hide(same) == same
+
+
 def test_severity_is_learned_and_ordered(spark):
     bad = ["vile", "rotten", "nasty", "awful"]  # made-up stand-ins for insults
     docs = [(i, prose(i, 40) + (" " + " ".join(bad[:1 + i % 4]) if i % 3 == 0 else ""))
