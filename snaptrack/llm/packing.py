@@ -93,10 +93,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -
                 for k, start in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[start:start + 4 * capacity]
                     rows.append((doc_id, k, start // 4, len(own) // 4, zlib.crc32(own)))
-            yield pa.RecordBatch.from_pandas(
-                pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length",
-                                            "ids_crc32"]).astype({"piece": "int32"}),
-                preserve_index=False)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row[i] for row in rows], pa.int32() if i == 1 else pa.int64())
+                 for i in range(5)], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select("doc_id", "text").mapInArrow(pieces, PIECES)
 
@@ -147,7 +146,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096,
                    end_id: int = 1) -> DataFrame:
     """Each piece of ``docs`` with the sequence it belongs to and its place there.
 
-    Adds ``sequence_id`` and ``offset`` to ``PIECES``; offsets run from 0 without gaps.
+    Adds ``sequence_id`` and ``offset`` to ``PIECES``; offsets run from 0 without gaps. Documents
+    without an id are packed too.
     """
     pieces = stored(cut_documents(docs, tokenizer, capacity, end_id), "pieces")
     shards = max(1, -(-pieces.count() // PIECES_PER_SHARD))
@@ -162,5 +162,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096,
         packed["offset"] = (packed.groupby("sequence_id")["length"].cumsum() - packed["length"])
         return packed.drop(columns="shard")
 
-    return (pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
-            .groupBy("shard").applyInPandas(pack, PIECES + ", sequence_id long, offset long"))
+    # Pandas would turn a column of ids with nulls into inexact floats.
+    packed = (pieces.withColumn("known", F.col("doc_id").isNotNull())
+              .withColumn("doc_id", F.coalesce("doc_id", "ids_crc32"))
+              .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
+              .groupBy("shard")
+              .applyInPandas(pack, PIECES + ", known boolean, sequence_id long, offset long"))
+    return packed.withColumn("doc_id", F.when(F.col("known"), F.col("doc_id"))).drop("known")

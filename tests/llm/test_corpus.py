@@ -272,6 +272,15 @@ def test_pipeline_keeps_one_of_repeated_rows(spark, tmp_path):
                    [(1, a), (2, b), (5, "")])
 
 
+def test_pipeline_keeps_documents_without_an_id_of_their_own(spark, tmp_path):
+    a, b, c, d, e = (prose(seed, 80) for seed in range(20, 25))
+    shared = prose(25, 80)
+    check_pipeline(spark, tmp_path,
+                   [(2, a), (None, a), (None, b), (None, b), (None, c + shared),
+                    (2**60 + 1, shared + d), (2, e)],
+                   [(2, a), (None, b), (None, c), (2**60 + 1, d), (2, e)])
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [])
     assert jaccard_join.jaccard_components(docs).count() == 0
