@@ -31,7 +31,8 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 HOLDERS = set("article aside blockquote body button details dialog div dl fieldset figure footer "
               "form header main menu nav ol section table td th tr ul".split())
 ASIDE = set("aside button dialog footer form menu nav".split())
-# Words in a class, id or role that mark what surrounds an article.
+# Words in a class, id or role that mark what surrounds an article. Wrappers of whole pages have
+# such names too, as in ``content-sidebar-wrap``; they are known by the article in them.
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|"
     r"contentinfo|cookies?|discussion|disqus|footer|gdpr|login|masthead|menu|modal|nav\w*|"
@@ -61,8 +62,14 @@ MAIN, OTHER, OPEN = True, False, None
 
 def _blocks(page: str) -> list[tuple[str, int, bool | None]]:
     """Each block's text, its linked characters and what its place says about it."""
-    blocks: list[tuple[str, int, bool | None]] = []
-    holders: list[tuple[str, bool | None]] = []
+    blocks: list[tuple[str, int, int]] = []
+    # Of every holder: what it says itself, the number of the one around it, and whether nothing
+    # in it can be main text. The first stands for the page.
+    own: list[bool | None] = [OPEN]
+    around, barred = [0], [False]
+    holders: list[tuple[str, int]] = []  # the open ones, and of them those ...
+    inside: list[str] = []               # that hold main text,
+    marked: list[int] = []               # that only their names mark as something else
     parts: list[str] = []
     linked = at = 0
     in_link = False
@@ -71,7 +78,7 @@ def _blocks(page: str) -> list[tuple[str, int, bool | None]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((text, linked, holders[-1][1] if holders else OPEN))
+            blocks.append((text, linked, holders[-1][1] if holders else 0))
         parts.clear()
         linked = 0
 
@@ -94,20 +101,42 @@ def _blocks(page: str) -> list[tuple[str, int, bool | None]]:
             continue
         if tag[2]:
             if any(name == holder for holder, _ in holders):
-                while holders.pop()[0] != name:
-                    pass
+                held = None
+                while held != name:
+                    held, i = holders.pop()
+                    if own[i] is MAIN:
+                        inside.pop()
+                    if marked and marked[-1] == i:
+                        marked.pop()
             continue
-        place = holders[-1][1] if holders else OPEN
+        outer, new = holders[-1][1] if holders else 0, len(own)
         marks = " ".join(m[1].strip("\"'") for m in NAMED.finditer(tag[4]))
-        if (name in ASIDE or name == "header" and place is not MAIN
-                or name != "body" and ASIDE_WORDS.search(marks) or HIDDEN.search(tag[4])):
-            place = OTHER
-        elif name in ("article", "main") and place is not OTHER:
+        # An article's own classes also hold its topics, as in ``category-social``.
+        named = name not in ("body", "main") and any(
+            name != "article" or word[0][0] not in "-_" for word in ASIDE_WORDS.finditer(marks))
+        never = bool(barred[outer] or name in ASIDE or name == "header" and not inside
+                     or HIDDEN.search(tag[4]))
+        place = OTHER if never or named else OPEN
+        if named and not never:
+            marked.append(new)
+        # Articles in a marked part of another article are comments on it or related ones.
+        elif not never and (name == "main" or name == "article"
+                            and not (marked and "article" in inside)):
             place = MAIN
-        holders.append((name, place))
+            inside.append(name)
+            for i in marked:
+                own[i] = OPEN
+            marked.clear()
+        own.append(place)
+        around.append(outer)
+        barred.append(never)
+        holders.append((name, new))
     parts.append(page[at:])
     close()
-    return blocks
+    for i, outer in enumerate(around):
+        if own[i] is OPEN:
+            own[i] = own[outer]
+    return [(text, linked, own[i]) for text, linked, i in blocks]
 
 
 def _decided(text: str, linked: int, place: bool | None) -> bool | None:

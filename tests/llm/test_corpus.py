@@ -281,6 +281,22 @@ def test_pipeline_keeps_documents_without_an_id_of_their_own(spark, tmp_path):
                    [(2, a), (None, b), (None, c), (2**60 + 1, d), (2, e)])
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><main><p>Story</main></div>",
+    "<div class='has-sidebar'><div><article><p>Story</article></div></div>",
+    "<article class='post category-social'><p>Story</article>",
+    "<main class=has-sidebar><div class=no-sidebar><article><header>Story</header></article></div>",
+    "<article><p>Story<section class=comments><article><p>Nice</article></section></article>",
+    "<main>Story</main><div class=sidebar><p>More</div><nav><article>Menu</article></nav>"])
+def test_articles_in_wrappers_are_main_text(page):
+    assert main_text.main_text(page) == "Story"
+
+
+def test_text_around_an_article_in_a_wrapper_stays_open():
+    page = "<div class='has-sidebar'><div><h1>Title</h1></div><main><p>Story</main></div>"
+    assert main_text.main_text(page) == "Title\nStory"
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [])
     assert jaccard_join.jaccard_components(docs).count() == 0
