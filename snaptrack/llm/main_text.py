@@ -1,7 +1,8 @@
 """The main text of raw web pages, by rules over blocks in two passes.
 
 A page is cut into blocks at the tags that start a new line. The first pass decides each block
-from where it stands, its share of stop words, its length and its share of linked text. Short
+from where it stands or, outside of articles and of what is marked as something else, from its
+share of stop words, its length and its share of linked text. Short
 blocks without a clear sign stay open; the second pass gives them the decision of the nearest
 decided block, the one after if two are equally near, since headings belong to what follows.
 
@@ -140,10 +141,10 @@ def _blocks(page: str) -> list[tuple[str, int, bool | None]]:
 
 
 def _decided(text: str, linked: int, place: bool | None) -> bool | None:
-    if place is OTHER or linked >= LINK_SHARE * len(text):
+    if place is not OPEN:
+        return place
+    if linked >= LINK_SHARE * len(text):
         return OTHER
-    if place is MAIN:
-        return MAIN
     if len(text) < LONG:
         return OPEN
     words = WORD.findall(text.lower())

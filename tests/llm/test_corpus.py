@@ -297,6 +297,12 @@ def test_text_around_an_article_in_a_wrapper_stays_open():
     assert main_text.main_text(page) == "Title\nStory"
 
 
+def test_links_in_an_article_are_main_text():
+    page = ("<ul><li><a href=/>Home</a></ul><article><h1><a href=/s>Story</a></h1><p>Text"
+            "<ul><li><a href=/t>Source</a></ul></article>")
+    assert main_text.main_text(page) == "Story\nText\nSource"
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [])
     assert jaccard_join.jaccard_components(docs).count() == 0
