@@ -6,6 +6,10 @@ share of stop words, its length and its share of linked text. Short
 blocks without a clear sign stay open; the second pass gives them the decision of the nearest
 decided block, the one after if two are equally near, since headings belong to what follows.
 
+Stop words are known for English, German, French and Spanish. Where most of the long text has too
+few of them, the page counts as written in another language, and long blocks are main text unless
+they are linked.
+
 A null page, or one without main text, gives the empty string. Unclosed and stray tags are
 read as browsers do: an element ends at the latest with the one around it.
 """
@@ -54,6 +58,8 @@ STOP_WORDS = set("""
     una y
     """.split())
 WORD = re.compile(r"[^\W\d_]+")
+# Chinese, Japanese and Korean characters; one says as much as three letters.
+WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 
 LONG = 140          # characters from which a block can be main text on its own
 STOP_SHARE = 0.15   # of a running text's words at least
@@ -140,21 +146,30 @@ def _blocks(page: str) -> list[tuple[str, int, bool | None]]:
     return [(text, linked, own[i]) for text, linked, i in blocks]
 
 
-def _decided(text: str, linked: int, place: bool | None) -> bool | None:
-    if place is not OPEN:
-        return place
-    if linked >= LINK_SHARE * len(text):
-        return OTHER
-    if len(text) < LONG:
-        return OPEN
+def _has_stop_words(text: str) -> bool:
     words = WORD.findall(text.lower())
     return sum(word in STOP_WORDS for word in words) >= STOP_SHARE * len(words)
 
 
+def _decided(blocks: list[tuple[str, int, bool | None]]) -> list[bool | None]:
+    """The first pass: what each block is, as far as it can be told without its neighbours."""
+    found, running = [], {}
+    for i, (text, linked, place) in enumerate(blocks):
+        if place is OPEN and linked >= LINK_SHARE * len(text):
+            place = OTHER
+        elif place is OPEN and len(text) + 2 * len(WIDE.findall(text)) >= LONG:
+            running[i] = _has_stop_words(text)
+        found.append(place)
+    known = sum(len(blocks[i][0]) * (1 if own else -1) for i, own in running.items()) >= 0
+    for i, own in running.items():
+        found[i] = own or not known
+    return found
+
+
 def main_text(page: str | None) -> str:
     """The page's main blocks in order, one a line."""
     blocks = _blocks(page or "")
-    first = [_decided(*block) for block in blocks]
+    first = _decided(blocks)
     near: list[tuple[float, bool]] = [(float("inf"), False)] * len(blocks)
     for order in (reversed(range(len(blocks))), range(len(blocks))):
         distance, label = float("inf"), False

@@ -303,6 +303,20 @@ def test_links_in_an_article_are_main_text():
     assert main_text.main_text(page) == "Story\nText\nSource"
 
 
+@pytest.mark.parametrize("text", [
+    "Dom stał na wzgórzu, a ludzie, którzy tam mieszkali, rzadko schodzili do wsi. " * 3,
+    "Дом стоял на холме, и люди, которые там жили, редко спускались в деревню. " * 3,
+    "这座房子坐落在山上,住在那里的人很少下山到村子里去。" * 3])
+def test_main_text_in_languages_without_stop_words(text):
+    menu = "<ul><li><a href=/>" + text + "</a></ul>"
+    notice = "<p>This is the notice that we have to show to all who are on the site. " + "It is so. " * 9
+    assert main_text.main_text(f"{menu}<h1>A</h1><p>{text}<p>{text}") == "\n".join(
+        ["A", text.strip(), text.strip()])
+    assert text.strip() in main_text.main_text(f"<p>{text * 3}{notice}")
+    english = "This is the story of the house that was on the hill and of those who lived in it. " * 9
+    assert main_text.main_text(f"<p>{english}<p>{'Chair, table, lamp, ' * 9}") == english.strip()
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [])
     assert jaccard_join.jaccard_components(docs).count() == 0
