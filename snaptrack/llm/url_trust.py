@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from snaptrack.llm.storage import stored
 
 DAMPING = 0.85
-STEPS = 12           # 0.85 ** 12 = 14 % of the score still moves after that
+TOLERANCE = 1e-6     # the steps end when no score changes by a larger part of itself
 STEPS_PER_TABLE = 4  # joins in one plan before the scores are written
 # The host of an absolute link in a page.
 LINKED_HOST = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -61,15 +61,20 @@ def host_scores(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     total = seeds.groupBy("trusted").agg(F.count("*").alias("total"))
     start = stored(seeds.join(F.broadcast(total), "trusted")
                    .select("trusted", "host", (1 / F.col("total")).alias("score")), "host-seeds")
-    scores = start
-    for step in range(1, STEPS + 1 if not ways.isEmpty() else 0):
-        moved = (scores.join(ways, ["trusted", "host"])
-                 .select("trusted", F.col("next").alias("host"),
-                         (DAMPING * F.col("score") / F.col("degree")).alias("score")))
-        scores = (moved.union(start.withColumn("score", (1 - DAMPING) * F.col("score")))
-                  .groupBy("trusted", "host").agg(F.sum("score").alias("score")))
-        if step % STEPS_PER_TABLE == 0:
-            scores = stored(scores, "host-scores")
+    scores, moving = start, not ways.isEmpty()
+    while moving:
+        before = scores.withColumnRenamed("score", "before")
+        for _ in range(STEPS_PER_TABLE):
+            moved = (scores.join(ways, ["trusted", "host"])
+                     .select("trusted", F.col("next").alias("host"),
+                             (DAMPING * F.col("score") / F.col("degree")).alias("score")))
+            scores = (moved.union(start.withColumn("score", (1 - DAMPING) * F.col("score")))
+                      .groupBy("trusted", "host").agg(F.sum("score").alias("score")))
+        scores = stored(scores, "host-scores")
+        # A host that was just reached has no score before, so the steps go on behind it.
+        change = F.abs(F.col("score") - F.coalesce("before", F.lit(0.0)))
+        moving = not (scores.join(before, ["trusted", "host"], "left")
+                      .filter(change > TOLERANCE * F.col("score")).isEmpty())
     return scores.groupBy("host").agg(
         F.sum(F.when(F.col("trusted"), F.col("score")).otherwise(0.0)).alias("trust"),
         F.sum(F.when(~F.col("trusted"), F.col("score")).otherwise(0.0)).alias("distrust"))

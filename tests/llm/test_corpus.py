@@ -190,6 +190,15 @@ def test_urls_follow_the_longest_rule_and_the_links(spark):
     assert (found[6].host, found[6].path, found[8].rule) == ("", "", None)
 
 
+def test_trust_reaches_far_hosts_and_settles(spark):
+    chain = [(f"h{k}", f"h{k + 1}") for k in range(15)]
+    edges = spark.createDataFrame([*chain, ("a", "b"), ("b", "a")], "source string, target string")
+    seeds = spark.createDataFrame([("h15", False), ("a", True)], "host string, trusted boolean")
+    found = {r.host: r for r in url_trust.host_scores(edges, seeds).collect()}
+    assert found["h0"].distrust == pytest.approx(0.15 * 0.85 ** 15)
+    assert found["a"].trust == pytest.approx(0.15 / (1 - 0.85 ** 2), rel=1e-5)
+
+
 def test_pseudonyms_stay_valid_and_linked():
     hide = pseudonyms.Pseudonyms(b"made up for the test").replace
     # Made-up values: a valid and an invalid card number, a date and other numbers.
