@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrack.llm import (byte_bpe, jaccard_join, main_text, packing, pseudonyms, repeated_text,
-                           text_search, toxicity, url_trust, vector_tree)
+                           source_divergence, text_search, toxicity, url_trust, vector_tree)
 from snaptrack.sources.tables import read_table
 
 URL_RULES = {
@@ -103,3 +103,8 @@ def find_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents most like every hundredth one, by BM25."""
     return text_search.similar_documents(read_table(spark, folder, "documents"),
                                          F.col("doc_id") % 100 == 0, k=10)
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which terms."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))
