@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from snaptrack.llm.storage import stored
 
 TREE_ROWS = 8192
-LEAF_ROWS = 128
+LEAF_ROWS = 512
 BRANCHES = 8
 TILED = 3            # components that slabs are cut along: those that vary most
 ANCHOR_ROWS = 1024   # anchors of a block
@@ -62,27 +62,35 @@ def tiles(vectors: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
 
 
 class BoxTree:
-    """Packed rows under levels of boxes; ``levels[0]`` are the leaves, the last is the root."""
+    """Packed rows under levels of boxes, for a block of anchors.
+
+    ``bounds`` holds the least and the highest score of each anchor in each box: leaves first, the
+    root last.
+    """
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray,
-                 leaves: np.ndarray):
-        self.ids, self.labels, self.vectors = ids, labels, vectors
-        self.leaves = np.append(leaves, len(ids))
-        low = np.minimum.reduceat(vectors, leaves)
-        high = np.maximum.reduceat(vectors, leaves)
-        self.levels = [(low, high)]
-        while len(low) > 1:
+                 leaves: np.ndarray, anchors: np.ndarray):
+        self.ids, self.labels, self.vectors, self.anchors = ids, labels, vectors, anchors
+        self.leaves = [slice(*ends) for ends in zip(leaves, [*leaves[1:], len(ids)])]
+        self.scores: dict[int, np.ndarray] = {}
+        self.bounds = []
+        plus, minus = np.maximum(anchors, 0), np.minimum(anchors, 0)
+        low, high = np.minimum.reduceat(vectors, leaves), np.maximum.reduceat(vectors, leaves)
+        while True:
+            self.bounds.append((_products(plus, low) + _products(minus, high),
+                                _products(plus, high) + _products(minus, low)))
+            if len(low) == 1:
+                break
             starts = np.arange(0, len(low), BRANCHES)
             low, high = np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)
-            self.levels.append((low, high))
 
-    def bounds(self, anchors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each level, the least and the highest score of each anchor in each box."""
-        plus, minus = np.maximum(anchors, 0), np.minimum(anchors, 0)
-        return [(_products(plus, low) + _products(minus, high),
-                 _products(plus, high) + _products(minus, low)) for low, high in self.levels]
+    def leaf_scores(self, leaf: int, anchor: int) -> np.ndarray:
+        """The scores of a leaf's rows; the first anchor that opens it scores it for all."""
+        if leaf not in self.scores:
+            self.scores[leaf] = _products(self.anchors, self.vectors[self.leaves[leaf]])
+        return self.scores[leaf][anchor]
 
-    def search(self, anchor: np.ndarray, bounds: list, usable: Callable, least: np.ndarray,
+    def search(self, anchor: int, usable: Callable[[slice], np.ndarray], least: np.ndarray,
                most: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """The ``k`` best rows for each window of scores, ``least`` to ``most``: ids and scores.
 
@@ -90,31 +98,36 @@ class BoxTree:
         """
         found = [(np.empty(0, np.int64), np.empty(0, np.int64)) for _ in least]
         wanted = least.copy()  # rises to the k-th score found
-        top = len(self.levels) - 1
-        queue = [(-bounds[top][1][0], top, 0)]
+        top = len(self.bounds) - 1
+        queue = [(-self.bounds[top][1][anchor, 0], top, 0)] if len(least) else []
         while queue:
             highest, level, node = heapq.heappop(queue)
-            if -highest < wanted.min(initial=np.iinfo(np.int64).max):
-                break
-            if not ((bounds[level][0][node] <= most) & (-highest >= wanted)).any():
+            fits = (self.bounds[level][0][anchor, node] <= most) & (-highest >= wanted)
+            if not fits.any():
+                if -highest < wanted.min():
+                    break
                 continue
             if level:
-                low, high = bounds[level - 1]
-                first = node * BRANCHES
-                for child in range(first, min(first + BRANCHES, len(low))):
-                    if ((low[child] <= most) & (high[child] >= wanted)).any():
-                        heapq.heappush(queue, (-high[child], level - 1, child))
+                for child in range(node * BRANCHES, min((node + 1) * BRANCHES,
+                                                        self.bounds[level - 1][0].shape[1])):
+                    heapq.heappush(queue, (-self.bounds[level - 1][1][anchor, child],
+                                           level - 1, child))
+                continue
+            own = self.leaves[node]
+            scores = self.leaf_scores(node, anchor)
+            near = np.flatnonzero((scores >= wanted.min()) & (scores <= most.max()) & usable(own))
+            if not len(near):
                 continue
-            own = slice(self.leaves[node], self.leaves[node + 1])
-            scores = _products(self.vectors[own], anchor[None])[:, 0]
-            inside = ((scores >= wanted[:, None]) & (scores <= most[:, None])) & usable(own)
-            for w in np.flatnonzero(inside.any(1)):
-                ids = np.append(found[w][0], self.ids[own][inside[w]])
-                values = np.append(found[w][1], scores[inside[w]])
-                best = np.lexsort((ids, -values))[:k]
-                found[w] = ids[best], values[best]
-                if len(best) == k:
-                    wanted[w] = values[best[-1]]
+            ids, scores = self.ids[own][near], scores[near]
+            for w in np.flatnonzero(fits):
+                inside = (scores >= wanted[w]) & (scores <= most[w])
+                if inside.any():
+                    both = np.concatenate([found[w][0], ids[inside]])
+                    values = np.concatenate([found[w][1], scores[inside]])
+                    best = np.lexsort((both, -values))[:k]
+                    found[w] = both[best], values[best]
+                    if len(best) == k:
+                        wanted[w] = values[best[-1]]
         return found
 
 
@@ -166,10 +179,11 @@ def _searched(anchors: DataFrame, trees: DataFrame, parts: int, schema: str,
 
     def compared(block: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({name.split()[0]: [] for name in schema.split(", ")})]
+        anchors = np.stack(block["vector"]) if len(block) else None
         for row in own.itertuples() if len(block) else ():
             ids, labels, vectors, leaves = (np.frombuffer(part, np.int64) for part in row[2:6])
-            found.append(search(BoxTree(ids, labels, vectors.reshape(len(ids), -1), leaves),
-                                block))
+            tree = BoxTree(ids, labels, vectors.reshape(len(ids), -1), leaves, anchors)
+            found.append(search(tree, block))
         return pd.concat(found)
 
     return left.cogroup(right).applyInPandas(compared, schema)
@@ -178,13 +192,11 @@ def _searched(anchors: DataFrame, trees: DataFrame, parts: int, schema: str,
 def nearest_of_label(anchors: DataFrame, trees: DataFrame, parts: int, k: int) -> DataFrame:
     """The ``k`` best other rows with each anchor's label: ``anchor_id, positives``."""
     def search(tree: BoxTree, block: pd.DataFrame) -> pd.DataFrame:
-        vectors, found = np.stack(block["vector"]), []
-        bounds = tree.bounds(vectors)
+        found = []
         least, most = np.array([np.iinfo(np.int64).min]), np.array([np.iinfo(np.int64).max])
         for i, (anchor, label) in enumerate(zip(block["anchor_id"], block["label"])):
             usable = lambda own: (tree.labels[own] == label) & (tree.ids[own] != anchor)
-            ids, scores = tree.search(vectors[i], [(a[i], b[i]) for a, b in bounds], usable,
-                                      least, most, k)[0]
+            ids, scores = tree.search(i, usable, least, most, k)[0]
             found.append(pd.DataFrame({"anchor_id": anchor, "vec_id": ids, "score": scores}))
         return pd.concat(found)
 
@@ -219,13 +231,11 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, scale: int = 256,
               "negative_id long, negative_score long")
 
     def search(tree: BoxTree, block: pd.DataFrame) -> pd.DataFrame:
-        vectors, found = np.stack(block["vector"]), []
-        bounds = tree.bounds(vectors)
+        found = []
         for i, (label, own) in enumerate(zip(block["label"], block["positives"])):
             scores = np.array([p["score"] for p in own], np.int64)
             # The whole numbers from low to high per cent, both included.
-            results = tree.search(vectors[i], [(a[i], b[i]) for a, b in bounds],
-                                  lambda rows: tree.labels[rows] != label,
+            results = tree.search(i, lambda rows: tree.labels[rows] != label,
                                   -(-low * scores // 100), high * scores // 100, negatives)
             found += [pd.DataFrame({"anchor_id": block["anchor_id"].iloc[i], "place": p["rank"],
                                     "positive_id": p["vec_id"], "positive_score": p["score"],

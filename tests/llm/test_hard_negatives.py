@@ -61,14 +61,12 @@ def test_search_leaves_out_boxes_and_keeps_ties(monkeypatch):
     order = np.concatenate(leaves)
     assert sorted(order) == list(range(2000)) and max(map(len, leaves)) <= 16
     tree = hard_negatives.BoxTree(order, labels, vectors[order],
-                                  np.cumsum([0, *map(len, leaves[:-1])]))
+                                  np.cumsum([0, *map(len, leaves[:-1])]), vectors[:1])
     read = []
-    anchor = vectors[0]
     usable = lambda own: read.append(own) or np.ones(own.stop - own.start, bool)
-    scores = vectors @ anchor
+    scores = vectors @ vectors[0]
     least, most = np.array([-10 ** 6, 1000]), np.array([10 ** 6, 60_000])
-    found = tree.search(anchor, [(a[0], b[0]) for a, b in tree.bounds(anchor[None])], usable,
-                        least, most, 10)
+    found = tree.search(0, usable, least, most, 10)
     for (ids, values), low, high in zip(found, least, most):
         fits = np.flatnonzero((scores >= low) & (scores <= high))
         best = fits[np.lexsort((fits, -scores[fits]))][:10]
