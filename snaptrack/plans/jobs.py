@@ -62,7 +62,14 @@ def raw_tables_from_files(spark, catalog: DataFrame, nar_root: str | None = None
     """
     from snaptrack.sources import files
 
-    periods = [r["period"] for r in catalog.where(F.col("source_type") == "nar").collect()]
+    periods = []
+    for r in catalog.where((F.col("source_type") == "nar")
+                           & F.col("reference_date").isNotNull()).collect() if nar_root else ():
+        try:
+            files.find_address_files(spark, f"{nar_root}/{r['period']}")
+            periods.append(r["period"])
+        except FileNotFoundError as error:  # this release fails; the others still load
+            log.error("%s", error)
     addresses = (files.read_address_releases(spark, nar_root, periods) if nar_root and periods
                  else spark.createDataFrame([], files.ADDRESS_ROWS_SCHEMA))
     geo_files = [f for f in (files.list_files(spark, geocoder_dir, recursive=False)
@@ -85,10 +92,17 @@ def raw_tables_from_files(spark, catalog: DataFrame, nar_root: str | None = None
 
 @dataclass
 class LoadResult:
+    """What a load did: its ledger rows, and releases that failed or were skipped."""
+
     ledger: list = field(default_factory=list)
     failed: list = field(default_factory=list)
     skipped: list = field(default_factory=list)
 
+    def add(self, other: LoadResult) -> None:
+        self.ledger += other.ledger
+        self.failed += other.failed
+        self.skipped += other.skipped
+
 
 # ------------------------------------------------------------------ ledger
 
@@ -184,6 +198,7 @@ def load_geocoder(store: Store, raw: RawTables, file_names: list[str] | None = N
         # Listing the files needs one pass over the lines (a per-file count).
         files = ingest.scan_dated_files(raw.gazetteer_rows).collect()
         dated = {r["file_name"]: r["file_date"] for r in files}
+        result.skipped += sorted(f for f, d in dated.items() if d is None)
         chosen = ([f for f, d in dated.items() if d is not None] if all_files else
                   [r["file_name"] for r in files if r["is_latest"] == 1])
     else:
@@ -210,6 +225,7 @@ def load_geocoder(store: Store, raw: RawTables, file_names: list[str] | None = N
                                       & F.col("snapshot_date").isin([d for _, d in todo]))
     ledger = ledger_rows(written, {d: f for f, d in todo})
     record_ledger(store, ledger)
+    result.failed += [f for f, d in todo if d not in {row[1] for row in ledger}]
     store.write_quarantine("gazetteer", ingest.dropped_gazetteer_lines(rows), "file_name")
     result.ledger.extend(ledger)
     return result
@@ -234,6 +250,27 @@ def load_geonames(store: Store, raw: RawTables, force: bool = False) -> LoadResu
     return result
 
 
+def load_release_files(store: Store, catalog: DataFrame, landing: str) -> LoadResult:
+    """Load all dated releases below ``landing`` into the store's snapshots.
+
+    The folders are ``nar/PERIOD``, ``geocoder`` and ``geonames``. The files are parsed once, into
+    a staging copy. Each release replaces its own snapshot; one without valid rows fails alone.
+    """
+    root, parsed = landing.rstrip("/"), store.staging_path("parsed")
+    result = LoadResult()
+    try:
+        raw = raw_tables_from_files(store.spark, catalog, f"{root}/nar", f"{root}/geocoder",
+                                    f"{root}/geonames", parse_to=parsed)
+        result.add(load_nar(store, raw, force=True))
+        result.add(load_geocoder(store, raw, all_files=True, force=True))
+        result.add(load_geonames(store, raw, force=True))
+    finally:
+        store.unstage(parsed)
+    for name in result.skipped:
+        log.warning("%s has no date and was skipped", name)
+    return result
+
+
 # ------------------------------------------------------------ derivations
 
 def diff_source(store: Store, rules: RuleSet, source: str) -> DataFrame:
@@ -353,6 +390,7 @@ def refresh(store: Store, raw: RawTables, rules: RuleSet) -> DataFrame:
     merged snapshots; merged snapshots and the summary are rebuilt.
     Returns the ledger rows this run added; undated releases are skipped.
     """
+    finish_rebuild(store, raw, rules)
     before_align = _alignment(store)
     done = loaded_keys(store)
     pending = (raw.catalog.where(F.col("loaded_at").isNull() & F.col("reference_date").isNotNull())
@@ -388,23 +426,74 @@ def refresh(store: Store, raw: RawTables, rules: RuleSet) -> DataFrame:
         "source_type", "reference_date", "row_count", "unique_pc_count")
 
 
-def reprocess(store: Store, raw: RawTables, rules: RuleSet, source: str | None = None) -> DataFrame:
-    """Discard derived data for one source (or all) and rebuild from raw files."""
-    sources = [source] if source else REAL_SOURCES
-    for s in sources:
-        store.forget_loads(s)
-        store.purge_source(s)
-    store.purge_source("merged")
+def _rebuild(store: Store, raw: RawTables, rules: RuleSet, sources: list[str],
+             everything: bool, finished: list[str]) -> None:
+    """Empty the sources, load them again and derive all that depends on them.
+
+    Every stage replaces what it writes, and the journal tells which are finished, so a run that
+    was stopped goes on with the stage it was in.
+    """
+    def empty() -> None:
+        if everything:
+            store.reset()
+            return
+        for s in sources:
+            store.forget_loads(s)
+            store.purge_source(s)
+        store.purge_source("merged")
+
+    stages = {"empty": empty}
     if "nar" in sources:
-        load_nar(store, raw, force=True)
+        stages["nar"] = lambda: load_nar(store, raw, force=True)
     if "geocoder" in sources:
-        load_geocoder(store, raw, all_files=True, force=True)
+        stages["geocoder"] = lambda: load_geocoder(store, raw, all_files=True, force=True)
     if "geonames" in sources:
-        load_geonames(store, raw, force=True)
-    diff_merged(store, rules, sources=[s for s in ("nar", "geocoder") if s in sources])
+        stages["geonames"] = lambda: load_geonames(store, raw, force=True)
+    stages["merged"] = lambda: build_merged(store)
+    for s in [*(s for s in ("nar", "geocoder") if s in sources), "merged"]:
+        stages[f"{s} events"] = lambda s=s: diff_source(store, rules, s)
+    stages["summary"] = lambda: rebuild_summary(store)
+    for name, stage in stages.items():
+        if name not in finished:
+            stage()
+            finished = [*finished, name]
+            store.write_journal(sources, everything, finished)
+    store.mark_underived(set())
+    store.clear_journal()
+
+
+def finish_rebuild(store: Store, raw: RawTables, rules: RuleSet) -> None:
+    """Complete a rebuild that was stopped, if there is one."""
+    journal = store.journal()
+    if journal:
+        _rebuild(store, raw, rules, journal["sources"], journal["everything"],
+                 journal["finished"])
+
+
+def reprocess(store: Store, raw: RawTables, rules: RuleSet, source: str | None = None) -> DataFrame:
+    """Discard derived data for one source (or all) and rebuild from raw files.
+
+    If an earlier rebuild was stopped, that one is completed first.
+    """
+    finish_rebuild(store, raw, rules)
+    sources = [source] if source else REAL_SOURCES
+    store.write_journal(sources, False, [])
+    _rebuild(store, raw, rules, sources, False, [])
     return store.loads()
 
 
+def reset_store(store: Store, raw: RawTables, rules: RuleSet) -> DataFrame:
+    """Drop every stored table, the load ledger included, and rebuild all from raw releases.
+
+    Returns the new summary. A run after a stop goes on where the stopped one was.
+    """
+    journal = store.journal()
+    finished = journal["finished"] if journal and journal["everything"] else []
+    store.write_journal(REAL_SOURCES, True, finished)
+    _rebuild(store, raw, rules, REAL_SOURCES, True, finished)
+    return store.summary()
+
+
 def relabel_changes(store: Store, rules: RuleSet) -> DataFrame:
     """Recompute the subtype of every stored city change; other events stay as stored."""
     changes = store.changes()

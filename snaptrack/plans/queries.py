@@ -111,6 +111,12 @@ def reprocess(spark: SparkSession, root: str) -> DataFrame:
     return jobs.reprocess(store, raw_tables(spark, root), rules_of(spark, root))
 
 
+def reset_store(spark: SparkSession, root: str) -> DataFrame:
+    """Reset a store and rebuild it from the raw releases; returns its lifecycle summary."""
+    store = new_store(spark, "reset")
+    return jobs.reset_store(store, raw_tables(spark, root), rules_of(spark, root))
+
+
 # --------------------------------------------------------------- filters
 
 def filter_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -223,6 +223,47 @@ class Store:
         """What :meth:`mark_underived` noted last."""
         return {tuple(r) for r in self._read("underived", schemas.UNDERIVED).collect()}
 
+    def reset(self) -> None:
+        """Empty every table of the store."""
+        self.purge_source()
+        self.replace_summary(self.spark.createDataFrame([], schemas.SUMMARY))
+        self._write_exact(self.spark.createDataFrame([], schemas.LOADS), self.path("loads"), [],
+                          ["source_type", "reference_date"])
+        self.mark_underived(set())
+        for folder in ("unique", "quarantine/address", "quarantine/gazetteer"):
+            if path_exists(self.spark, self.path(folder)):
+                self._write_exact(self.spark.createDataFrame([], "emptied string"),
+                                  self.path(folder), [])
+
+    def write_journal(self, sources: list[str], everything: bool, finished: list[str]) -> None:
+        """Note a rebuild that is under way and its finished stages.
+
+        Each note is a new folder, so a stop while writing leaves the one before it in force.
+        """
+        number = max(self.numbered_folders(self.path("journal")), default=0) + 1
+        (self.spark.createDataFrame([(sources, everything, finished)], schemas.JOURNAL)
+         .coalesce(1).write.mode("overwrite").parquet(self.path("journal", str(number))))
+
+    def clear_journal(self) -> None:
+        """Note that no rebuild is under way."""
+        self.write_journal([], False, [])
+
+    def numbered_folders(self, folder: str, prefix: str = "") -> list[int]:
+        """The numbers of completely written tables ``PREFIX<number>`` in a folder."""
+        fs, p = _fs(self.spark, folder)
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix)
+                      and path_exists(self.spark, f"{folder}/{n}/_SUCCESS"))
+
+    def journal(self) -> dict | None:
+        """The rebuild that is under way: its ``sources``, ``everything`` and ``finished``."""
+        notes = self.numbered_folders(self.path("journal"))
+        if not notes:
+            return None
+        note = (self.spark.read.schema(schemas.JOURNAL)
+                .parquet(self.path("journal", str(notes[-1]))).first())
+        return note.asDict() if note["sources"] else None
+
     def write_unique(self, snapshots: DataFrame) -> None:
         """Keep one table of finished rows, one per code, for each address-register release."""
         (snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -276,9 +317,13 @@ class Store:
         finally:
             remove_own(self.spark, staging)
 
+    def staging_path(self, label: str) -> str:
+        """A fresh, not yet existing staging folder."""
+        return self.path("_staging", f"{label}-{uuid.uuid4().hex}")
+
     def stage(self, df: DataFrame, label: str) -> tuple[DataFrame, str]:
         """Write ``df`` to a fresh staging folder of this run; the copy and its path."""
-        staging = self.path("_staging", f"{label}-{uuid.uuid4().hex}")
+        staging = self.staging_path(label)
         df.write.mode("errorifexists").parquet(staging)
         return self.spark.read.schema(df.schema).parquet(staging), staging
 

@@ -89,3 +89,6 @@ GEONAMES_TSV = T.StructType(
 
 # Loaded releases whose events and merged snapshots are not stored yet.
 UNDERIVED = LOADS[:2]
+
+# A rebuild under way: what it covers and which of its stages are finished.
+JOURNAL = "sources array<string>, everything boolean, finished array<string>"

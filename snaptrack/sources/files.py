@@ -11,7 +11,10 @@ string exactly as read, plus the file and the line number.
   by name. A file whose columns come in another order is read correctly.
 * Short rows are padded with nulls and long rows keep a spare trailing
   field (``extra_field``), so the ingest can drop over-long gazetteer lines.
-* ``line_no`` is the line's number in its file (the header is line 1). It
+* Quoted fields may hold commas, doubled quotes and line breaks. One scan
+  finds the files with a break inside quotes; only those are read whole by
+  one task each, all others stay splittable.
+* ``line_no`` is the record's position in its file (the header is 1). It
   is computed without gathering a file in one task: rows are numbered
   within each file split, and every split is offset by the row counts of
   the earlier splits of the same file (a small per-split aggregate).
@@ -35,6 +38,7 @@ NAR_HEADER_COLUMNS = {
     "MAIL_POSTAL_CODE": "mail_postal_code", "PROV_CODE": "prov_code",
     "MAIL_MUN_NAME": "mail_mun_name", "MAIL_PROV_ABVN": "mail_prov_abvn",
     "CSD_ENG_NAME": "csd_eng_name", "CIVIC_NO": "civic_no", "STREET_NAME": "street_name",
+    "OFFICIAL_STREET_NAME": "street_name",
 }
 NAR_REQUIRED = ["mail_postal_code", "prov_code", "mail_mun_name", "mail_prov_abvn",
                 "csd_eng_name"]
@@ -55,6 +59,8 @@ GAZETTEER_ROWS_SCHEMA = ("file_name string, line_no bigint, postcode string, lat
 GEONAMES_ROWS_SCHEMA = "line_no bigint, " + ", ".join(
     f"{c} string" for c in schemas.GEONAMES_COLUMNS)
 
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
 # File names tried, in order, for the GeoNames-style file in a folder.
 GEONAMES_FILE_NAMES = ["CA_full.txt", "CA_full.csv", "CA.txt"]
 
@@ -167,6 +173,18 @@ def with_line_numbers(df: DataFrame, first: int) -> DataFrame:
         "_block", "_id", "_first_id", "_offset")
 
 
+def with_quoted_breaks(spark: SparkSession, paths: list[str]) -> set[str]:
+    """The files with a line break inside quotes, as paths without scheme.
+
+    A line where such a field begins or ends has an odd number of quotes.
+    Bytes are counted, so the encoding does not matter.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    odd = spark.read.text(paths).where(quotes % 2 == 1)
+    found = odd.select(_no_scheme(_decoded(F.col("_metadata.file_path"))).alias("f")).distinct()
+    return {r["f"] for r in found.collect()}
+
+
 def _read_group(spark: SparkSession, paths: list[str], names: list[str], sep: str,
                 encoding: str, header: bool, multiline: bool) -> DataFrame:
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))]
@@ -179,8 +197,7 @@ def _read_group(spark: SparkSession, paths: list[str], names: list[str], sep: st
 
 
 def read_by_header(spark: SparkSession, paths: list[str], rename: dict, required: list[str],
-                   key=lambda h: h, sep: str = ",", encoding: str = "UTF-8",
-                   multiline: bool = False) -> DataFrame:
+                   key=lambda h: h, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
     """Read CSV files with headers, binding columns by (normalised) header name.
 
     ``rename`` maps a normalised header name to an output column; other
@@ -188,11 +205,13 @@ def read_by_header(spark: SparkSession, paths: list[str], rename: dict, required
     ``required`` output column is an error. Adds ``_file`` (the file path) and ``line_no``.
     """
     groups: dict = {}
+    broken = with_quoted_breaks(spark, paths) if paths else set()
     for p in paths:
         fields = _header_fields(first_line(spark, p, encoding), sep)
-        groups.setdefault(tuple(fields), []).append(p)
+        whole = re.sub(SCHEME, "", p) in broken
+        groups.setdefault((tuple(fields), whole), []).append(p)
     frames = []
-    for fields, files in groups.items():
+    for (fields, multiline), files in groups.items():
         keys = [key(f) for f in fields]
         present = {rename.get(k) for k in keys}
         missing = [r for r in required if r not in present]
@@ -216,20 +235,26 @@ def read_by_header(spark: SparkSession, paths: list[str], rename: dict, required
 
 def read_address_release(spark: SparkSession, releases_root: str, period: str,
                          encoding: str = "ISO-8859-1") -> DataFrame:
-    """One address-register release folder as ``address_rows`` lines.
+    """One address-register release folder as ``address_rows`` lines."""
+    return read_address_releases(spark, releases_root, [period], encoding)
+
+
+def read_address_releases(spark: SparkSession, releases_root: str,
+                          periods: list[str], encoding: str = "ISO-8859-1") -> DataFrame:
+    """The lines of several address-register releases, files of one layout in one scan.
 
     ``file_path`` is relative to ``releases_root`` (so its first segment is
     the release period). Files are decoded as Latin-1 by default.
     """
     root = releases_root.rstrip("/")
-    files = find_address_files(spark, f"{root}/{period}")
+    files = [f for period in periods for f in find_address_files(spark, f"{root}/{period}")]
     df = read_by_header(spark, files, NAR_HEADER_COLUMNS, NAR_REQUIRED, encoding=encoding)
     fs, p = _fs_path(spark, root)
     base = _no_scheme(F.lit(fs.makeQualified(p).toString()))
     path = _no_scheme(_decoded(F.col("_file")))
     rel = F.substring(path, F.length(base) + 2, 1 << 30)
     return df.select(rel.alias("file_path"), "line_no",
-                     *[F.col(c) for c in NAR_HEADER_COLUMNS.values()])
+                     *dict.fromkeys(NAR_HEADER_COLUMNS.values()))
 
 
 def _decoded(uri):
@@ -239,17 +264,7 @@ def _decoded(uri):
 
 def _no_scheme(c):
     """A path or URI without its scheme and authority (``file:///a/b`` -> ``/a/b``)."""
-    return F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-
-
-def read_address_releases(spark: SparkSession, releases_root: str,
-                          periods: list[str], encoding: str = "ISO-8859-1") -> DataFrame:
-    """Several releases' lines in one DataFrame."""
-    frames = [read_address_release(spark, releases_root, p, encoding) for p in periods]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return F.regexp_replace(c, SCHEME, "")
 
 
 def read_geocoder_files(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -212,3 +212,23 @@ def test_relabelling_rewrites_the_stored_city_changes(spark):
     store.import_tables(tables.snapshots(spark, root), changes)
     want = _bag(classify.backfill_subtypes(changes, rules).select(*schemas.CHANGE_COLUMNS))
     assert _bag(jobs.relabel_changes(store, rules).select(*schemas.CHANGE_COLUMNS)) == want
+
+
+def test_a_reset_stopped_at_every_stage_is_completed(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    raw, rules = raw_tables(spark, root), rules_of(spark, root)
+    whole, store = _store(spark), _store(spark)
+    jobs.reset_store(whole, raw, rules)
+    store.import_tables(snapshots(spark, [
+        ("other", "2001-01-01", "K1A0A1", "ON", "Old", None, None, None)]))
+
+    def stop(*_, **__):
+        raise InterruptedError("stopped")
+
+    for stage in ("reset", "load_geocoder", "build_merged", "diff_source", "rebuild_summary"):
+        with monkeypatch.context() as stopped:
+            stopped.setattr(Store if stage == "reset" else jobs, stage, stop)
+            with pytest.raises(InterruptedError):
+                jobs.reset_store(store, raw, rules)
+    jobs.refresh(store, raw, rules)  # a refresh completes it as well
+    assert store.journal() is None and _state(store) == _state(whole)
