@@ -1,47 +1,24 @@
 """Snapshot calendars: the small, bounded metadata every job plans around.
 
 A calendar lists the distinct ``(source_type, snapshot_date)`` pairs of a
-snapshot table with each date's neighbours. Its size is the number of
-releases, not the number of rows, so it is collected (after a size check)
-and broadcast as a literal relation; joining it onto the large table never
+snapshot table with each date's neighbours. A source has at most one entry
+for each day, however many rows it has, so the calendar is collected and
+broadcast as a literal relation; joining it onto the large table never
 shuffles the large table by date.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on calendar rows that may be held in the plan as a literal.
-MAX_CALENDAR_ROWS = 200_000
-
-
-def _bounded_local(df: DataFrame, limit: int = MAX_CALENDAR_ROWS) -> DataFrame:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"calendar has more than {limit} rows; snapshot dates look corrupt")
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
 def source_dates(snapshots: DataFrame, include_merged: bool = True) -> DataFrame:
     """Distinct ``(source_type, snapshot_date)`` as a small local relation."""
     df = snapshots
     if not include_merged:
         df = df.where(F.col("source_type") != "merged")
-    return _bounded_local(df.select("source_type", "snapshot_date").distinct())
-
-
-def with_neighbours(dates: DataFrame) -> DataFrame:
-    """Add ``prev_date``, ``next_date``, ``date_idx`` and ``is_latest`` per source."""
-    w = Window.partitionBy("source_type").orderBy("snapshot_date")
-    wall = Window.partitionBy("source_type")
-    return dates.select(
-        "source_type", "snapshot_date",
-        F.lag("snapshot_date").over(w).alias("prev_date"),
-        F.lead("snapshot_date").over(w).alias("next_date"),
-        F.row_number().over(w).alias("date_idx"),
-        (F.col("snapshot_date") == F.max("snapshot_date").over(wall)).cast("int").alias("is_latest"),
-    )
+    dates = df.select("source_type", "snapshot_date").distinct()
+    return df.sparkSession.createDataFrame(dates.collect(), dates.schema)
 
 
 CALENDAR_SCHEMA = ("source_type string, snapshot_date date, prev_date date, next_date date, "
@@ -51,8 +28,7 @@ CALENDAR_SCHEMA = ("source_type string, snapshot_date date, prev_date date, next
 def calendar(snapshots: DataFrame, include_merged: bool = True) -> DataFrame:
     """Per source: each snapshot date with its previous and next date.
 
-    One bounded collect of the distinct dates; the neighbours of this
-    small list are worked out locally.
+    The neighbours of this small list are worked out locally.
     """
     dates = source_dates(snapshots, include_merged).collect()
     by_source: dict = {}
@@ -92,12 +68,14 @@ def asof_align(snapshots: DataFrame) -> DataFrame:
     """For each merged date, each source's latest snapshot date on or before it.
 
     A source with no snapshot yet is absent for that date; nothing expires.
-    Both inputs are the bounded calendar, so the inequality join is a small
-    broadcast nested-loop join over metadata, never over rows.
+    Each source's last date is carried forward over the calendar.
     """
-    dates = source_dates(snapshots, include_merged=False)
-    merged = dates.select(F.col("snapshot_date").alias("merged_date")).distinct()
-    aligned = (merged.join(F.broadcast(dates), F.col("snapshot_date") <= F.col("merged_date"))
-               .groupBy("merged_date", "source_type")
-               .agg(F.max("snapshot_date").alias("snapshot_date")))
-    return _bounded_local(aligned, MAX_CALENDAR_ROWS * 8)
+    dates: dict = {}
+    for r in source_dates(snapshots, include_merged=False).collect():
+        dates.setdefault(r["snapshot_date"], []).append(r["source_type"])
+    rows, latest = [], {}
+    for day in sorted(dates):
+        latest.update(dict.fromkeys(dates[day], day))
+        rows += [(day, source, last) for source, last in sorted(latest.items())]
+    return snapshots.sparkSession.createDataFrame(
+        rows, "merged_date date, source_type string, snapshot_date date")

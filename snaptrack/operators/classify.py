@@ -17,69 +17,27 @@ A city-name change is labelled with the first subtype whose test matches:
 8. ``boundary`` when the name keys are a known neighbouring pair;
 9. ``substantive`` otherwise.
 
-The rules enter the plan as literals when small (see
-:func:`snaptrack.sources.rules.load_rule_set`), so classification stays in
-whole-stage code generation with no join and no Python UDF.
+Each distinct pair of names is classified once and the labels are joined
+back to the events. Pairs that the text tests leave open look up their rule
+keys with one join, whatever the number of rules.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaptrack.functions.text import (MOJIBAKE_PATTERN, name_key, strip,
-                                      strip_accents)
+from snaptrack.functions.text import MOJIBAKE_PATTERN, name_key, strip, strip_accents
 from snaptrack.sources.rules import RuleSet
 
 SUBTYPES = ["encoding", "accent_normalization", "punctuation", "spacing", "abbreviation",
             "rename", "boundary", "substantive"]
 
-_SEP = "\u0000"
-
-
-def _pair_key(a: Column, b: Column) -> Column:
-    return F.concat(a, F.lit(_SEP), b)
-
-
-def _abbreviation_match(lo: Column, ln: Column, rules) -> Column:
-    """One lower-cased side starts with a short form, the other with its long form,
-    and the remainders are equal (either direction)."""
-    if not rules:
-        return F.lit(False)
-
-    def one(short: str, long: str) -> Column:
-        ls, ll = len(short), len(long)
-        fwd = (lo.startswith(short) & ln.startswith(long)
-               & (F.substring(lo, ls + 1, 1 << 30) == F.substring(ln, ll + 1, 1 << 30)))
-        back = (lo.startswith(long) & ln.startswith(short)
-                & (F.substring(lo, ll + 1, 1 << 30) == F.substring(ln, ls + 1, 1 << 30)))
-        return fwd | back
-
-    return reduce(lambda x, y: x | y, [one(s, lg) for s, lg in rules])
-
-
 def _spacing_form(c: Column) -> Column:
     s = F.replace(F.replace(F.lower(c), F.lit("-"), F.lit(" ")), F.lit("  "), F.lit(" "))
     return strip(s)
 
 
-# Working columns of the classification, computed once per row in their own
-# projection so that the rule chain refers to them instead of repeating the
-# string functions in every branch (which would bloat generated code).
-_WORK = ["_o", "_n", "_lo", "_ln", "_ao", "_an", "_ko", "_kn"]
-
-
-def _with_work_columns(df: DataFrame, old: Column, new: Column, gate: Column) -> DataFrame:
-    df = df.withColumns({"_o": F.when(gate, strip(old)), "_n": F.when(gate, strip(new))})
-    return df.withColumns({
-        "_lo": F.lower("_o"), "_ln": F.lower("_n"),
-        "_ao": F.lower(strip_accents(F.col("_o"))), "_an": F.lower(strip_accents(F.col("_n"))),
-        "_ko": name_key(F.col("_o")), "_kn": name_key(F.col("_n")),
-    })
-
-
 # The individual tests, on stripped values (and their lower-cased forms).
 
 def has_mojibake(c) -> Column:
@@ -104,83 +62,74 @@ def is_spacing_change(o: Column, n: Column) -> Column:
     return _spacing_form(o) == _spacing_form(n)
 
 
-def is_abbreviation(o: Column, n: Column, abbreviations) -> Column:
-    """One side starts with a short form, the other with its long form, rest equal."""
-    return _abbreviation_match(F.lower(o), F.lower(n), abbreviations)
-
-
-def is_rename(o: Column, n: Column, renames) -> Column:
-    """The name keys are a known rename, in that direction."""
-    if not renames:
-        return F.lit(False)
-    return _pair_key(name_key(o), name_key(n)).isin([_pair_key_text(a, b) for a, b in renames])
-
-
-def is_boundary(o: Column, n: Column, boundaries) -> Column:
-    """The name keys are a known pair of neighbouring places, in either order."""
-    if not boundaries:
-        return F.lit(False)
-    ko, kn = name_key(o), name_key(n)
-    return _pair_key(F.least(ko, kn), F.greatest(ko, kn)).isin(
-        [_pair_key_text(a, b) for a, b in boundaries])
-
-
-def _rule_chain(old: Column, new: Column, rules: RuleSet, rename_hit: Column | None,
-                boundary_hit: Column | None) -> Column:
-    """The subtype from the working columns (see :func:`_with_work_columns`)."""
-    o, n, lo, ln = F.col("_o"), F.col("_n"), F.col("_lo"), F.col("_ln")
-    ko, kn = F.col("_ko"), F.col("_kn")
-    if rules.inline:
-        rename_hit = (_pair_key(ko, kn).isin([_pair_key_text(a, b) for a, b in rules.renames])
-                      if rules.renames else F.lit(False))
-        boundary_hit = (_pair_key(F.least(ko, kn), F.greatest(ko, kn)).isin(
-            [_pair_key_text(a, b) for a, b in rules.boundaries]) if rules.boundaries else F.lit(False))
-    return (F.when(old.isNull() | new.isNull() | (old == "") | (new == ""), F.lit("substantive"))
-            .when(o == n, F.lit("encoding"))
+def text_subtype(o: Column, n: Column) -> Column:
+    """The subtype that the names alone decide, else null; both are stripped."""
+    return (F.when(o == n, F.lit("encoding"))
             .when(has_mojibake(o) | has_mojibake(n), F.lit("encoding"))
-            .when((F.col("_ao") == F.col("_an")) & (lo != ln), F.lit("accent_normalization"))
+            .when(is_accent_change(o, n), F.lit("accent_normalization"))
             .when(is_punctuation_change(o, n), F.lit("punctuation"))
-            .when(is_spacing_change(o, n), F.lit("spacing"))
-            .when(_abbreviation_match(lo, ln, rules.abbreviations), F.lit("abbreviation"))
-            .when(F.coalesce(rename_hit, F.lit(False)), F.lit("rename"))
-            .when(F.coalesce(boundary_hit, F.lit(False)), F.lit("boundary"))
-            .otherwise(F.lit("substantive")))
+            .when(is_spacing_change(o, n), F.lit("spacing")))
 
 
-def _pair_key_text(a: str, b: str) -> str:
-    return a + _SEP + b
+def _lookups(o: Column, n: Column, longest: int) -> Column:
+    """The rule keys that would explain a change: structs of ``kind, a, b``.
+
+    Abbreviations leave the rest of the name alone, so each way to cut off equal endings gives two
+    prefixes to look up, in either order. ``longest`` is the length of the longest rule prefix.
+    """
+    def key(kind: str, a: Column, b: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), a.alias("a"), b.alias("b"))
+
+    lo, ln, ko, kn = F.lower(o), F.lower(n), name_key(o), name_key(n)
+    longer = F.length(ln) - F.length(lo)
+    cuts = F.filter(F.sequence(F.lit(0), F.least(F.length(lo), F.lit(longest))),
+                    lambda i: (i + longer >= 0) & (i + longer <= longest)
+                    & (F.substring(lo, i + 1, F.length(lo))
+                       == F.substring(ln, i + longer + 1, F.length(ln))))
+    prefixes = F.transform(cuts, lambda i: F.struct(
+        F.substring(lo, F.lit(1), i).alias("o"), F.substring(ln, F.lit(1), i + longer).alias("n")))
+    return F.concat(
+        F.array(key("rename", ko, kn), key("boundary", F.least(ko, kn), F.greatest(ko, kn))),
+        F.transform(prefixes, lambda p: key("abbreviation", p["o"], p["n"])),
+        F.transform(prefixes, lambda p: key("abbreviation", p["n"], p["o"])))
+
+
+def pair_subtypes(pairs: DataFrame, rules: RuleSet) -> DataFrame:
+    """The subtype of each distinct pair of names ``old, new`` (neither null nor empty)."""
+    decided = (pairs.withColumns({"o": strip("old"), "n": strip("new")})
+               .withColumn("by_text", text_subtype(F.col("o"), F.col("n"))))
+    # A decided pair looks up itself as a kind that no rule has.
+    own = F.array(F.struct(F.lit("").alias("kind"), F.col("old").alias("a"),
+                           F.col("new").alias("b")))
+    lookups = F.when(F.col("by_text").isNull(), _lookups(F.col("o"), F.col("n"), rules.longest))
+    found = (decided.select("old", "new", "by_text",
+                            F.inline(F.coalesce(lookups, own)))
+             .join(rules.keys.withColumn("found", F.lit(True)), ["kind", "a", "b"], "left"))
+    # The kinds apply in alphabetical order but for boundary, which comes last.
+    kind = F.when(F.col("found"), F.when(F.col("kind") == "boundary", "z").otherwise(F.col("kind")))
+    return found.groupBy("old", "new", "by_text").agg(F.min(kind).alias("kind")).select(
+        "old", "new", F.coalesce("by_text", F.when(F.col("kind") == "z", "boundary")
+                                 .otherwise(F.col("kind")), F.lit("substantive")).alias("subtype"))
 
 
 def with_subtype(df: DataFrame, rules: RuleSet, old: str = "old_value", new: str = "new_value",
                  out: str = "change_subtype", only_when: Column | None = None) -> DataFrame:
     """Add the city-change subtype of ``(old, new)`` as column ``out``.
 
-    ``only_when`` limits classification to matching rows (others get
-    null), so the string work runs only on city changes.
+    ``only_when`` limits classification to matching rows; others get null.
     """
-    gate = only_when if only_when is not None else F.lit(True)
-    old_c, new_c = F.col(old), F.col(new)
-    work = _with_work_columns(df, old_c, new_c, gate)
-    rename_hit = boundary_hit = None
-    extra = []
-    if not rules.inline:
-        # Rule sets too large to inline: join the (deduplicated) keys instead.
-        renames = (rules.keys.where(F.col("kind") == "rename")
-                   .select(F.col("a").alias("_ko"), F.col("b").alias("_kn"),
-                           F.lit(True).alias("_rn")))
-        bounds = (rules.keys.where(F.col("kind") == "boundary")
-                  .select(F.col("a").alias("_lo_k"), F.col("b").alias("_hi_k"),
-                          F.lit(True).alias("_bd")))
-        work = (work.join(renames, ["_ko", "_kn"], "left")
-                .withColumn("_lo_k", F.least("_ko", "_kn"))
-                .withColumn("_hi_k", F.greatest("_ko", "_kn"))
-                .join(bounds, ["_lo_k", "_hi_k"], "left"))
-        rename_hit, boundary_hit = F.col("_rn"), F.col("_bd")
-        extra = ["_rn", "_bd", "_lo_k", "_hi_k"]
-    expr = _rule_chain(old_c, new_c, rules, rename_hit, boundary_hit)
-    if only_when is not None:
-        expr = F.when(only_when, expr)
-    return work.withColumn(out, expr).drop(*_WORK, *extra)
+    gate = F.lit(True) if only_when is None else F.coalesce(only_when, F.lit(False))
+    open_ = gate & (F.coalesce(old, F.lit("")) != "") & (F.coalesce(new, F.lit("")) != "")
+    pairs = df.where(open_).select(F.col(old).alias("old"), F.col(new).alias("new")).distinct()
+    # Rows without a pair get keys of their own, which spread evenly and match nothing.
+    key = F.when(open_, F.concat(F.lit("p"), F.col(old), F.lit("\u0000"), F.col(new))).otherwise(
+        F.concat(F.lit("-"), F.xxhash64(*df.columns).cast("string")))
+    labels = pair_subtypes(pairs, rules).select(
+        F.concat(F.lit("p"), "old", F.lit("\u0000"), "new").alias("_pair"),
+        F.col("subtype").alias("_subtype"))
+    label = F.when(gate, F.coalesce("_subtype", F.lit("substantive")))
+    return (df.withColumn("_pair", key).join(labels, "_pair", "left")
+            .withColumn(out, label).drop("_pair", "_subtype"))
 
 
 def classify_city_changes(changes: DataFrame, rules: RuleSet) -> DataFrame:

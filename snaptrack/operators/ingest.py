@@ -24,6 +24,7 @@ from snaptrack.functions.text import (normalize_code, null_missing, title_case,
                                       is_plain_decimal)
 from snaptrack.schemas import SNAPSHOT_COLUMNS
 
+ADDRESS_ATTRIBUTES = ["prov_code", "prov_abvn", "city", "csd"]
 DATED_FILE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\.csv$"
 
 
@@ -48,18 +49,27 @@ def address_lines(rows: DataFrame) -> DataFrame:
     ).withColumn("postal_code", normalize_code("raw_code"))
 
 
+def equal_address_lines(rows: DataFrame) -> DataFrame:
+    """Lines with a valid code, those of a file with equal attributes as one.
+
+    ``line_no`` is the first of them and ``lines`` their number. Numbers are all this keeps for a
+    group, so it runs as a hash aggregate; what comes after sorts only the groups.
+    """
+    return (address_lines(rows).where(F.length("postal_code") == 6)
+            .groupBy("release", "postal_code", "file_path", *ADDRESS_ATTRIBUTES)
+            .agg(F.min("line_no").alias("line_no"), F.count("*").alias("lines")))
+
+
 def _first_non_null(c: str, order: F.Column) -> F.Column:
     return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c)
 
 
 def rollup_addresses(rows: DataFrame) -> DataFrame:
     """One row per (release, valid code): first non-null raw attributes and the line count."""
-    lines = address_lines(rows).where(F.length("postal_code") == 6)
     order = F.struct("file_path", "line_no")
-    return lines.groupBy("release", "postal_code").agg(
-        _first_non_null("prov_code", order), _first_non_null("prov_abvn", order),
-        _first_non_null("city", order), _first_non_null("csd", order),
-        F.count("*").alias("address_count"))
+    return equal_address_lines(rows).groupBy("release", "postal_code").agg(
+        *[_first_non_null(c, order) for c in ADDRESS_ATTRIBUTES],
+        F.sum("lines").alias("address_count"))
 
 
 def resolve_provinces(rollup: DataFrame) -> DataFrame:

@@ -337,10 +337,6 @@ def _plain(path: str) -> str:
     return re.sub(r"^file:(//)?", "", path)
 
 
-def open_store(spark: SparkSession, root: str) -> Store:
-    return Store(spark, root)
-
-
 def new_store(spark: SparkSession, label: str = "store") -> Store:
     """A fresh store under the shared checkpoint folder."""
     return Store(spark, work_folder(spark, label))
@@ -371,13 +367,6 @@ def export_changes_json(changes: DataFrame, path: str, source: str = "nar") -> b
     return True
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a report as CSV with a header, values unchanged (see the event export)."""
-    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("dateFormat", "yyyy-MM-dd").csv(path))
-
-
 def csv_export_reader(spark: SparkSession, path: str) -> DataFrame:
     """Read a change export back with its exact types (for round trips).
 

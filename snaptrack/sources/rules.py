@@ -1,4 +1,4 @@
-"""City-change rules: match keys and a bounded in-plan form of them.
+"""City-change rules as match keys.
 
 Rules come as three small tables (or one nested JSON file): directed
 renames ``(old, new)``, unordered boundary pairs ``cities`` and
@@ -32,13 +32,6 @@ RULES_JSON = T.StructType([
         T.StructField("note", T.StringType())]))),
 ])
 
-# Rules are broadcast as literals only up to this many keys per kind;
-# larger rule sets are joined instead.
-MAX_INLINE_RULES = 20000
-# Abbreviation prefixes become one condition each and are always inlined.
-MAX_ABBREVIATIONS = 500
-
-
 def rule_keys(renames: DataFrame, boundaries: DataFrame, abbreviations: DataFrame) -> DataFrame:
     """All rule match keys as ``(kind, a, b)``, one row per distinct key."""
     rename = renames.select(F.lit("rename").alias("kind"), name_key("old").alias("a"),
@@ -75,38 +68,14 @@ def read_rules_json(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
 
 @dataclass(frozen=True)
 class RuleSet:
-    """Rule keys held in the plan as literals (bounded), or as DataFrames."""
+    """Rule keys to join with, and the length of the longest abbreviation prefix."""
 
-    renames: tuple[tuple[str, str], ...] | None
-    boundaries: tuple[tuple[str, str], ...] | None
-    abbreviations: tuple[tuple[str, str], ...]
     keys: DataFrame
-
-    @property
-    def inline(self) -> bool:
-        return self.renames is not None
+    longest: int
 
 
 def load_rule_set(keys: DataFrame) -> RuleSet:
-    """Bring rule keys into the plan.
-
-    Rule tables are small by nature; they are collected only after their
-    size is checked, and rename/boundary keys beyond the bound stay a
-    DataFrame to be joined. Abbreviation prefixes are always inlined since
-    they become one boolean expression each.
-    """
-    # One bounded collect of all keys; rename or boundary keys beyond the
-    # bound stay a DataFrame and are joined instead.
-    limit = 2 * MAX_INLINE_RULES + MAX_ABBREVIATIONS
-    rows = keys.limit(limit + 1).collect()
-    abbrev = tuple(sorted((r["a"], r["b"]) for r in rows if r["kind"] == "abbreviation"))
-    renames = tuple(sorted((r["a"], r["b"]) for r in rows if r["kind"] == "rename"))
-    bounds = tuple(sorted((r["a"], r["b"]) for r in rows if r["kind"] == "boundary"))
-    if len(rows) > limit:
-        abbrev = tuple(sorted((r["a"], r["b"]) for r in keys.where(
-            F.col("kind") == "abbreviation").limit(MAX_ABBREVIATIONS + 1).collect()))
-    if len(abbrev) > MAX_ABBREVIATIONS:
-        raise ValueError(f"more than {MAX_ABBREVIATIONS} abbreviation rules are not supported")
-    if len(rows) > limit or max(len(renames), len(bounds)) > MAX_INLINE_RULES:
-        return RuleSet(None, None, abbrev, keys)
-    return RuleSet(renames, bounds, abbrev, keys)
+    """Prepare rule keys for classification; any number of rules works."""
+    longest = (keys.where(F.col("kind") == "abbreviation")
+               .agg(F.max(F.greatest(F.length("a"), F.length("b"))).alias("n")).first()["n"])
+    return RuleSet(keys, longest or 0)

@@ -38,27 +38,25 @@ from snaptrack.sources.rules import RuleSet
 
 log = logging.getLogger(__name__)
 
-ATTRIBUTES = ["prov_code", "prov_abvn", "city", "csd"]
 PROGRESS = "release string, lines long, published long"
 FILES_PER_BATCH = 256
 
 
 def partial_rollup(rows: DataFrame) -> DataFrame:
     """Per (release, valid code): each attribute's first non-null value with its position."""
-    lines = ingest.address_lines(rows).where(F.length("postal_code") == 6)
     firsts = [F.min(F.when(F.col(c).isNotNull(),
                            F.struct("file_path", "line_no", F.col(c).alias("v")))).alias(c)
-              for c in ATTRIBUTES]
-    return lines.groupBy("release", "postal_code").agg(
-        *firsts, F.count("*").alias("address_count"))
+              for c in ingest.ADDRESS_ATTRIBUTES]
+    return ingest.equal_address_lines(rows).groupBy("release", "postal_code").agg(
+        *firsts, F.sum("lines").alias("address_count"))
 
 
 def fold_partials(partials: DataFrame) -> DataFrame:
     """Combine partial rows into the roll-up (same columns as the batch roll-up)."""
     folded = partials.groupBy("release", "postal_code").agg(
-        *[F.min(c).alias(c) for c in ATTRIBUTES],
+        *[F.min(c).alias(c) for c in ingest.ADDRESS_ATTRIBUTES],
         F.sum("address_count").cast("long").alias("address_count"))
-    return folded.select("release", "postal_code", *[F.col(c)["v"].alias(c) for c in ATTRIBUTES],
+    return folded.select("release", "postal_code", *[F.col(c)["v"].alias(c) for c in ingest.ADDRESS_ATTRIBUTES],
                          "address_count")
 
 

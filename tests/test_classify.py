@@ -1,4 +1,4 @@
-"""City-change classification: worked examples and the rule-join fallback."""
+"""City-change classification: worked examples and large rule sets."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from snaptrack.operators import classify
 from snaptrack.sources import rules as rule_sources
-from tests.helpers import rule_set
+from tests.helpers import rule_set, rules
 
 # (old, new, subtype). Some values are deliberately mis-decoded text, made up
 # for the test.
@@ -45,17 +45,28 @@ def _classify(spark, rules):
     return [r["change_subtype"] for r in out]
 
 
-def test_examples_with_inlined_rules(spark):
-    rules = rule_set(spark)
-    assert rules.inline
-    assert _classify(spark, rules) == [c[2] for c in CASES]
+def test_examples(spark):
+    assert _classify(spark, rule_set(spark)) == [c[2] for c in CASES]
 
 
-def test_examples_with_joined_rules(spark, monkeypatch):
-    monkeypatch.setattr(rule_sources, "MAX_INLINE_RULES", 1)
-    rules = rule_set(spark)
-    assert not rules.inline
-    assert _classify(spark, rules) == [c[2] for c in CASES]
+def test_thousands_of_rules(spark):
+    word = lambda n: "".join(chr(97 + int(x)) for x in str(n))
+    many = rules(spark, renames=[(f"Old {word(n)}", f"New {word(n)}") for n in range(25_000)],
+                 boundaries=[(f"East {word(n)}", f"West {word(n)}") for n in range(100)],
+                 abbreviations=[(f"{word(n)}. ", f"{word(n)}xx ") for n in range(5_000)])
+    pairs = [("Old " + word(24_999), "New " + word(24_999), "rename"),
+             ("New " + word(24_999), "Old " + word(24_999), "substantive"),
+             ("West " + word(7), "East " + word(7), "boundary"),
+             (word(4_999) + ". Hill", word(4_999).upper() + "XX HILL", "abbreviation"),
+             (word(4_999) + "xx Hill", word(4_999) + ". Hill", "abbreviation"),
+             (word(4_999) + "xx Hill", word(4_999) + ". Mill", "substantive"),
+             ("x" * 5_000 + word(3), "x" * 5_000 + word(4), "substantive")]
+    df = spark.createDataFrame(pairs, "old_value string, new_value string, wanted string")
+    found = classify.with_subtype(df, many)
+    assert all(r.change_subtype == r.wanted for r in found.collect())
+    few = classify.with_subtype(df, rule_set(spark))
+    joins = [f._jdf.queryExecution().optimizedPlan().toString().count("Join") for f in (found, few)]
+    assert joins[0] == joins[1]
 
 
 def test_plan_has_no_python_udf(spark):
@@ -98,9 +109,9 @@ def test_individual_tests(spark):
     o, n = F.col("o"), F.col("n")
     r = df.select(classify.is_accent_change(o, n).alias("acc"),
                   classify.is_punctuation_change(o, n).alias("pun"),
-                  classify.is_spacing_change(o, n).alias("spa"),
-                  classify.is_abbreviation(o, n, [("st-", "saint-")]).alias("abb"),
-                  classify.is_rename(o, n, [("asbestos", "val des sources")]).alias("ren"),
-                  classify.is_boundary(o, n, [("langford", "victoria")]).alias("bnd")).collect()
+                  classify.is_spacing_change(o, n).alias("spa")).collect()
     assert [[k for k, v in x.asDict().items() if v] for x in r] == [
-        ["acc"], ["pun"], ["spa"], ["abb"], ["ren"], ["bnd"]]
+        ["acc"], ["pun"], ["spa"], [], [], []]
+    found = classify.with_subtype(df, rule_set(spark), "o", "n").collect()
+    label = {(x.o, x.n): x.change_subtype for x in found}
+    assert [label[pair] for pair in rows[3:]] == ["abbreviation", "rename", "boundary"]
