@@ -28,7 +28,7 @@ from snaptrack import schemas
 from snaptrack.operators import calendar as cal
 from snaptrack.operators import ingest
 from snaptrack.operators.classify import backfill_subtypes
-from snaptrack.operators.diff import events_from_calendar, pair_counts
+from snaptrack.operators.diff import diff_snapshots, events_from_calendar, pair_counts
 from snaptrack.operators.lifecycle import lifecycle_summary
 from snaptrack.operators.merge import merge_snapshots
 from snaptrack.operators.reports import (added_feed, city_change_feed, headline_summary,
@@ -285,6 +285,29 @@ def diff_source(store: Store, rules: RuleSet, source: str) -> DataFrame:
     return pair_counts(store.changes().where(F.col("source_type") == source))
 
 
+def diff_all_sources(store: Store, rules: RuleSet) -> None:
+    """Replace the events of every source with a fresh diff, all found in one pass."""
+    snaps = store.snapshots()
+    dates = cal.calendar(snaps)
+    events, staging = store.stage(events_from_calendar(snaps, dates, rules), "events")
+    try:
+        for source in sorted({r["source_type"] for r in dates.collect()}):
+            store.store_changes(events, source)
+    finally:
+        store.unstage(staging)
+
+
+def diff_two_dates(store: Store, rules: RuleSet, source: str, before, after) -> int:
+    """Compare two dates of a source and store the events in place of that pair's older ones.
+
+    Returns the number of events; the summary follows.
+    """
+    events = diff_snapshots(store.snapshots(), rules, source, before, after)
+    stored = store.store_changes(events, source, pairs=[(before, after)])
+    rebuild_summary(store)
+    return stored
+
+
 def build_merged(store: Store, from_date=None) -> int | None:
     """Replace the merged snapshots with a fresh merge of the real sources.
 
@@ -378,8 +401,8 @@ def update_after_load(store: Store, rules: RuleSet, changed: dict,
     rebuild_summary(store)
 
 
-def refresh(store: Store, raw: RawTables, rules: RuleSet) -> DataFrame:
-    """Load every arrived, not yet loaded release, oldest first, and catch up.
+def refresh(store: Store, raw: RawTables, rules: RuleSet, source: str | None = None) -> DataFrame:
+    """Load every arrived, not yet loaded release (of one source), oldest first, and catch up.
 
     A release counts as arrived once the catalogue lists it (releases are
     catalogued only when complete, since removals are inferred from
@@ -397,23 +420,23 @@ def refresh(store: Store, raw: RawTables, rules: RuleSet) -> DataFrame:
                .orderBy("reference_date", "source_type", "period").collect())
     todo: dict = {}
     for r in pending:
-        if (r["source_type"], r["reference_date"]) not in done:
+        if source in (None, r["source_type"]) and (r["source_type"], r["reference_date"]) not in done:
             todo.setdefault(r["source_type"], []).append(r)
     unfinished = store.underived()
-    store.mark_underived(unfinished | {(source, r["reference_date"])
-                                       for source, rows in todo.items() for r in rows})
+    store.mark_underived(unfinished | {(name, r["reference_date"])
+                                       for name, rows in todo.items() for r in rows})
     added, changed = [], {}
-    for source, date in unfinished:
-        changed.setdefault(source, set()).add(date)
+    for name, date in unfinished:
+        changed.setdefault(name, set()).add(date)
     # Sources in the order of their oldest pending release; all pending
     # releases of one source load in one job (one scan of its raw lines),
     # oldest first in the ledger.
-    for source, rows in sorted(todo.items(), key=lambda kv: kv[1][0]["reference_date"]):
-        if source == "nar":
+    for name, rows in sorted(todo.items(), key=lambda kv: kv[1][0]["reference_date"]):
+        if name == "nar":
             res = load_nar(store, raw, periods=[r["period"] for r in rows])
-        elif source == "geocoder":
+        elif name == "geocoder":
             res = load_geocoder(store, raw, file_names=[r["location"] for r in rows])
-        elif source == "geonames":
+        elif name == "geonames":
             res = load_geonames(store, raw)
         else:
             continue

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrack.functions import text
-from snaptrack.operators import audits, calendar as cal, classify, diff, ingest, lifecycle
-from snaptrack.operators import merge, reports
+from snaptrack.operators import audits, calendar as cal, classify, diff, ingest
+from snaptrack.operators import histories, merge, reports
 from snaptrack.plans import jobs
 from snaptrack.plans.store import csv_export_reader, export_changes_csv as write_changes_csv
 from snaptrack.plans.store import export_changes_json as write_changes_json
-from snaptrack.plans.store import new_store
+from snaptrack.plans.store import Store, new_store
 from snaptrack.schemas import EXPORT_COLUMNS
 from snaptrack.session import work_folder
 from snaptrack.sources import rules as rule_sources
@@ -52,6 +52,13 @@ def raw_tables(spark: SparkSession, root: str) -> jobs.RawTables:
                           _table(spark, root, "geonames_rows"), _table(spark, root, "release_catalog"))
 
 
+def _filled_store(spark, root, label: str, changes: bool = False) -> Store:
+    """A fresh store with the stored snapshots and, if asked for, the stored events."""
+    store = new_store(spark, label)
+    store.import_tables(_snaps(spark, root), _changes(spark, root) if changes else None)
+    return store
+
+
 def _example_code(spark, root) -> str:
     """A code to open in the lookup reports: the smallest code with events."""
     row = _changes(spark, root).agg(F.min("postal_code").alias("c")).first()
@@ -66,8 +73,10 @@ def diff_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def diff_all_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Events of every consecutive date pair of every source."""
-    return diff.diff_all_pairs(_snaps(spark, root), rules_of(spark, root))
+    """Events of every consecutive date pair of every source, stored in place of older ones."""
+    store = _filled_store(spark, root, "diff-all-pairs")
+    jobs.diff_all_sources(store, rules_of(spark, root))
+    return store.changes()
 
 
 def diff_pair_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -84,17 +93,22 @@ def asof_align_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return merge.merge_snapshots(_snaps(spark, root))
+    """Merged snapshots of all dates, stored in place of older ones."""
+    store = _filled_store(spark, root, "merge-snapshots")
+    jobs.build_merged(store)
+    return store.snapshots().where(F.col("source_type") == "merged")
 
 
 def diff_merged(spark: SparkSession, root: str) -> DataFrame:
-    """Events between consecutive merged snapshots."""
-    merged = merge.merge_snapshots(_snaps(spark, root))
-    return diff.diff_all_pairs(merged, rules_of(spark, root))
+    """Events between consecutive merged snapshots, after the full diff of a store."""
+    return jobs.diff_merged(_filled_store(spark, root, "diff-merged"), rules_of(spark, root))
 
 
 def lifecycle_summary(spark: SparkSession, root: str) -> DataFrame:
-    return lifecycle.lifecycle_summary(_snaps(spark, root), _changes(spark, root))
+    """The lifecycle row of every code, as stored."""
+    store = _filled_store(spark, root, "lifecycle", changes=True)
+    jobs.rebuild_summary(store)
+    return store.summary()
 
 
 def classify_city_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +116,9 @@ def classify_city_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_subtypes(spark: SparkSession, root: str) -> DataFrame:
-    return classify.backfill_subtypes(_changes(spark, root), rules_of(spark, root))
+    """The event store after all its city changes were labelled anew."""
+    store = _filled_store(spark, root, "backfill", changes=True)
+    return jobs.relabel_changes(store, rules_of(spark, root))
 
 
 def reprocess(spark: SparkSession, root: str) -> DataFrame:
@@ -216,17 +232,24 @@ def subtype_group(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- ingestion
 
 def ingest_nar(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_nar(_table(spark, root, "address_rows"),
-                             _table(spark, root, "release_catalog"))
+    """All address-register releases, loaded into a store."""
+    store = new_store(spark, "ingest-nar")
+    jobs.load_nar(store, raw_tables(spark, root), force=True)
+    return store.snapshots()
 
 
 def ingest_geocoder(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_geocoder(_table(spark, root, "gazetteer_rows"))
+    """All dated geocoder files, loaded into a store."""
+    store = new_store(spark, "ingest-geocoder")
+    jobs.load_geocoder(store, raw_tables(spark, root), all_files=True, force=True)
+    return store.snapshots()
 
 
 def ingest_geonames(spark: SparkSession, root: str) -> DataFrame:
-    date = ingest.geonames_date(_table(spark, root, "release_catalog"))
-    return ingest.ingest_geonames(_table(spark, root, "geonames_rows"), date)
+    """The GeoNames-style file, loaded into a store."""
+    store = new_store(spark, "ingest-geonames")
+    jobs.load_geonames(store, raw_tables(spark, root), force=True)
+    return store.snapshots()
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -257,7 +280,12 @@ def dedupe_keep_first(spark: SparkSession, root: str) -> DataFrame:
 
 
 def address_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.address_rejects(_table(spark, root, "address_rows"))
+    """Rejected address lines per release and reason, counted in the quarantine they are kept in."""
+    store = new_store(spark, "address-rejects")
+    store.write_quarantine("address", ingest.rejected_address_lines(
+        _table(spark, root, "address_rows")), "release")
+    return (store.quarantine("address").groupBy("release", "reason")
+            .agg(F.count("*").alias("lines")))
 
 
 def gazetteer_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -396,3 +424,46 @@ def publish_reports(spark: SparkSession, root: str) -> DataFrame:
     for f in frames[1:]:
         result = result.unionByName(f)
     return result
+
+
+# ------------------------------------------------------- store operations
+
+def store_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per store table and source after all snapshots and events were stored."""
+    return _filled_store(spark, root, "row-counts", changes=True).row_counts()
+
+
+def diff_two_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The event store after the address register's first and last date were compared."""
+    store = _filled_store(spark, root, "two-dates", changes=True)
+    dates = sorted(r["snapshot_date"] for r in cal.source_dates(
+        _snaps(spark, root).where(F.col("source_type") == "nar")).collect())
+    if len(dates) > 1:
+        jobs.diff_two_dates(store, rules_of(spark, root), "nar", dates[0], dates[-1])
+    return store.changes()
+
+
+def refresh_source(spark: SparkSession, root: str) -> DataFrame:
+    """The events that the address register's new releases bring to a store."""
+    store = _filled_store(spark, root, "refresh-source")
+    loads = jobs.refresh(store, raw_tables(spark, root), rules_of(spark, root), source="nar")
+    new = [r["reference_date"] for r in loads.collect()]
+    return store.changes().where((F.col("source_type") == "nar") & (
+        F.col("snapshot_before").isin(new) | F.col("snapshot_after").isin(new)))
+
+
+# -------------------------------------------------------------- histories
+
+def dominant_city(spark: SparkSession, root: str) -> DataFrame:
+    """The most frequent city of each code in every address release."""
+    return histories.dominant_city(_table(spark, root, "address_rows"))
+
+
+def code_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The stretches of dates at which each code keeps its attributes."""
+    return histories.code_versions(_snaps(spark, root))
+
+
+def urbanized_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Retired rural codes of the address register and the urban codes that follow them."""
+    return histories.urbanized_codes(_snaps(spark, root))

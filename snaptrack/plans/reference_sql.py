@@ -258,6 +258,15 @@ pairs AS (SELECT 'nar' AS source_type,
 {RULE_KEYS_CTE}, {events_between('code_snapshots', 'pairs')}
 SELECT {EVENT_COLUMNS} FROM ev"""
 
+DIFF_TWO_DATES = f"""
+WITH pairs AS (SELECT 'nar' AS source_type, min(snapshot_date) AS b, max(snapshot_date) AS a
+               FROM code_snapshots WHERE source_type = 'nar'),
+{RULE_KEYS_CTE}, {events_between('code_snapshots', 'pairs')}
+SELECT {EVENT_COLUMNS} FROM ev
+UNION ALL
+SELECT {EVENT_COLUMNS} FROM change_log WHERE NOT (source_type = 'nar'
+    AND (snapshot_before, snapshot_after) IN (SELECT (b, a) FROM pairs))"""
+
 DIFF_PAIR_COUNTS = f"""
 WITH {PAIRS_CTE}, {RULE_KEYS_CTE}, {events_between('code_snapshots', 'pairs')}
 SELECT source_type, snapshot_before, snapshot_after, count(*) AS changes,
@@ -504,6 +513,57 @@ FROM based"""
 # The same snapshots, kept current by the streaming ingest.
 WATCH_RELEASES = INGEST_NAR
 
+DOMINANT_CITY = f"""
+WITH l AS (SELECT split_part(file_path, '/', 1) AS release, file_path, line_no,
+                  {code(missing('mail_postal_code'))} AS postal_code,
+                  {title(missing('mail_mun_name'))} AS city FROM address_rows),
+c AS (SELECT release, postal_code, city, count(*) AS n, min((file_path, line_no)) AS first
+      FROM l WHERE length(postal_code) = 6 GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY release, postal_code
+                                   ORDER BY city IS NULL, n DESC, first) AS place FROM c)
+SELECT release, postal_code, max(city) FILTER (place = 1) AS city_name,
+       coalesce(max(n) FILTER (place = 1 AND city IS NOT NULL), 0) AS city_lines,
+       count(city) AS cities, CAST(sum(n) AS BIGINT) AS address_count
+FROM r GROUP BY release, postal_code"""
+
+CODE_VERSIONS = """
+WITH d AS (SELECT source_type, snapshot_date, row_number() OVER w AS i,
+                  lead(snapshot_date) OVER w AS following
+           FROM (SELECT DISTINCT source_type, snapshot_date FROM code_snapshots)
+           WINDOW w AS (PARTITION BY source_type ORDER BY snapshot_date)),
+r AS (SELECT s.*, d.i - row_number() OVER (
+          PARTITION BY s.source_type, postal_code, province_abbr, city_name, csd_code ORDER BY d.i)
+          AS run, d.following
+      FROM code_snapshots s JOIN d USING (source_type, snapshot_date))
+SELECT source_type, postal_code, province_abbr, city_name, csd_code,
+       min(snapshot_date) AS valid_from, arg_max_null(following, snapshot_date) AS valid_to,
+       count(*) AS snapshots
+FROM r GROUP BY source_type, postal_code, province_abbr, city_name, csd_code, run"""
+
+URBANIZED_CODES = """
+WITH s AS (SELECT * FROM code_snapshots WHERE source_type = 'nar'),
+d AS (SELECT snapshot_date AS b, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS a
+      FROM (SELECT DISTINCT snapshot_date FROM s)),
+gone AS (SELECT s.*, d.a FROM s JOIN d ON s.snapshot_date = d.b
+         WHERE d.a IS NOT NULL AND substr(postal_code, 2, 1) = '0' AND NOT EXISTS (
+             FROM s t WHERE t.postal_code = s.postal_code AND t.snapshot_date = d.a)),
+fresh AS (SELECT s.* FROM s JOIN d ON s.snapshot_date = d.a
+          WHERE substr(postal_code, 2, 1) <> '0' AND NOT EXISTS (
+              FROM s t WHERE t.postal_code = s.postal_code AND t.snapshot_date = d.b))
+SELECT g.postal_code, g.snapshot_date AS snapshot_before, g.a AS snapshot_after,
+       g.province_abbr, g.city_name, count(f.postal_code) AS new_codes,
+       coalesce(array_to_string(list_sort(list_distinct(
+           list(left(f.postal_code, 3)) FILTER (f.postal_code IS NOT NULL))), ','), '') AS new_fsas
+FROM gone g LEFT JOIN fresh f ON f.snapshot_date = g.a AND f.province_abbr = g.province_abbr
+     AND lower(f.city_name) = lower(g.city_name) AND g.province_abbr <> '' AND g.city_name <> ''
+GROUP BY ALL"""
+
+STORE_ROW_COUNTS = """
+SELECT 'snapshots' AS store, source_type, count(*) AS row_count FROM code_snapshots
+GROUP BY source_type
+UNION ALL
+SELECT 'changes', source_type, count(*) FROM change_log GROUP BY source_type"""
+
 GAZETTEER_LINES_CTE = f"""
 glines AS (
   SELECT file_name, line_no, {missing('postcode')} AS postcode,
@@ -791,6 +851,11 @@ BY_QUERY = {
     "diff_all_pairs": DIFF_ALL_PAIRS,
     "diff_pair_counts": DIFF_PAIR_COUNTS,
     "asof_align_sources": ASOF_ALIGN_SOURCES,
+    "dominant_city": DOMINANT_CITY,
+    "code_versions": CODE_VERSIONS,
+    "urbanized_codes": URBANIZED_CODES,
+    "store_row_counts": STORE_ROW_COUNTS,
+    "diff_two_dates": DIFF_TWO_DATES,
     "merge_snapshots": MERGE_SNAPSHOTS,
     "diff_merged": DIFF_MERGED,
     "lifecycle_summary": LIFECYCLE_SUMMARY,

@@ -27,6 +27,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snaptrack import schemas
 from snaptrack.session import work_folder
@@ -273,6 +274,15 @@ class Store:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition).parquet(self.path("quarantine", kind)))
 
+    def quarantine(self, kind: str) -> DataFrame:
+        """The lines kept back by loads: ``address`` or ``gazetteer``."""
+        path, names = self.path("quarantine", kind), ("release", "file_name")
+        found = self.spark.read.parquet(path).schema
+        # Stated, so that the names of partitions stay text.
+        schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name in names else f
+                               for f in found])
+        return self.spark.read.schema(schema).parquet(path)
+
     def import_tables(self, snapshots: DataFrame, changes: DataFrame | None = None) -> None:
         """Fill the store from snapshot and event tables (an initial import)."""
         self.replace_snapshots(snapshots)
