@@ -99,25 +99,15 @@ def sketch(own: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
-def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs of ids whose sketches don't rule out a similarity of ``percent``."""
-    left, right = (sketches.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"size_{c}"),
-                                   F.col("sketch").alias(f"sketch_{c}")) for c in ("a", "b"))
-    changed = sum(F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k]))
-                  for k in range(SKETCH_BITS // 64))
-    # Similar sets differ in at most (100 - percent) / (100 + percent) of their sizes' sum.
-    return (pairs.join(left, "a").join(right, "b")
-            .filter(changed * (100 + percent)
-                    <= (F.col("size_a") + F.col("size_b")) * (100 - percent))
-            .select("a", "b"))
-
-
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The exact similarity of each pair of ids ``a`` and ``b``."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("own"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other"))
+    """The exact similarity of each pair of ids ``a`` and ``b``.
+
+    Each side fetches its own sets before the two meet, so only sets that are needed move.
+    """
+    left, right = (pairs.join(sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(name)),
+                              c) for c, name in (("a", "own"), ("b", "other")))
     both = F.size(F.array_intersect("own", "other"))
-    return (pairs.join(left, "a").join(right, "b")
+    return (left.join(right, ["a", "b"])
             .select("a", "b", both.alias("both"),
                     (F.size("own") + F.size("other") - both).alias("either")))
 
@@ -165,7 +155,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     members = stored(members, "regions")
     # The text that copies derive from shares the most parts with the others: a good pivot.
     shared = members.groupBy("doc_id").agg(F.sum("others").alias("shared"))
-    members = (members.drop("others").join(shared, "doc_id")
+    # Most sets share no region; sketches are fetched only for those that do.
+    fetched = shared.join(described_docs.select("doc_id", "sketch"), "doc_id")
+    members = (members.drop("others").join(fetched, "doc_id")
                .withColumn("distance", F.lit(None).cast("double"))
                .withColumn("group", F.col("doc_id")))
     sets = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -173,6 +165,10 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 
     links, groups, pivots = None, None, 1
     similar = (F.least("size", "pivot_size") * 100 >= percent * F.greatest("size", "pivot_size"))
+    # Similar sets differ in at most (100 - percent) / (100 + percent) of their sizes' sum.
+    changed = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("pivot_sketch")[k]))
+                  for k in range(SKETCH_BITS // 64))
+    possible = changed * (100 + percent) <= (F.col("size") + F.col("pivot_size")) * (100 - percent)
     within = F.abs(F.col("distance") - F.col("pivot_distance")) <= 1 - similarity + 1e-9
     while True:
         members = stored(
@@ -182,13 +178,14 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         if members.isEmpty():
             break
         pivot = members.filter(F.col("place") <= pivots).select("region", *(
-            F.col(c).alias(f"pivot_{c}") for c in ("doc_id", "size", "group", "distance", "place")))
+            F.col(c).alias(f"pivot_{c}")
+            for c in ("doc_id", "size", "sketch", "group", "distance", "place")))
         pairs = (members.join(pivot, "region")
                  .filter("place > pivot_place and group != pivot_group")
-                 .filter(similar & F.coalesce(within, F.lit(True)))
+                 .filter(similar & F.coalesce(within, F.lit(True)) & possible)
                  .select(F.col("pivot_doc_id").alias("a"), F.col("doc_id").alias("b")))
-        possible = _possible(pairs.distinct(), described_docs, percent)
-        measured = stored(_measured(possible, sets), "measured")
+        # Written first, so that their size is known when the sets are fetched.
+        measured = stored(_measured(stored(pairs.distinct(), "pairs"), sets), "measured")
         found = measured.filter(F.col("both") * 100 >= F.col("either") * percent).select("a", "b")
         links = found if links is None else links.union(found)
         groups = connected_components(links)
@@ -198,7 +195,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                          .select("region", F.col("pivot_doc_id").alias("a")), "region")
                    .join(measured.withColumnRenamed("b", "doc_id"), ["a", "doc_id"], "left")
                    .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                   .select("doc_id", "size", "region", "shared",
+                   .select("doc_id", "size", "sketch", "region", "shared",
                            (1 - F.col("both") / F.col("either")).alias("distance"),
                            F.coalesce("component", "doc_id").alias("group")))
         pivots *= PIVOT_GROWTH
