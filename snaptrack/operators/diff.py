@@ -31,6 +31,7 @@ from snaptrack.functions.text import format_double, pair_label
 from snaptrack.operators import calendar as cal
 from snaptrack.operators.classify import with_subtype
 from snaptrack.schemas import CHANGE_COLUMNS, CHANGES
+from snaptrack.session import work_folder
 from snaptrack.sources.rules import RuleSet
 
 LAT_THRESHOLD = 0.009
@@ -66,10 +67,10 @@ def diff_common(before: DataFrame, after: DataFrame, key: str = "postal_code") -
     return b.join(a, key)
 
 
-def events_from_calendar(snapshots: DataFrame, dates: DataFrame, rules: RuleSet,
-                         lat_threshold: float = LAT_THRESHOLD,
-                         lon_threshold: float = LON_THRESHOLD) -> DataFrame:
-    """All change events of the consecutive date pairs listed in ``dates``.
+def unlabelled_events(snapshots: DataFrame, dates: DataFrame,
+                      lat_threshold: float = LAT_THRESHOLD,
+                      lon_threshold: float = LON_THRESHOLD) -> DataFrame:
+    """All change events of the consecutive date pairs in ``dates``, without city-change subtypes.
 
     ``dates`` is a calendar (``source_type, snapshot_date, prev_date,
     next_date``); only snapshot rows at its dates take part.
@@ -107,9 +108,22 @@ def events_from_calendar(snapshots: DataFrame, dates: DataFrame, rules: RuleSet,
                                       _location(F.col("l_latitude"), F.col("l_longitude")),
                                       _location(F.col("latitude"), F.col("longitude")), prov)),
     )
-    events = rows.select("postal_code", "source_type",
-                         F.explode(F.array_compact(candidates)).alias("e")).select(
+    return rows.select("postal_code", "source_type",
+                       F.explode(F.array_compact(candidates)).alias("e")).select(
         "postal_code", "source_type", "e.*", F.substring("postal_code", 1, 3).alias("fsa"))
+
+
+def events_from_calendar(snapshots: DataFrame, dates: DataFrame, rules: RuleSet,
+                         **thresholds) -> DataFrame:
+    """All change events of the consecutive date pairs listed in ``dates``, with subtypes.
+
+    The events are written to the shared work folder before they are labelled: labelling reads
+    them twice, and the snapshots must not be shuffled twice for it.
+    """
+    found = unlabelled_events(snapshots, dates, **thresholds)
+    path = work_folder(found.sparkSession, "events")
+    found.write.parquet(path)
+    events = found.sparkSession.read.schema(found.schema).parquet(path)
     events = with_subtype(events, rules, only_when=F.col("change_type") == "city_changed")
     return events.select(*CHANGE_COLUMNS)
 

@@ -115,8 +115,8 @@ def test_all_pairs_equals_each_pair_and_never_compares_across_gaps(spark):
 
 def test_all_pairs_plan_shuffles_once_and_has_no_python(spark):
     snaps = snapshots(spark, GAPPY)
-    plan = diff.diff_all_pairs(snaps, rule_set(spark))._jdf.queryExecution().executedPlan()
-    text = plan.toString()
+    events = diff.unlabelled_events(snaps, cal.calendar(snaps))
+    text = events._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text
     # One exchange, on (source_type, postal_code), for the window.
     assert text.count("Exchange hashpartitioning") == 1
