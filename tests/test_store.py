@@ -232,3 +232,20 @@ def test_a_reset_stopped_at_every_stage_is_completed(spark, monkeypatch):
                 jobs.reset_store(store, raw, rules)
     jobs.refresh(store, raw, rules)  # a refresh completes it as well
     assert store.journal() is None and _state(store) == _state(whole)
+
+
+def test_refreshing_one_source_brings_only_its_events(spark):
+    from snaptrack.operators import diff
+    from snaptrack.plans import queries
+
+    root = data_dir("sf0.001")
+    raw, rules = raw_tables(spark, root), rules_of(spark, root)
+    new = [r.reference_date for r in raw.catalog.where(
+        "source_type = 'nar' AND loaded_at IS NULL AND reference_date IS NOT NULL").collect()]
+    touches = F.col("snapshot_before").isin(new) | F.col("snapshot_after").isin(new)
+    kept = tables.snapshots(spark, root).where(
+        (F.col("source_type") == "nar") & ~F.col("snapshot_date").isin(new))
+    loaded = ingest.ingest_nar(raw.address_rows, raw.catalog).where(
+        F.col("snapshot_date").isin(new))
+    want = _bag(diff.diff_all_pairs(kept.unionByName(loaded), rules).where(touches))
+    assert _bag(queries.refresh_source(spark, root)) == want and want
