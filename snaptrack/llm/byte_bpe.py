@@ -51,7 +51,12 @@ class ByteBpe:
     def __init__(self, rank_lines: bytes):
         ranks = {base64.b64decode(token): int(rank)
                  for token, rank in map(bytes.split, rank_lines.splitlines()) if token}
-        self.token_bytes = {rank: token for token, rank in ranks.items()}
+        # All tokens' bytes in a row by id, and where each starts.
+        by_id = dict(zip(ranks.values(), ranks))
+        tokens = [by_id.get(rank, b"") for rank in range(max(by_id) + 1)]
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.token_sizes = np.array([len(token) for token in tokens])
+        self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.width = max(ranks.values()) + 1
         pairs = {ranks[token[:cut]] * self.width + ranks[token[cut:]]: rank
@@ -86,8 +91,11 @@ class ByteBpe:
                 found.update(zip(part, self._merge([p.encode() for p in part], 1 << bits)))
         return found
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        sizes = self.token_sizes[ids]
+        # From a byte's place in the result to its place among all tokens' bytes.
+        shift = self.token_starts[ids] - (np.cumsum(sizes) - sizes)
+        return self.token_bytes[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes()
 
     def _ranked(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
         """Rank of each pair with its position in the low bits; ``NO_PAIR`` if it never merges."""
@@ -157,7 +165,10 @@ def read_ranks(path: str) -> bytes:
 
 
 def encode_text(text: Column, rank_lines: bytes) -> Column:
-    """Token ids (``array<int>``) of a text column."""
+    """Token ids (``array<int>``) of a text column.
+
+    Columns derived from the ids use those of one call: Spark does not encode a text again for each.
+    """
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         rules, found = _rules(rank_lines), []
@@ -167,15 +178,17 @@ def encode_text(text: Column, rank_lines: bytes) -> Column:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                         pa.array(np.frombuffer(b"".join(found), np.int32)))
 
-    return token_ids(text)
+    # The optimizer may repeat a deterministic call wherever its result is used.
+    return token_ids.asNondeterministic()(text)
 
 
 def decode_tokens(ids: Column, rank_lines: bytes) -> Column:
     """The bytes (``binary``) that a column of token ids stands for; null ids give null."""
     @F.arrow_udf("binary")
     def decoded(tokens: pa.Array) -> pa.Array:
-        rules = _rules(rank_lines)
-        return pa.array([None if t is None else rules.decode(t)
-                         for part in _slices(tokens) for t in part.to_pylist()], pa.binary())
+        rules, found = _rules(rank_lines), []
+        for row in tokens:
+            found.append(rules.decode(row.values.to_numpy()) if row.is_valid else None)
+        return pa.array(found, pa.binary())
 
     return decoded(ids)

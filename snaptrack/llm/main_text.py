@@ -11,13 +11,15 @@ few of them, the page counts as written in another language, and long blocks are
 they are linked.
 
 A null page, or one without main text, gives the empty string. Unclosed and stray tags are
-read as browsers do: an element ends at the latest with the one around it.
+read as browsers do: an element ends at the latest with the one around it, and a tag that never
+ends takes in the rest of the page. Time grows in proportion to a page's length.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,10 +27,10 @@ from pyspark.sql import functions as F
 
 # Comments, declarations, elements whose content is never text, and tags.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|object|canvas|textarea|select|title)\b[^>]*>"
     r".*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)>", re.I | re.S)
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)", re.I | re.S)
 # Tags inside a line of text; every other tag starts a new block.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
              "nobr q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -75,6 +77,7 @@ def _blocks(page: str) -> list[tuple[str, int, bool | None]]:
     own: list[bool | None] = [OPEN]
     around, barred = [0], [False]
     holders: list[tuple[str, int]] = []  # the open ones, and of them those ...
+    opened: Counter[str] = Counter()     # by name,
     inside: list[str] = []               # that hold main text,
     marked: list[int] = []               # that only their names mark as something else
     parts: list[str] = []
@@ -107,10 +110,11 @@ def _blocks(page: str) -> list[tuple[str, int, bool | None]]:
         if name not in HOLDERS:
             continue
         if tag[2]:
-            if any(name == holder for holder, _ in holders):
+            if opened[name]:
                 held = None
                 while held != name:
                     held, i = holders.pop()
+                    opened[held] -= 1
                     if own[i] is MAIN:
                         inside.pop()
                     if marked and marked[-1] == i:
@@ -138,6 +142,7 @@ def _blocks(page: str) -> list[tuple[str, int, bool | None]]:
         around.append(outer)
         barred.append(never)
         holders.append((name, new))
+        opened[name] += 1
     parts.append(page[at:])
     close()
     for i, outer in enumerate(around):

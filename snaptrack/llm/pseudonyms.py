@@ -1,13 +1,14 @@
 """Replace personal numbers, dates and addresses by pseudonyms of the same format.
 
 Every value is checked first: card numbers and IBANs by their check digits, dates by the
-calendar, network addresses and social security numbers by their ranges. Numbers that fail stay
-as they are. A card number or IBAN is also found among other groups of characters, such as an
-expiry date, a security code or a currency. A valid value is numbered within its format and moved by a keyed Feistel permutation
-of all values of that format, so the result is valid again, equal values stay equal across
-documents however they are spaced, and the key's owner can reverse it. Punctuation stays.
-
-A null text stays null.
+calendar, network addresses and social security numbers by their ranges, e-mail addresses by
+their length. Numbers that fail stay as they are. A card number or IBAN is also found among other
+groups of characters, such as an expiry date, a security code or a currency. A valid value is
+numbered within its format and moved by a keyed Feistel permutation of all values of that format,
+so the result is valid again, equal values stay equal across documents however they are spaced,
+and the key's owner can reverse it. Punctuation stays.
+
+A null text stays null. Time grows in proportion to a text's length, also without blanks in it.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ ROUNDS = 8
 FIRST_DAY, DAYS = datetime.date(1900, 1, 1).toordinal(), 73049  # up to 2099-12-31
 
 VALUES = re.compile(r"""
-    (?P<email>[\w.%+-]+(?=@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}))
+    (?P<email>(?<![\w.%+-])[\w.%+-]{1,64}+(?=@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}))
   | (?P<secret>(?<=["'])[0-9a-fA-F]{32,}(?=["']))
   | (?<![\w.+-])(?:
         (?P<iban>[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)
@@ -63,14 +64,19 @@ class Pseudonyms:
         while True:
             left, right = value >> half, value & mask
             for step in range(ROUNDS):
-                mixed = hashlib.blake2b(right.to_bytes(width, "little"), key=self.key,
-                                        person=f"{kind}{step}".encode()[:16],
-                                        digest_size=min(64, width + 8)).digest()
+                mixed = self._mixed(right.to_bytes(width, "little"), f"{kind}{step}".encode()[:16])
                 left, right = right, left ^ int.from_bytes(mixed, "little") & mask
             value = left << half | right
             if value < size:  # else walk on along the cycle, which leads back inside
                 return value
 
+    def _mixed(self, half: bytes, use: bytes) -> bytes:
+        """Keyed random bytes, more than ``half`` has."""
+        size = len(half) + 8
+        if size > 64:  # long secrets
+            return hashlib.shake_256(self.key + use.ljust(16, b"\0") + half).digest(size)
+        return hashlib.blake2b(half, key=self.key, person=use, digest_size=size).digest()
+
     def characters(self, text: str, kind: str) -> str:
         """Move letters among letters and digits among digits; other characters stay."""
         value, size, kinds = 0, 1, []
@@ -154,6 +160,8 @@ class Pseudonyms:
         It ends with one of the groups of ``text``: the usual length is tried first, then the
         longest. ``in_row``: ``text`` follows other groups.
         """
+        if kind == "card" and in_row and not CARD_START.match(text):
+            return None, 0
         ends = [i for i, c in enumerate(text) if c in " -"] + [len(text)]
         usual = LENGTHS.get(text[:2], 16)
         for end in sorted(ends, key=lambda end: (
@@ -208,7 +216,13 @@ def _is_ssn(digits: str) -> bool:
 
 
 def pseudonymise(text: Column, key: bytes) -> Column:
-    """A text column with every valid personal value replaced."""
+    """A text column with every valid personal value replaced.
+
+    Who knows ``key`` can reverse the pseudonyms, so it must be a secret and can't be empty.
+    """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+
     @F.arrow_udf("string")
     def replaced(texts: pa.Array) -> pa.Array:
         pseudonyms = Pseudonyms(key)

@@ -6,6 +6,7 @@ Each function takes ``(spark, folder)``, reads whole tables and returns the full
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,12 @@ def tokenizer_file(name: str) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The secret that pseudonyms depend on, from ``spark.snaptrack.pseudonymKey``."""
-    return spark.conf.get("spark.snaptrack.pseudonymKey", "set a secret of your own").encode()
+    """The secret that pseudonyms depend on, from ``spark.snaptrack.pseudonymKey``.
+
+    Where none is set, every call draws a new one and forgets it: equal values are then linked
+    within one run only, and nobody can reverse them.
+    """
+    return (spark.conf.get("spark.snaptrack.pseudonymKey", "") or secrets.token_hex(32)).encode()
 
 
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,13 +3,14 @@
 The tree is fitted on a bounded random sample; every vector is then filed under the leaf that a
 greedy descent reaches. A search keeps the tree's open branches in a priority queue, nearest
 centre first, and visits as many leaves as calibration found necessary: on the sample, true
-neighbours lie in that many leaves with the wanted recall. With more vectors, neighbours move
-closer and recall rises. Leaves with many vectors or queries are split into blocks, so that no
-task holds more than one block of each. Scores are exact cosines of the original vectors in
+neighbours lie in that many leaves with the wanted recall. It goes on until it has seen enough
+vectors for a full result. With more vectors, neighbours move closer and recall rises. Leaves with
+many vectors or queries are split into blocks, so that no task holds more than one block of each,
+and a block's queries are scored together. Scores are exact cosines of the original vectors in
 double precision.
 
 Vectors that are null, zero, or hold null or non-finite components take no part. Equal scores
-rank by id.
+rank by id. A query finds fewer than ``k`` vectors only where there are no more.
 """
 
 from __future__ import annotations
@@ -23,12 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-SAMPLE_ROWS = 20_000       # vectors that the tree is fitted on
+SAMPLE_ROWS = 8_000        # vectors that the tree is fitted on
 CALIBRATION_QUERIES = 300  # of them, to measure recall
 WANTED_RECALL = 0.97
 BRANCHES = 8
-LEAF_ROWS = 40             # sampled vectors below which a node is not split
+LEAF_ROWS = 200            # sampled vectors below which a node is not split
 BLOCK_ROWS = 5_000         # vectors or queries of a leaf in one task
+QUERIES_AT_ONCE = 500      # queries scored by one matrix product
 
 
 def _directions(vectors: np.ndarray) -> np.ndarray:
@@ -78,10 +80,15 @@ class VectorTree:
             waiting += [(c, own[branch == k]) for k, c in enumerate(self.children[node])]
         return at
 
-    def visits(self, point: np.ndarray, most: int | None = None) -> list[int]:
-        """Leaves in the order of a best-bin-first search, ``most`` at most."""
+    def visits(self, point: np.ndarray, leaves: int, rows: int,
+               held: dict[int, int]) -> list[int]:
+        """Leaves in the order of a best-bin-first search.
+
+        It ends after ``leaves`` leaves with ``rows`` vectors together; ``held`` counts those of
+        every leaf.
+        """
         queue, found = [(0.0, 0)], []
-        while queue and len(found) < (most or self.nodes):
+        while queue and (len(found) < leaves or rows > 0):
             _, node = heapq.heappop(queue)
             if node in self.children:
                 for distance, child in zip((-self.centres[node] @ point).tolist(),
@@ -89,6 +96,7 @@ class VectorTree:
                     heapq.heappush(queue, (distance, child))
             else:
                 found.append(node)
+                rows -= held.get(node, 0)
         return found
 
     def visits_needed(self, points: np.ndarray, k: int) -> int:
@@ -97,27 +105,30 @@ class VectorTree:
         for i in range(min(CALIBRATION_QUERIES, len(points))):
             near = points @ points[i]
             near[i] = -np.inf
-            order = {node: n + 1 for n, node in enumerate(self.visits(points[i]))}
+            order = {node: n + 1 for n, node in enumerate(self.visits(points[i], self.nodes, 0, {}))}
             needed += [order[leaf[j]] for j in np.argsort(-near)[:min(k, len(points) - 1)]]
         return int(np.quantile(needed, WANTED_RECALL, method="higher")) if needed else 1
 
 
 def _nearest(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """Each query's ``k`` best rows of one block, by exact score and then by id."""
-    ids, found = rows["vec_id"].to_numpy(), []
-    vectors = np.stack(rows["vector"]).astype(np.float64)
-    units = _directions(vectors)
-    for query_id, query in zip(queries["query_id"], queries["vector"]):
-        query = np.asarray(query, np.float64)
-        near = np.where(ids == query_id, -np.inf, units @ _directions(query[None])[0])
-        least = np.partition(near, -k)[-k] if len(near) > k else -np.inf
-        # Rounding must not decide between equal vectors: score all near the limit again.
-        own = np.flatnonzero((near >= least - 1e-9) & (ids != query_id))
-        score = (units[own] * _directions(query[None])).sum(1)
-        best = np.lexsort((ids[own], -score))[:k]
-        found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[own][best],
-                                   "score": score[best]}))
-    return pd.concat(found) if found else pd.DataFrame(columns=["query_id", "vec_id", "score"])
+    ids, query_ids = rows["vec_id"].to_numpy(), queries["query_id"].to_numpy()
+    units = _directions(np.stack(rows["vector"]).astype(np.float64))
+    wanted = _directions(np.stack(queries["vector"]).astype(np.float64))
+    last, best, scores = min(k + 1, len(ids)), [], []  # one more, as a query may find itself
+    for at in range(0, len(wanted), QUERIES_AT_ONCE):
+        near = wanted[at:at + QUERIES_AT_ONCE] @ units.T
+        least = np.partition(near, -last, axis=1)[:, -last]
+        for i, query in enumerate(wanted[at:at + QUERIES_AT_ONCE]):
+            # Rounding must not decide between equal vectors: score all near the limit again.
+            own = np.flatnonzero(near[i] >= least[i] - 1e-9)
+            own = own[ids[own] != query_ids[at + i]]
+            score = (units[own] * query).sum(1)
+            order = np.lexsort((ids[own], -score))[:k]
+            best.append(ids[own][order])
+            scores.append(score[order])
+    return pd.DataFrame({"query_id": np.repeat(query_ids, [len(own) for own in best]),
+                         "vec_id": np.concatenate(best), "score": np.concatenate(scores)})
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -144,31 +155,32 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
                 yield batch.assign(leaf=tree.leaf_of(_directions(
                     np.stack(batch["vector"]).astype(np.float64))))
 
+    kind = usable.schema["vector"].dataType.simpleString()
+    index = usable.select("vec_id", "vector").mapInPandas(
+        filed, f"vec_id long, vector {kind}, leaf long")
+    # One number for each leaf, and the tree has a bounded number of leaves.
+    held = {row["leaf"]: row["count"] for row in index.groupBy("leaf").count().collect()}
+
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 points = _directions(np.stack(batch["vector"]).astype(np.float64))
-                yield batch.assign(leaf=[tree.visits(p, visits) for p in points]).explode(
-                    "leaf").astype({"leaf": "int64"})
-
-    kind = usable.schema["vector"].dataType.simpleString()
-    index = usable.select("vec_id", "vector").mapInPandas(
-        filed, f"vec_id long, vector {kind}, leaf long")
-    queries = (usable.filter("is_query").select(F.col("vec_id").alias("query_id"), "vector")
-               .mapInPandas(searched, f"query_id long, vector {kind}, leaf long"))
-
-    def blocks(df: DataFrame) -> DataFrame:
-        """How many blocks each leaf needs; the tree bounds the number of leaves."""
-        return df.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-
-    plan = F.broadcast(blocks(index).withColumnRenamed("blocks", "row_blocks")
-                       .join(blocks(queries).withColumnRenamed("blocks", "query_blocks"), "leaf"))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    one = lambda key, n: F.pmod(F.xxhash64(key), F.col(n))
-    index = (index.join(plan, "leaf").withColumn("row_block", one("vec_id", "row_blocks"))
-             .withColumn("query_block", every("query_blocks")))
-    queries = (queries.join(plan, "leaf").withColumn("query_block", one("query_id", "query_blocks"))
-               .withColumn("row_block", every("row_blocks")))
+                leaves = [[leaf for leaf in tree.visits(p, visits, k + 1, held) if leaf in held]
+                          for p in points]
+                yield batch.assign(leaf=leaves).explode("leaf").dropna(
+                    subset=["leaf"]).astype({"leaf": "int64"})
+
+    queries = usable.filter("is_query").select(F.col("vec_id").alias("query_id"), "vector")
+    query_blocks = queries.count() // BLOCK_ROWS + 1
+    row_blocks = F.element_at(F.create_map(*(F.lit(n) for leaf, count in held.items() for n in (
+        leaf, count // BLOCK_ROWS + 1))), F.col("leaf")) if held else F.lit(1)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n.cast("long") - 1))
+    one = lambda key, n: F.pmod(F.xxhash64(key), n)
+    index = (index.withColumn("row_block", one("vec_id", row_blocks))
+             .withColumn("query_block", every(F.lit(query_blocks))))
+    queries = (queries.mapInPandas(searched, f"query_id long, vector {kind}, leaf long")
+               .withColumn("query_block", one("query_id", F.lit(query_blocks)))
+               .withColumn("row_block", every(row_blocks)))
     block = ["leaf", "row_block", "query_block"]
 
     def compared(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import os
 import random
+import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -174,6 +176,16 @@ def test_vectors_are_found_with_ties_and_odd_rows(spark):
     assert hits >= 0.9 * 5 * 60 and not {600, 601, 602} & {r.vec_id for r in found}
 
 
+def test_every_query_finds_enough_vectors(spark):
+    random = np.random.default_rng(6)
+    points = np.concatenate([np.tile(random.normal(size=8), (1500, 1)), random.normal(size=(40, 8))])
+    found = vector_tree.nearest_vectors(spark.createDataFrame(
+        [(i, p.tolist(), "x") for i, p in enumerate(points)],
+        "vec_id long, embedding array<double>, leaf string"), F.col("vec_id") >= 1490, 5).collect()
+    assert Counter(r.query_id for r in found) == {i: 5 for i in range(1490, 1540)}
+    assert [r.vec_id for r in sorted(found, key=lambda r: (r.query_id, r["rank"]))][:5] == [*range(5)]
+
+
 def test_urls_follow_the_longest_rule_and_the_links(spark):
     rules = {"com/": "allow", "bad.com/en/": "block", "org/x/": "block"}
     link = '<a class="k" href="http://{}/p">x</a>'.format
@@ -215,6 +227,36 @@ def test_pseudonyms_stay_valid_and_linked():
     assert days == set(range(1000))
 
 
+@pytest.mark.parametrize("part", ["a", "a.", "1", "1-", "AB12", "a@", "b@x.", "ab/+"])
+def test_long_texts_without_blanks_take_linear_time(part):
+    hide = pseudonyms.Pseudonyms(b"made up for the test").replace
+    text = part * (1_000_000 // len(part))
+    start = time.process_time()
+    assert hide(text) == text
+    # Made-up address behind the long word.
+    assert hide(text + " some.one@example.com").startswith(text + " ")
+    assert time.process_time() - start < 5
+
+
+def test_long_secrets_are_hidden_whole():
+    hide = pseudonyms.Pseudonyms(b"made up for the test").replace
+    text = f'"{"0" * 999}1"'  # made up for the test
+    assert max(map(len, re.findall("0+", hide(text)))) < 12
+
+
+def test_pseudonyms_need_a_key():
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymise(F.lit("x"), b"")
+
+
+@pytest.mark.parametrize("part", ["<script ", "<a ", "<!", "<a '", '<a "', "</ul>", "<svg>", "<"])
+def test_long_pages_with_open_tags_take_linear_time(part):
+    start = time.process_time()
+    page = "<article><p>The text.</p></article>" + part * (1_000_000 // len(part))
+    assert main_text.main_text(page).startswith("The text.")
+    assert time.process_time() - start < 5
+
+
 def test_values_are_found_among_other_groups():
     hide = pseudonyms.Pseudonyms(b"made up for the test").replace
     # Made-up values: published sample numbers, followed or preceded by what often stands there.
