@@ -164,31 +164,45 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encode_text(text: Column, rank_lines: bytes) -> Column:
-    """Token ids (``array<int>``) of a text column.
+def _encoded(rules: ByteBpe, texts: pa.Array) -> pa.ListArray:
+    found = []
+    for part in _slices(texts):
+        found += rules.encode(part.to_pylist())
+    ends = np.cumsum([0, *map(len, found)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                    pa.array(np.frombuffer(b"".join(found), np.int32)))
 
-    Columns derived from the ids use those of one call: Spark does not encode a text again for each.
-    """
+
+def _decoded(rules: ByteBpe, tokens: pa.ListArray) -> pa.Array:
+    return pa.array([rules.decode(row.values.to_numpy()) if row.is_valid else None
+                     for row in tokens], pa.binary())
+
+
+def encode_text(text: Column, rank_lines: bytes) -> Column:
+    """Token ids (``array<int>``) of a text column."""
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        rules, found = _rules(rank_lines), []
-        for part in _slices(texts):
-            found += rules.encode(part.to_pylist())
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(found), np.int32)))
+        return _encoded(_rules(rank_lines), texts)
 
-    # The optimizer may repeat a deterministic call wherever its result is used.
-    return token_ids.asNondeterministic()(text)
+    return token_ids(text)
 
 
 def decode_tokens(ids: Column, rank_lines: bytes) -> Column:
     """The bytes (``binary``) that a column of token ids stands for; null ids give null."""
     @F.arrow_udf("binary")
     def decoded(tokens: pa.Array) -> pa.Array:
-        rules, found = _rules(rank_lines), []
-        for row in tokens:
-            found.append(rules.decode(row.values.to_numpy()) if row.is_valid else None)
-        return pa.array(found, pa.binary())
+        return _decoded(_rules(rank_lines), tokens)
 
     return decoded(ids)
+
+
+def encode_and_decode(text: Column, rank_lines: bytes) -> Column:
+    """A struct of a text's ``token_ids`` and of the bytes that these ``decoded`` to."""
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(_rules(rank_lines), texts)
+        return pa.StructArray.from_arrays([ids, _decoded(_rules(rank_lines), ids)],
+                                          ["token_ids", "decoded"])
+
+    # The optimizer may repeat a deterministic call for each use of its fields.
+    return both.asNondeterministic()(text)

@@ -80,12 +80,12 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    ids = F.col("token_ids")
+    ids = F.col("tokens.token_ids")
     return (read_table(spark, folder, "documents")
-            .select("doc_id", byte_bpe.encode_text(F.col("text"), ranks).alias("token_ids"))
+            .select("doc_id", byte_bpe.encode_and_decode(F.col("text"), ranks).alias("tokens"))
             .select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
                     F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-                    F.sha2(byte_bpe.decode_tokens(ids, ranks), 256).alias("decoded_sha256")))
+                    F.sha2("tokens.decoded", 256).alias("decoded_sha256")))
 
 
 def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:

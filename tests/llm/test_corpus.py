@@ -107,11 +107,13 @@ def test_tokens_match_the_library_and_decode(spark):
     texts = ["Don't  stop\n\n  now ", "a   b \n c", "日本語 😀 naïve", "aaaa" * 300, " " * 9, "", None,
              " lead", "x\t \ty", "12345 6,7", *(prose(s, 50) for s in range(5))]
     ids = byte_bpe.encode_text(F.col("text"), lines)
-    rows = (frame(spark, texts).select("doc_id", ids.alias("ids"))
-            .select("doc_id", "ids", byte_bpe.decode_tokens(F.col("ids"), lines).alias("back"))
+    rows = (frame(spark, texts)
+            .select("doc_id", ids.alias("ids"), byte_bpe.encode_and_decode(F.col("text"), lines).alias("both"))
+            .select("doc_id", "ids", "both", byte_bpe.decode_tokens(F.col("ids"), lines).alias("back"))
             .collect())
     for row in rows:
         text = texts[row.doc_id] or ""
+        assert row.both.token_ids == row.ids and row.both.decoded == row.back
         assert row.ids == library.encode_ordinary(text) and row.back == text.encode()
 
 
