@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from snaptrack.functions.postal import expected_province
 from snaptrack.functions.text import name_key
 from snaptrack.operators import calendar as cal
+from snaptrack.operators.diff import unlabelled_events
+from snaptrack.operators.merge import merge_snapshots
 from snaptrack.schemas import CHANGE_COLUMNS
 
 
@@ -87,3 +89,26 @@ def province_mismatch(snapshots: DataFrame) -> DataFrame:
     return (snapshots.select("source_type", "snapshot_date", "postal_code", "province_abbr",
                              exp.alias("expected"))
             .where(p.isNull() | (p == "") | ~p.eqNullSafe(F.col("expected"))))
+
+
+def reconcile_changes(snapshots: DataFrame, changes: DataFrame) -> DataFrame:
+    """Events that are not stored exactly once although the snapshots imply them, or the reverse.
+
+    ``status``: ``missing``, ``unexpected`` or ``repeated``. Expected and stored events are
+    counted together by one aggregate; events are the same if all but subtype, province and FSA
+    are equal. After a rebuild of the events there are no rows.
+    """
+    same = ["postal_code", "source_type", "snapshot_before", "snapshot_after", "change_type",
+            "old_value", "new_value"]
+    real = snapshots.where(F.col("source_type") != "merged")
+    merged_dates = cal.calendar(cal.merged_dates(real).select(
+        F.lit("merged").alias("source_type"), F.col("merged_date").alias("snapshot_date")))
+    expected = (unlabelled_events(real, cal.calendar(real))
+                .unionByName(unlabelled_events(merge_snapshots(real), merged_dates)))
+    count = lambda rows, implied, stored: rows.select(
+        *same, F.lit(implied).alias("implied"), F.lit(stored).cast("long").alias("stored"))
+    both = (count(expected, 1, 0).unionByName(count(changes, 0, 1)).groupBy(*same)
+            .agg(F.max("implied").alias("implied"), F.sum("stored").alias("stored_rows")))
+    status = (F.when(F.col("implied") == 0, "unexpected").when(F.col("stored_rows") == 0, "missing")
+              .when(F.col("stored_rows") > 1, "repeated"))
+    return both.select(*same, "stored_rows", status.alias("status")).where("status IS NOT NULL")

@@ -346,7 +346,10 @@ def rediff_dates(store: Store, rules: RuleSet, source: str, changed: set,
     snaps = store.snapshots().where(F.col("source_type") == source)
     full = cal.calendar(snaps).collect()
     pairs = {(r["prev_date"], r["snapshot_date"]) for r in full if r["prev_date"] is not None}
-    affected = {(b, a) for b, a in pairs if b in changed or a in changed}
+    # A changed date that is gone affects the pair around it.
+    gone = changed - {r["snapshot_date"] for r in full}
+    affected = {(b, a) for b, a in pairs
+                if b in changed or a in changed or any(b < d < a for d in gone)}
     if old_pairs is None:
         old_pairs = {(r["snapshot_before"], r["snapshot_after"]) for r in store.changes()
                      .where(F.col("source_type") == source)
@@ -388,6 +391,11 @@ def update_after_load(store: Store, rules: RuleSet, changed: dict,
         return
     for source, dates in changed.items():
         rediff_dates(store, rules, source, dates)
+    update_merged(store, rules, changed, before_align)
+
+
+def update_merged(store: Store, rules: RuleSet, changed: dict, before_align: dict | None) -> None:
+    """Bring merged snapshots, merged events and the summary up to date with changed snapshots."""
     before, after = before_align or {}, _alignment(store)
     # Merged dates whose alignment moved, and those built on a snapshot that was just
     # (re)loaded at an unchanged date.
@@ -395,9 +403,10 @@ def update_after_load(store: Store, rules: RuleSet, changed: dict,
              or any(own.get(s) in dates for s, dates in changed.items())}
     stored = not store.snapshots().where(F.col("source_type") == "merged").isEmpty()
     # A merged date that no source has any more can only go with a full rebuild.
-    partly = stored and moved and before and not before.keys() - after.keys()
+    gone = before.keys() - after.keys()
+    partly = stored and moved and before and not gone
     build_merged(store, from_date=min(moved) if partly else None)
-    rediff_dates(store, rules, "merged", moved)
+    rediff_dates(store, rules, "merged", moved | gone)
     rebuild_summary(store)
 
 
@@ -449,6 +458,31 @@ def refresh(store: Store, raw: RawTables, rules: RuleSet, source: str | None = N
         "source_type", "reference_date", "row_count", "unique_pc_count")
 
 
+def withdraw_release(store: Store, rules: RuleSet, source: str, date: datetime.date) -> DataFrame:
+    """Take back a loaded release, as if it had never been loaded; returns the source's events.
+
+    The source's dates before and after it are compared in its place. A release that isn't stored
+    changes nothing. The release counts as underived until all is up to date, so running this
+    again after a stop, or the next refresh, completes what is missing.
+    """
+    events = store.changes().where(F.col("source_type") == source)
+    unfinished = store.underived()
+    stopped = (source, date) in unfinished
+    if not stopped and store.snapshots().where((F.col("source_type") == source) & (
+            F.col("snapshot_date") == F.lit(date))).isEmpty():
+        return events
+    before_align = None if stopped else _alignment(store)
+    store.mark_underived(unfinished | {(source, date)})
+    store.remove_release(source, date)
+    touching = {(r["snapshot_before"], r["snapshot_after"]) for r in events.where(
+        (F.col("snapshot_before") == F.lit(date)) | (F.col("snapshot_after") == F.lit(date)))
+        .select("snapshot_before", "snapshot_after").distinct().collect()}
+    rediff_dates(store, rules, source, {date}, old_pairs=touching)
+    update_merged(store, rules, {source: {date}}, before_align)
+    store.mark_underived(unfinished - {(source, date)})
+    return store.changes().where(F.col("source_type") == source)
+
+
 def _rebuild(store: Store, raw: RawTables, rules: RuleSet, sources: list[str],
              everything: bool, finished: list[str]) -> None:
     """Empty the sources, load them again and derive all that depends on them.

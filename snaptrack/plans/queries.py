@@ -9,11 +9,13 @@ take them all as arguments.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrack.functions import text
-from snaptrack.operators import audits, calendar as cal, classify, diff, ingest
+from snaptrack.operators import addresses, audits, calendar as cal, classify, diff, ingest
 from snaptrack.operators import histories, merge, reports
 from snaptrack.plans import jobs
 from snaptrack.plans.store import csv_export_reader, export_changes_csv as write_changes_csv
@@ -467,3 +469,36 @@ def code_versions(spark: SparkSession, root: str) -> DataFrame:
 def urbanized_codes(spark: SparkSession, root: str) -> DataFrame:
     """Retired rural codes of the address register and the urban codes that follow them."""
     return histories.urbanized_codes(_snaps(spark, root))
+
+
+# ---------------------------------------------------------- address lines
+
+def validate_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every code of the raw sources with its kind and its lines in each source."""
+    raw = raw_tables(spark, root)
+    return addresses.validate_codes(
+        address_lines=raw.address_rows.select("mail_postal_code"),
+        geocoder_lines=raw.gazetteer_rows.select("postcode"),
+        geonames_lines=raw.geonames_rows.select("postal_code"))
+
+
+def code_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Where the addresses of each code went in the next release."""
+    return addresses.code_crosswalk(_table(spark, root, "address_rows"),
+                                    _table(spark, root, "release_catalog"))
+
+
+def geocode_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Every address line with coordinates of its code or FSA."""
+    return addresses.geocode_addresses(_table(spark, root, "address_rows"), _snaps(spark, root))
+
+
+def reconcile_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stored events that differ from those that the stored snapshots imply."""
+    return audits.reconcile_changes(_snaps(spark, root), _changes(spark, root))
+
+
+def withdraw_release(spark: SparkSession, root: str) -> DataFrame:
+    """The address register's events after its release of December 2022 was taken back."""
+    store = _filled_store(spark, root, "withdraw", changes=True)
+    return jobs.withdraw_release(store, rules_of(spark, root), "nar", datetime.date(2022, 12, 1))

@@ -845,6 +845,87 @@ FROM change_log WHERE source_type = 'nar'"""
 EXPORT_CHANGES_CSV = _EXPORT
 EXPORT_CHANGES_JSON = _EXPORT
 
+# ------------------------------------------------------ address lines
+
+VALIDATE_CODES = f"""
+WITH raw AS (
+  SELECT mail_postal_code AS raw, 'a' AS t FROM address_rows
+  UNION ALL SELECT postcode, 'g' FROM gazetteer_rows
+  UNION ALL SELECT postal_code, 'n' FROM geonames_rows),
+codes AS (SELECT {code(missing('raw'))} AS postal_code, t FROM raw WHERE {missing('raw')} IS NOT NULL)
+SELECT postal_code,
+       CASE WHEN NOT regexp_full_match(postal_code, '([A-Z][0-9]){{3}}')
+              OR regexp_matches(postal_code, '[DFIOQU]|^[WZ]') THEN 'invalid'
+            WHEN postal_code = 'H0H0H0' THEN 'fictional'
+            WHEN right(postal_code, 3) = '9Z9' THEN 'business_reply'
+            WHEN left(postal_code, 3) IN ('M0R', 'T0W') THEN 'returns'
+            WHEN left(postal_code, 3) = 'K1A' THEN 'government'
+            WHEN right(postal_code, 1) = '0' THEN 'facility' ELSE 'ordinary' END AS kind,
+       count(*) FILTER (WHERE t = 'a') AS address_lines,
+       count(*) FILTER (WHERE t = 'g') AS geocoder_lines,
+       count(*) FILTER (WHERE t = 'n') AS geonames_lines
+FROM codes GROUP BY postal_code"""
+
+CODE_CROSSWALK = f"""
+WITH releases AS (SELECT DISTINCT period, reference_date AS d FROM release_catalog
+                  WHERE source_type = 'nar' AND reference_date IS NOT NULL),
+lines AS (SELECT d, {code(missing('mail_postal_code'))} AS c,
+                 lower({strip(missing('civic_no'))}) AS x, lower({strip(missing('street_name'))}) AS y,
+                 lower({strip(missing('csd_eng_name'))}) AS z
+          FROM address_rows JOIN releases ON period = split_part(file_path, '/', 1)),
+valid AS (SELECT * FROM lines WHERE length(c) = 6),
+pairs AS (SELECT lag(d) OVER (ORDER BY d) AS b, d AS a FROM (SELECT DISTINCT d FROM valid)),
+single AS (SELECT d, x, y, z, min(c) AS c FROM valid
+           WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL
+           GROUP BY d, x, y, z HAVING count(DISTINCT c) = 1)
+SELECT b AS snapshot_before, a AS snapshot_after, o.c AS old_code, n.c AS new_code,
+       count(*) AS addresses,
+       CASE WHEN (a, o.c) IN (SELECT (d, c) FROM valid) THEN 0 ELSE 1 END AS old_retired
+FROM pairs JOIN single o ON o.d = b JOIN single n ON n.d = a AND (n.x, n.y, n.z) = (o.x, o.y, o.z)
+WHERE o.c <> n.c GROUP BY b, a, o.c, n.c"""
+
+GEOCODE_ADDRESSES = f"""
+WITH located AS (
+  SELECT postal_code, latitude, longitude FROM code_snapshots
+  WHERE source_type <> 'merged' AND NOT isnan(latitude) AND NOT isnan(longitude)
+  QUALIFY row_number() OVER (PARTITION BY postal_code ORDER BY snapshot_date DESC,
+    CASE source_type WHEN 'geocoder' THEN 1 WHEN 'geonames' THEN 2 ELSE 3 END) = 1),
+areas AS (SELECT left(postal_code, 3) AS fsa, avg(latitude) AS lat, avg(longitude) AS lon
+          FROM located GROUP BY fsa),
+lines AS (SELECT file_path, line_no, {code(missing('mail_postal_code'))} AS postal_code
+          FROM address_rows)
+SELECT file_path, line_no, l.postal_code, coalesce(latitude, lat) AS latitude,
+       coalesce(longitude, lon) AS longitude,
+       CASE WHEN latitude IS NOT NULL THEN 'code' WHEN lat IS NOT NULL THEN 'fsa'
+            ELSE 'none' END AS matched_by
+FROM lines l LEFT JOIN located p ON l.postal_code = p.postal_code
+LEFT JOIN areas ON fsa = left(l.postal_code, 3)"""
+
+_SAME_EVENT = ("postal_code, source_type, snapshot_before, snapshot_after, change_type, "
+               "old_value, new_value")
+
+RECONCILE_CHANGES = f"""
+SELECT {_SAME_EVENT}, sum(stored)::BIGINT AS stored_rows,
+       CASE WHEN max(implied) = 0 THEN 'unexpected' WHEN sum(stored) = 0 THEN 'missing'
+            ELSE 'repeated' END AS status
+FROM (SELECT {_SAME_EVENT}, 1 AS implied, 0 AS stored FROM ({DIFF_ALL_PAIRS})
+      WHERE source_type <> 'merged'
+      UNION ALL SELECT {_SAME_EVENT}, 1, 0 FROM ({DIFF_MERGED})
+      UNION ALL SELECT {_SAME_EVENT}, 0, 1 FROM change_log)
+GROUP BY {_SAME_EVENT} HAVING NOT (max(implied) = 1 AND sum(stored) = 1)"""
+
+WITHDRAW_RELEASE = f"""
+WITH dates AS (SELECT DISTINCT snapshot_date AS d FROM code_snapshots WHERE source_type = 'nar'),
+pairs AS (SELECT 'nar' AS source_type, max(d) FILTER (WHERE d < DATE '2022-12-01') AS b,
+                 min(d) FILTER (WHERE d > DATE '2022-12-01') AS a
+          FROM dates HAVING bool_or(d = DATE '2022-12-01')),
+{RULE_KEYS_CTE}, {events_between('code_snapshots', 'pairs')}
+SELECT {EVENT_COLUMNS} FROM ev
+UNION ALL
+SELECT {EVENT_COLUMNS} FROM change_log WHERE source_type = 'nar' AND NOT EXISTS (
+    SELECT 1 FROM pairs WHERE DATE '2022-12-01' IN (snapshot_before, snapshot_after)
+    OR (snapshot_before = b AND snapshot_after = a))"""
+
 # Every query with a fixed result, by name.
 BY_QUERY = {
     "diff_snapshots": DIFF_SNAPSHOTS,
@@ -917,4 +998,9 @@ BY_QUERY = {
     "export_changes_csv": EXPORT_CHANGES_CSV,
     "export_changes_json": EXPORT_CHANGES_JSON,
     "watch_releases": WATCH_RELEASES,
+    "validate_codes": VALIDATE_CODES,
+    "code_crosswalk": CODE_CROSSWALK,
+    "geocode_addresses": GEOCODE_ADDRESSES,
+    "reconcile_changes": RECONCILE_CHANGES,
+    "withdraw_release": WITHDRAW_RELEASE,
 }

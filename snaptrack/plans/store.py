@@ -215,6 +215,15 @@ class Store:
                           self.path("loads", f"source_type={source}"), ["source_type"],
                           ["reference_date"])
 
+    def remove_release(self, source: str, date) -> None:
+        """Remove one release's snapshot and its row in the load ledger."""
+        self._write_exact(self.spark.createDataFrame([], schemas.SNAPSHOTS),
+                          self.snapshot_path(source, date), SNAPSHOT_PARTS)
+        self._write_exact(self.spark.createDataFrame([], schemas.LOADS),
+                          self.path("loads", f"source_type={source}",
+                                    f"reference_date={_date_text(date)}"),
+                          ["source_type", "reference_date"])
+
     def mark_underived(self, loads: set) -> None:
         """Note the (source, date) loads whose events and merged rows are not stored yet."""
         self._write_exact(self.spark.createDataFrame(sorted(loads), schemas.UNDERIVED),

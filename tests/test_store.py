@@ -249,3 +249,31 @@ def test_refreshing_one_source_brings_only_its_events(spark):
         F.col("snapshot_date").isin(new))
     want = _bag(diff.diff_all_pairs(kept.unionByName(loaded), rules).where(touches))
     assert _bag(queries.refresh_source(spark, root)) == want and want
+
+
+@pytest.mark.parametrize("stopped_at", [None, "rediff_dates", "update_merged"])
+def test_withdrawn_release_leaves_no_trace_even_after_a_stop(spark, monkeypatch, stopped_at):
+    rows = [(source, f"{year}-01-01", code, "NL", f"City {year}", None, None, None)
+            for source, year, code in [
+                ("nar", 2021, "A1A1A1"), ("nar", 2021, "A1A1B2"), ("nar", 2022, "A1A1A1"),
+                ("nar", 2023, "A1A1A1"), ("nar", 2023, "A1A1B2"), ("geocoder", 2023, "A1A1C3")]]
+    rules, faulty = rule_set(spark), datetime.date(2022, 1, 1)
+    stores = []
+    for kept in (rows, [r for r in rows if r[1] != "2022-01-01"]):
+        store = _store(spark)
+        store.import_tables(snapshots(spark, kept))
+        jobs.diff_merged(store, rules)
+        stores.append(store)
+    store, never = stores
+    if stopped_at:
+        def stop(*args, **kwargs):
+            raise RuntimeError("stopped")
+        with monkeypatch.context() as patch:
+            patch.setattr(jobs, stopped_at, stop)
+            with pytest.raises(RuntimeError):
+                jobs.withdraw_release(store, rules, "nar", faulty)
+    for _ in range(2):
+        jobs.withdraw_release(store, rules, "nar", faulty)
+        for table in (Store.snapshots, Store.changes, Store.summary):
+            assert _bag(table(store)) == _bag(table(never))
+        assert not store.underived()
