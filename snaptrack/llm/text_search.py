@@ -1,14 +1,17 @@
 """Exact top-k search by BM25, with whole documents as queries.
 
-Queries are taken in blocks of bounded size, and every block goes to all shards. A shard indexes
-the block's words: its documents by word, and for every word the largest score in each run of
-neighbouring documents. A query adds these maxima up to a bound for each run, scores the runs from
-the highest bound down, and stops where no bound exceeds its k-th best score so far. Document
-counts and the mean length come from the whole corpus, so scores are the same in every shard and
-the merged result is exact.
+The corpus is indexed once, in shards of some thousand documents, and the index is stored in the
+shared work folder. Every block of queries then visits all shards. A shard answers a query by weak-AND
+pruning: it reads the postings of the query's most telling words first, until the words left over
+could not lift a document without any of them into the k best. For these left-over words it knows the
+largest score in each run of neighbouring documents; it skips every run whose documents stay below the
+k-th best score even with these maxima. Document counts and the mean length come from the whole
+corpus, so scores are the same in every shard and the merged result is exact.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case; a word counts once in
-a query. Documents and queries without words, or null, find nothing and are not found.
+a query. Documents and queries without words, or null, find nothing and are not found. Rows without
+an id take no part. Rows that share an id search as one query, with the words of all of them, and don't
+find each other.
 """
 
 from __future__ import annotations
@@ -16,28 +19,36 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from snaptrack.llm.text_arrays import flat_bytes, word_ids
+from snaptrack.llm.storage import stored
+from snaptrack.llm.text_arrays import blocks, word_ids
 
 K1, B = 1.2, 0.75
-QUERIES_AT_ONCE = 4_000
+WORDS_AT_ONCE = 2_000_000   # words of a block of queries, unless one document alone has more
 SHARD_DOCS = 5_000
-RUN_DOCS = 64        # documents that share a bound
-RUNS_AT_ONCE = 16    # runs scored before the stopping rule is looked at again
+RUN_DOCS = 16               # documents that share a bound
+FIRST_POSTINGS = 16_000     # read before the first look at the k-th best score
+
+# One row for each shard; every column is a numpy array.
+INDEX = {"ids": np.int64, "sizes": np.int32, "words": np.uint64, "begin": np.int32,
+         "docs": np.int16, "counts": np.int32}
 
 
 def _counted(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Text number, word and count of every distinct word of each text; words in each text."""
-    data, starts = flat_bytes(texts)
-    words, before = word_ids(data, starts)
-    sizes = np.diff(before)
+    """Text number, word and count of every distinct word of each text, by word; words in each text."""
+    found = [np.empty(0, np.uint64)]
+    sizes = [np.empty(0, np.int64)]
+    for _, _, data, starts in blocks(texts):
+        words, before = word_ids(data, starts)
+        found.append(words)
+        sizes.append(np.diff(before))
+    words, sizes = np.concatenate(found), np.concatenate(sizes)
     text = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort((text, words))
+    order = np.argsort(words, kind="stable")
     words, text = words[order], text[order]
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (text[1:] != text[:-1])
@@ -45,88 +56,158 @@ def _counted(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return text[first], words[first], np.diff(np.append(first, len(words))), sizes
 
 
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(new)
+
+
+def _spans(begin: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """All places from ``begin[c]`` up to ``begin[c + 1]``, for each chosen ``c`` in turn."""
+    size = begin[chosen + 1] - begin[chosen]
+    ends = np.cumsum(size)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin[chosen] - ends + size, size)
+
+
+def index_documents(docs: DataFrame) -> DataFrame:
+    """The stored index of ``docs`` (``doc_id, text``): the postings of each shard by word."""
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), SHARD_DOCS):
+                part = batch.slice(at, SHARD_DOCS)
+                text, word, count, sizes = _counted(part["text"])
+                first = _starts(word)
+                arrays = {"ids": part["doc_id"].to_numpy(), "sizes": sizes, "words": word[first],
+                          "begin": np.append(first, len(word)), "docs": text, "counts": count}
+                yield pa.RecordBatch.from_pydict(
+                    {name: pa.array([arrays[name].astype(kind).tobytes()], pa.binary())
+                     for name, kind in INDEX.items()})
+
+    known = docs.filter(F.col("doc_id").isNotNull())
+    return stored(known.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        indexed, ", ".join(f"{name} binary" for name in INDEX)), "search-index")
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    for batch in batches:
+        for row in range(len(batch)):
+            yield {name: np.frombuffer(batch[name][row].as_buffer(), INDEX[name])
+                   for name in batch.schema.names}
+
+
+def score_step(weight: np.ndarray, words: int) -> float:
+    """The unit of scores: sums of up to ``words`` multiples of it are exact in any order.
+
+    Equal documents therefore score the same in every shard, and bounds hold without a margin.
+    """
+    return 2.0 ** (np.ceil(np.log2(weight.max() * (K1 + 1) * words)) - 52)
+
+
 class Shard:
-    """Postings of the wanted words, sorted by word and document."""
-
-    def __init__(self, texts: pa.Array, wanted: np.ndarray, weight: np.ndarray, mean: float):
-        text, word, count, sizes = _counted(texts)
-        place = np.minimum(np.searchsorted(wanted, word), len(wanted) - 1)
-        known = wanted[place] == word
-        self.doc, place, count = text[known], place[known], count[known]
-        self.score = weight[place] * count * (K1 + 1) / (
-            count + K1 * (1 - B + B * sizes[self.doc] / mean))
-        self.begin = np.searchsorted(place, np.arange(len(wanted) + 1))
-        # One maximum for each word and run of documents.
-        run = place * (len(texts) // RUN_DOCS + 1) + self.doc // RUN_DOCS
-        first = np.flatnonzero(np.diff(run, prepend=-1))
-        self.most = np.maximum.reduceat(self.score, first) if len(first) else self.score
-        self.run = self.doc[first] // RUN_DOCS
-        self.run_begin = np.searchsorted(place[first], np.arange(len(wanted) + 1))
-        self.docs = len(texts)
+    """The postings of the wanted words in one shard, ready to be searched."""
+
+    def __init__(self, index: dict[str, np.ndarray], wanted: np.ndarray, weight: np.ndarray,
+                 mean: float, step: float):
+        place = np.minimum(np.searchsorted(wanted, index["words"]), len(wanted) - 1)
+        known = np.flatnonzero(wanted[place] == index["words"])
+        self.word = np.full(len(wanted), -1)
+        self.word[place[known]] = np.arange(len(known))
+        own = _spans(index["begin"].astype(np.int64), known)
+        sizes = np.diff(index["begin"])[known]
+        word, self.doc = np.repeat(np.arange(len(known)), sizes), index["docs"][own].astype(np.int64)
+        count = index["counts"][own]
+        score = weight[place[known]][word] * count * (K1 + 1) / (
+            count + K1 * (1 - B + B * index["sizes"][self.doc] / mean))
+        self.score = np.rint(score / step) * step
+        self.docs = len(index["sizes"])
+        self.begin = np.append(0, np.cumsum(sizes))
+        # Every word's postings fall into runs of documents, each with its largest score.
+        runs = self.docs // RUN_DOCS + 1
+        first = _starts(word * runs + self.doc // RUN_DOCS)
+        self.run, self.run_start = self.doc[first] // RUN_DOCS, np.append(first, len(word))
+        self.run_begin = np.searchsorted(first, self.begin)
+        self.run_most = np.maximum.reduceat(self.score, first) if len(first) else self.score
+        self.most = (np.maximum.reduceat(self.score, self.begin[:-1]) if len(known)
+                     else self.score)
+        self.postings_read = 0
+
+    def _sums(self, postings: np.ndarray) -> np.ndarray:
+        self.postings_read += len(postings)
+        return np.bincount(self.doc[postings], self.score[postings], self.docs)
 
     def search(self, words: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Documents that score ``least`` or more, all of the ``k`` best among them."""
-        join = lambda begin: np.concatenate([np.arange(begin[w], begin[w + 1]) for w in words])
-        runs, own = join(self.run_begin), join(self.begin)
-        bound = np.bincount(self.run[runs], self.most[runs], self.docs // RUN_DOCS + 1)
-        doc, score = self.doc[own], self.score[own]
-        total, order = np.zeros(self.docs), np.argsort(-bound)
-        for at in range(0, len(order), RUNS_AT_ONCE):
-            # Bounds and scores add up in another order; leave room for rounding.
-            if bound[order[at]] * (1 + 1e-9) < max(least, 1e-300):
-                break
-            chosen = np.zeros(len(bound), bool)
-            chosen[order[at:at + RUNS_AT_ONCE]] = True
-            inside = chosen[doc // RUN_DOCS]
-            total += np.bincount(doc[inside], score[inside], self.docs)
-            if self.docs > k:
-                least = max(least, np.partition(total, -k)[-k])
-        found = np.flatnonzero((total >= least) & (total > 0))
+        """Documents that score ``least`` or more, all of the ``k`` best among them.
+
+        ``words`` are places in the wanted words.
+        """
+        words = self.word[words]
+        words = words[words >= 0]
+        telling = words[np.argsort(-self.most[words], kind="stable")]
+        # What the words from each place on can add to a score at most.
+        left = np.append(np.cumsum(self.most[telling][::-1])[::-1], 0.0)
+        ends = np.cumsum(self.begin[telling + 1] - self.begin[telling])
+        total, read, goal = np.zeros(self.docs), 0, FIRST_POSTINGS
+        while read < len(telling) and left[read] >= least:
+            upto = max(read + 1, int(np.searchsorted(ends, goal, "right")))
+            total += self._sums(_spans(self.begin, telling[read:upto]))
+            read, goal = upto, 2 * int(ends[upto - 1])
+            least = self._raised(least, total, k)
+        rest = telling[read:]
+        if len(rest):
+            entries = _spans(self.run_begin, rest)
+            bound = np.bincount(self.run[entries], self.run_most[entries],
+                                self.docs // RUN_DOCS + 1)
+            reach = total + np.repeat(bound, RUN_DOCS)[:self.docs]
+            open_runs = np.zeros(len(bound), bool)
+            open_runs[np.flatnonzero((total > 0) & (reach >= least)) // RUN_DOCS] = True
+            total += self._sums(_spans(self.run_start, entries[open_runs[self.run[entries]]]))
+            least = self._raised(least, total, k)
+        found = np.flatnonzero((total > 0) & (total >= least))
         return found, total[found]
 
+    def _raised(self, least: float, total: np.ndarray, k: int) -> float:
+        return max(least, np.partition(total, -k)[-k]) if self.docs > k else least
+
 
-def _search_block(docs: DataFrame, queries: pd.DataFrame, k: int) -> DataFrame:
-    by_query = {int(q): np.unique(np.array(w, np.int64).view(np.uint64))
-                for q, w in zip(queries["query_id"], queries["words"])}
-    wanted = np.unique(np.concatenate(list(by_query.values())))
+def _search_block(index: DataFrame, queries: dict[int, np.ndarray], k: int) -> DataFrame:
+    wanted = np.unique(np.concatenate(list(queries.values())))
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, held, words = 0, np.zeros(len(wanted), np.int64), 0
-        for batch in batches:
-            for at in range(0, len(batch), SHARD_DOCS):
-                _, word, _, sizes = _counted(batch["text"].slice(at, SHARD_DOCS))
-                place = np.minimum(np.searchsorted(wanted, word), len(wanted) - 1)
-                held += np.bincount(place[wanted[place] == word], minlength=len(wanted))
-                docs, words = docs + int((sizes > 0).sum()), words + int(sizes.sum())
+        for shard in _shards(batches):
+            place = np.minimum(np.searchsorted(wanted, shard["words"]), len(wanted) - 1)
+            known = wanted[place] == shard["words"]
+            held[place[known]] += np.diff(shard["begin"])[known]
+            docs, words = docs + int((shard["sizes"] > 0).sum()), words + int(shard["sizes"].sum())
         place = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate([[-1, -2], place])),
              pa.array(np.concatenate([[docs, words], held[place]]))], ["place", "held"])
 
-    totals = (docs.select("text").mapInArrow(counted, "place long, held long")
+    totals = (index.select("sizes", "words", "begin").mapInArrow(counted, "place long, held long")
               .groupBy("place").agg(F.sum("held").alias("held")).toPandas()
               .set_index("place")["held"])
     held = totals.reindex(np.arange(len(wanted)), fill_value=0).to_numpy()
     weight = np.log(1 + (totals[-1] - held + 0.5) / (held + 0.5))
     mean = totals[-2] / max(totals[-1], 1)
-    places = {q: np.searchsorted(wanted, words) for q, words in by_query.items()}
+    step = score_step(weight, max(map(len, queries.values())))
+    places = {q: np.searchsorted(wanted, words).astype(np.int32) for q, words in queries.items()}
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = {q: (np.empty(0, np.int64), np.empty(0)) for q in places}
-        for batch in batches:
-            for at in range(0, len(batch), SHARD_DOCS):
-                part = batch.slice(at, SHARD_DOCS)
-                ids = part["doc_id"].to_numpy()
-                shard = Shard(part["text"], wanted, weight, mean)
-                for query, words in places.items():
-                    own_ids, own = best[query]
-                    # One more than k, as the query may find itself.
-                    found, score = shard.search(words, k + 1, own[k - 1] if len(own) >= k else 0.0)
-                    other = ids[found] != query
-                    own_ids = np.concatenate([own_ids, ids[found][other]])
-                    own = np.concatenate([own, score[other]])
-                    order = np.lexsort((own_ids, -own))[:k]
-                    best[query] = own_ids[order], own[order]
+        for index in _shards(batches):
+            shard = Shard(index, wanted, weight, mean, step)
+            for query, words in places.items():
+                own_ids, own = best[query]
+                # More than k, as the query finds its own rows.
+                itself = int((index["ids"] == query).sum())
+                found, score = shard.search(words, k + itself, own[k - 1] if len(own) >= k else 0.0)
+                other = index["ids"][found] != query
+                own_ids = np.concatenate([own_ids, index["ids"][found][other]])
+                own = np.concatenate([own, score[other]])
+                order = np.lexsort((own_ids, -own))[:k]
+                best[query] = own_ids[order], own[order]
         sizes = [len(own) for own, _ in best.values()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.repeat(np.array(list(best), np.int64), sizes)),
@@ -134,8 +215,7 @@ def _search_block(docs: DataFrame, queries: pd.DataFrame, k: int) -> DataFrame:
              pa.array(np.concatenate([own for _, own in best.values()]))],
             ["query_id", "doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        searched, "query_id long, doc_id long, score double")
+    return index.mapInArrow(searched, "query_id long, doc_id long, score double")
 
 
 def similar_documents(docs: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
@@ -152,15 +232,23 @@ def similar_documents(docs: DataFrame, is_query: Column, k: int = 10) -> DataFra
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                         pa.array(word[order].view(np.int64)))
 
-    queries = (docs.filter(is_query).select(F.col("doc_id").alias("query_id"),
-                                            words_of("text").alias("words"))
-               .filter(F.size("words") > 0))
-    blocks = max(1, -(-queries.count() // QUERIES_AT_ONCE))
+    queries = stored(docs.filter(is_query & F.col("doc_id").isNotNull())
+                     .select(F.col("doc_id").cast("long").alias("query_id"),
+                             words_of("text").alias("words"))
+                     .filter(F.size("words") > 0), "search-queries")
+    index = index_documents(docs)
+    words = queries.agg(F.sum(F.size("words"))).first()[0] or 0
+    parts = -(-words // WORDS_AT_ONCE)
     found = docs.sparkSession.createDataFrame([], "query_id long, doc_id long, score double")
-    for block in range(blocks):
-        own = queries.filter(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toPandas()
-        if len(own):
-            found = found.union(_search_block(docs, own, k))
+    for part in range(parts):
+        block = {}
+        for row in queries.filter(F.pmod(F.xxhash64("query_id"), F.lit(parts)) == part).toArrow(
+                ).to_batches():
+            for query, own in zip(row["query_id"].to_pylist(), row["words"]):
+                own = own.values.to_numpy().view(np.uint64)
+                block[query] = np.union1d(block.get(query, own), own)
+        if block:
+            found = found.union(_search_block(index, block, k))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "doc_id", "score"))

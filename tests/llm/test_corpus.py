@@ -155,7 +155,7 @@ def test_search_matches_brute_force(spark, texts):
                  for i, c in counts.items() if i != query}
         best = sorted((round(-s, 9), i) for i, s in score.items() if s > 0)[:3]
         found = sorted((r for r in rows if r.query_id == query), key=lambda r: r["rank"])
-        assert [round(-r.score, 9) for r in found] == [s for s, _ in best]
+        assert [(round(-r.score, 9), r.doc_id) for r in found] == best
 
 
 def test_vectors_are_found_with_ties_and_odd_rows(spark):
