@@ -170,6 +170,34 @@ def strip_accents(c) -> Column:
     return F.regexp_replace(F.translate(col_of(c), src, dst), r"\p{Mn}", "")
 
 
+def _decoded(c: Column) -> Column:
+    """The text that the characters of ``c`` encode, taken as Latin-1 bytes; else null.
+
+    Null unless ``c`` has a character above U+007F, none above U+00FF, and its bytes are UTF-8.
+    """
+    latin1 = F.when(c.rlike(r"^[\x00-\xFF]*[\x80-\xFF][\x00-\xFF]*$"), c)
+    return F.try_validate_utf8(F.encode(latin1, "ISO-8859-1").cast("string"))
+
+
+def repair_encoding(c) -> Column:
+    """Undo the reading of UTF-8 as Latin-1, however often it happened; other text is kept.
+
+    Lower-casing may have changed the first byte of a character, so text that can't be decoded as it
+    stands is tried again with these letters capitalised.
+    """
+    def once(text: Column) -> Column:
+        raised = text
+        for low, high in ["âÂ", "ãÃ", "äÄ", "åÅ"]:
+            raised = F.regexp_replace(raised, low + r"(?=[\x80-\xBF])", high)
+        return F.coalesce(_decoded(text), _decoded(raised), text)
+
+    c = col_of(c)
+    # Each step at least halves the characters above U+007F, so these are enough.
+    steps = F.sequence(F.lit(1), F.ceil(F.log2(F.length(c) + 1.0)).cast("int") + 1)
+    return F.when(c.rlike(r"[\x80-\xFF]"),
+                  F.aggregate(steps, c, lambda text, _: once(text))).otherwise(c)
+
+
 def name_key(c) -> Column:
     """Match key for city names against rename and boundary rules.
 

@@ -31,6 +31,7 @@ from snaptrack.operators.classify import backfill_subtypes
 from snaptrack.operators.diff import diff_snapshots, events_from_calendar, pair_counts
 from snaptrack.operators.lifecycle import lifecycle_summary
 from snaptrack.operators.merge import merge_snapshots
+from snaptrack.operators.repairs import count_repairs, repair_names
 from snaptrack.operators.reports import (added_feed, city_change_feed, headline_summary,
                                          load_audit, province_pivot, removed_feed, timeline_pivot)
 from snaptrack.plans.store import Store
@@ -483,6 +484,29 @@ def withdraw_release(store: Store, rules: RuleSet, source: str, date: datetime.d
     return store.changes().where(F.col("source_type") == source)
 
 
+def repair_encoding(store: Store, rules: RuleSet) -> DataFrame:
+    """Make mis-decoded names in the store readable and derive events, merge and summary anew.
+
+    Returns the number of repaired names per source and date. Only snapshots that hold such names are
+    written again. They count as underived until all is up to date, so running this again after a
+    stop, or the next refresh, completes what is missing.
+    """
+    snaps = store.snapshots().where(F.col("source_type") != "merged")
+    repairs = count_repairs(snaps).collect()
+    report = store.spark.createDataFrame(
+        repairs, "source_type string, snapshot_date date, cities long, csds long")
+    store.mark_underived(store.underived() | {(r["source_type"], r["snapshot_date"])
+                                              for r in repairs})
+    if repairs:
+        store.replace_snapshots(repair_names(snaps).join(
+            F.broadcast(report), ["source_type", "snapshot_date"], "left_semi"))
+    build_merged(store)
+    diff_all_sources(store, rules)
+    rebuild_summary(store)
+    store.mark_underived(set())
+    return report
+
+
 def _rebuild(store: Store, raw: RawTables, rules: RuleSet, sources: list[str],
              everything: bool, finished: list[str]) -> None:
     """Empty the sources, load them again and derive all that depends on them.

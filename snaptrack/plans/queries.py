@@ -502,3 +502,10 @@ def withdraw_release(spark: SparkSession, root: str) -> DataFrame:
     """The address register's events after its release of December 2022 was taken back."""
     store = _filled_store(spark, root, "withdraw", changes=True)
     return jobs.withdraw_release(store, rules_of(spark, root), "nar", datetime.date(2022, 12, 1))
+
+
+def repair_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """The stored snapshots after names read in the wrong encoding were repaired."""
+    store = _filled_store(spark, root, "repair-encoding", changes=True)
+    jobs.repair_encoding(store, rules_of(spark, root))
+    return store.snapshots().where(F.col("source_type") != "merged")
