@@ -24,21 +24,26 @@ meet unless most of their text is shared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+from pyspark.sql import Window, WindowSpec
 
 from snaptrack.llm.components import connected_components
-from snaptrack.llm.storage import stored
+from snaptrack.llm.storage import scratch, stored
 from snaptrack.llm.text_arrays import STEP, blocks, mixed, word_ids
 
 # Every round takes this many times as many pivots in the regions that are still open.
 PIVOT_GROWTH = 8
 SKETCH_BITS = 512
+SETS_AT_ONCE = 500       # held in memory by a task
+PAIRS_AT_ONCE = 250_000  # whose texts are on disk together
+
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -99,17 +104,55 @@ def sketch(own: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
-def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The exact similarity of each pair of ids ``a`` and ``b``.
+def distinct_region(doc_id: Column, region: WindowSpec) -> Column:
+    """A number that regions have in common if they hold the same documents.
+
+    If others ever share it, their members just meet in one larger region.
+    """
+    return F.xxhash64(F.count("*").over(region), F.min(doc_id).over(region),
+                      F.max(doc_id).over(region), F.bit_xor(F.xxhash64(doc_id)).over(region))
+
+
+def _measured(pairs: DataFrame, docs: DataFrame, words: int, store: Store) -> DataFrame:
+    """How many ``words``-grams both and either of the texts ``a`` and ``b`` of each pair have.
 
-    Each side fetches its own sets before the two meet, so only sets that are needed move.
+    Texts are moved instead of their sets, which take more room, and only those of some pairs at
+    a time.
     """
-    left, right = (pairs.join(sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(name)),
-                              c) for c, name in (("a", "own"), ("b", "other")))
-    both = F.size(F.array_intersect("own", "other"))
-    return (left.join(right, ["a", "b"])
-            .select("a", "b", both.alias("both"),
-                    (F.size("own") + F.size("other") - both).alias("either")))
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), SETS_AT_ONCE):
+                part = batch.slice(at, SETS_AT_ONCE)
+                both, total = [], []
+                for own, other in zip(shingle_sets(part["own"], words),
+                                      shingle_sets(part["other"], words)):
+                    both.append(len(np.intersect1d(own, other, assume_unique=True)))
+                    total.append(len(own) + len(other))
+                both = np.array(both, np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [part["a"], part["b"], pa.array(both), pa.array(np.array(total) - both)],
+                    ["a", "b", "both", "either"])
+
+    parts = max(1, -(-pairs.count() // PAIRS_AT_ONCE))
+    part = F.pmod(F.xxhash64("a", "b"), F.lit(parts))
+    measured = []
+    for k in range(parts):
+        # Written first, so that its size is known: only texts that are compared have to move.
+        chosen = pairs if parts == 1 else store(pairs.filter(part == k), "pairs")
+        measured.append(store(_with_texts(chosen, docs, store).mapInArrow(
+            compared, "a long, b long, both long, either long"), "measured"))
+    return reduce(DataFrame.union, measured)
+
+
+def _with_texts(pairs: DataFrame, docs: DataFrame, store: Store) -> DataFrame:
+    """Each pair ``a, b`` with its texts ``own`` and ``other``."""
+    needed = store(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "needed")
+    texts = docs.join(needed, "doc_id", "left_semi")
+    # A pivot's text moves once, however many others are compared with it.
+    own = texts.join(pairs.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    others = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
+    return others.join(own.select(F.col("doc_id").alias("a"), F.col("text").alias("own")),
+                       "a").select("a", "b", "own", "other")
 
 
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -119,30 +162,28 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     ``percent`` / 100 or more; a component is named after its smallest ``doc_id``. Documents
     without words are linked to nothing.
     """
+    with scratch() as store:
+        return stored(_components(docs.select("doc_id", "text"), words, percent, store),
+                      "similar-documents")
+
+
+def _components(docs: DataFrame, words: int, percent: int, store: Store) -> DataFrame:
     similarity = percent / 100
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch["text"], words))
-            if sets:
+            for at in range(0, len(batch), SETS_AT_ONCE):
+                part = batch.slice(at, SETS_AT_ONCE)
+                sets = list(shingle_sets(part["text"], words))
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"], pa.array([len(own) for own in sets], pa.int64()),
+                    part["doc_id"], pa.array([len(own) for own in sets], pa.int64()),
                     pa.array(np.array([mixed(own).sum(dtype=np.uint64) for own in sets],
                                       np.uint64).view(np.int64)),
                     _lists([region_keys(own, similarity) for own in sets]),
                     _lists([sketch(own) for own in sets])],
                     ["doc_id", "n_shingles", "content", "regions", "sketch"])
 
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], _lists(list(shingle_sets(part["text"], words)))],
-                    ["doc_id", "shingles"])
-
-    docs = docs.select("doc_id", "text")
-    described_docs = stored(docs.mapInArrow(
+    described_docs = store(docs.mapInArrow(
         described, "doc_id long, n_shingles long, content long, regions array<long>, "
         "sketch array<long>"), "sets")
     equal = (described_docs.filter("n_shingles > 0").groupBy("n_shingles", "content")
@@ -151,8 +192,11 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     members = (
         described_docs.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
         .select("doc_id", F.col("n_shingles").alias("size"), F.explode("regions").alias("region"))
-        .withColumn("others", F.count("*").over(region) - 1).filter("others > 0"))
-    members = stored(members, "regions")
+        .withColumn("others", F.count("*").over(region) - 1)
+        .withColumn("same", distinct_region(F.col("doc_id"), region)).filter("others > 0"))
+    # Similar texts share most of their parts: regions with the same members become one.
+    members = store(members.groupBy("doc_id", "size", F.col("same").alias("region"))
+                    .agg(F.sum("others").alias("others")), "regions")
     # The text that copies derive from shares the most parts with the others: a good pivot.
     shared = members.groupBy("doc_id").agg(F.sum("others").alias("shared"))
     # Most sets share no region; sketches are fetched only for those that do.
@@ -160,8 +204,6 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     members = (members.drop("others").join(fetched, "doc_id")
                .withColumn("distance", F.lit(None).cast("double"))
                .withColumn("group", F.col("doc_id")))
-    sets = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-                  .mapInArrow(shingled, "doc_id long, shingles array<long>"), "shingles")
 
     links, groups, pivots = None, None, 1
     similar = (F.least("size", "pivot_size") * 100 >= percent * F.greatest("size", "pivot_size"))
@@ -171,7 +213,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     possible = changed * (100 + percent) <= (F.col("size") + F.col("pivot_size")) * (100 - percent)
     within = F.abs(F.col("distance") - F.col("pivot_distance")) <= 1 - similarity + 1e-9
     while True:
-        members = stored(
+        members = store(
             members.withColumn("linked", F.min("group").over(region) == F.max("group").over(region))
             .filter("not linked").drop("linked").withColumn("place", F.row_number().over(
                 region.orderBy(F.desc("shared"), "doc_id"))), "regions")
@@ -184,11 +226,10 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                  .filter("place > pivot_place and group != pivot_group")
                  .filter(similar & F.coalesce(within, F.lit(True)) & possible)
                  .select(F.col("pivot_doc_id").alias("a"), F.col("doc_id").alias("b")))
-        # Written first, so that their size is known when the sets are fetched.
-        measured = stored(_measured(stored(pairs.distinct(), "pairs"), sets), "measured")
+        measured = _measured(store(pairs.distinct(), "pairs"), docs, words, store)
         found = measured.filter(F.col("both") * 100 >= F.col("either") * percent).select("a", "b")
         links = found if links is None else links.union(found)
-        groups = connected_components(links)
+        groups = connected_components(links, store)
         # These pivots are done with; the others keep their distance to the first.
         members = (members.filter(F.col("place") > pivots)
                    .join(pivot.filter("pivot_place = 1")

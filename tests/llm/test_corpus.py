@@ -11,11 +11,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from snaptrack.llm import (byte_bpe, jaccard_join, main_text, packing, pseudonyms, repeated_text,
                            text_search, toxicity, url_trust, vector_tree)
+from snaptrack.session import checkpoint_root
 
 WORDS = [a + b for a in "ba de ki lo mu na po re si tu".split() for b in "n r s t x".split()]
 
@@ -68,6 +70,31 @@ def test_similar_documents_match_brute_force(spark, texts, words, percent):
     assert component[3] == 3 and component[7] == component[8] == 7 and component[9] == 9
 
 
+def test_similar_documents_leave_only_their_result_on_disk(spark):
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[:k] + ["changed"] + words[k + 1:]) for k in range(0, 400, 40)]
+    before = set(os.listdir(checkpoint_root(spark).removeprefix("file:")))
+    found = jaccard_join.jaccard_components(frame(spark, texts), 4, 85)
+    left = set(os.listdir(checkpoint_root(spark).removeprefix("file:"))) - before
+    assert [name.rsplit("-", 1)[0] for name in left] == ["similar-documents"]
+    assert {r.component_id for r in found.collect()} == {0}
+
+
+def test_similar_documents_are_the_same_if_pairs_are_compared_in_parts(spark, texts, monkeypatch):
+    whole = jaccard_join.jaccard_components(frame(spark, texts), 4, 85).collect()
+    monkeypatch.setattr(jaccard_join, "PAIRS_AT_ONCE", 2)
+    assert sorted(jaccard_join.jaccard_components(frame(spark, texts), 4, 85).collect()) == sorted(whole)
+
+
+def test_regions_with_the_same_members_become_one(spark):
+    rows = [(doc, region) for region in range(50) for doc in (1, 2)] + [(1, 99), (3, 99)]
+    regions = spark.createDataFrame(rows, "doc_id long, region long").select(
+        "region", jaccard_join.distinct_region(F.col("doc_id"), Window.partitionBy("region"))
+        .alias("same"))
+    same = {r.region: r.same for r in regions.collect()}
+    assert len({same[region] for region in range(50)}) == 1 and same[99] != same[0]
+
+
 def test_sketches_never_differ_more_than_their_sets():
     rng = np.random.default_rng(5)
     for size in (1, 40, 700, 9000):
