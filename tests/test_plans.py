@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 from collections import Counter
 
 from snaptrack.operators import diff, merge
+from snaptrack.operators.addresses import geocode_addresses
 from snaptrack.plans.store import Store
 from snaptrack.sources import tables
 from tests.conftest import data_dir
@@ -35,3 +37,20 @@ def test_results_do_not_depend_on_partition_count(spark):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert results[0] == results[1]
+
+
+def test_geocoded_lines_are_not_sorted(spark):
+    rows = spark.createDataFrame([("a/1.csv", 1, "K1A 0B1"), ("a/1.csv", 2, None)],
+                                 "file_path string, line_no long, mail_postal_code string")
+    snaps = spark.createDataFrame(
+        [("K1A0B1", datetime.date(2024, 1, 1), "geocoder", 45.0, -75.0)], "postal_code string, "
+        "snapshot_date date, source_type string, latitude double, longitude double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        found = geocode_addresses(rows, snaps)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" in plan
+        assert {r.line_no: r.matched_by for r in found.collect()} == {1: "code", 2: "none"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
