@@ -42,6 +42,7 @@ PIVOT_GROWTH = 8
 SKETCH_BITS = 512
 SETS_AT_ONCE = 500       # held in memory by a task
 PAIRS_AT_ONCE = 250_000  # whose texts are on disk together
+REGION_SLICES = 4        # shuffled one after the other: all regions take more room than the texts
 
 Store = Callable[[DataFrame, str], DataFrame]
 
@@ -98,6 +99,18 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
         np.concatenate(arrays).astype(np.uint64).view(np.int64)))
 
 
+def sliced(arrays: list[np.ndarray]) -> list[pa.Array]:
+    """One column of lists for each slice; a region is in the same slice for every set."""
+    keys, owner = np.concatenate(arrays), np.repeat(np.arange(len(arrays)), [*map(len, arrays)])
+    place, columns = keys % np.uint64(REGION_SLICES), []
+    for k in range(REGION_SLICES):
+        own = place == k
+        ends = np.cumsum(np.append(0, np.bincount(owner[own], minlength=len(arrays))))
+        columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                                pa.array(keys[own].view(np.int64))))
+    return columns
+
+
 def sketch(own: np.ndarray) -> np.ndarray:
     """For every bit, whether an odd number of the set's elements falls on it, as 64-bit words."""
     odd = np.bincount((own % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
@@ -167,8 +180,10 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                       "similar-documents")
 
 
-def _components(docs: DataFrame, words: int, percent: int, store: Store) -> DataFrame:
-    similarity = percent / 100
+def _described(docs: DataFrame, words: int, similarity: float,
+               store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents' sets, the first document of each distinct set, and the regions' members."""
+    slices = [f"regions_{k}" for k in range(REGION_SLICES)]
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,24 +194,36 @@ def _components(docs: DataFrame, words: int, percent: int, store: Store) -> Data
                     part["doc_id"], pa.array([len(own) for own in sets], pa.int64()),
                     pa.array(np.array([mixed(own).sum(dtype=np.uint64) for own in sets],
                                       np.uint64).view(np.int64)),
-                    _lists([region_keys(own, similarity) for own in sets]),
-                    _lists([sketch(own) for own in sets])],
-                    ["doc_id", "n_shingles", "content", "regions", "sketch"])
-
-    described_docs = store(docs.mapInArrow(
-        described, "doc_id long, n_shingles long, content long, regions array<long>, "
-        "sketch array<long>"), "sets")
-    equal = (described_docs.filter("n_shingles > 0").groupBy("n_shingles", "content")
-             .agg(F.min("doc_id").alias("first")))
+                    _lists([sketch(own) for own in sets]),
+                    *sliced([region_keys(own, similarity) for own in sets])],
+                    ["doc_id", "n_shingles", "content", "sketch", *slices])
+
+    region = Window.partitionBy("region")
+    with scratch() as brief:
+        whole = brief(docs.mapInArrow(
+            described, "doc_id long, n_shingles long, content long, sketch array<long>, "
+            + ", ".join(f"{name} array<long>" for name in slices)), "sets")
+        sets = store(whole.drop(*slices), "sets")
+        equal = store(sets.filter("n_shingles > 0").groupBy("n_shingles", "content")
+                      .agg(F.min("doc_id").alias("first")), "equal")
+        shared = [brief(
+            whole.select("doc_id", F.col("n_shingles").alias("size"), name)
+            .join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+            .select("doc_id", "size", F.explode(name).alias("region"))
+            .withColumn("others", F.count("*").over(region) - 1)
+            .withColumn("same", distinct_region(F.col("doc_id"), region))
+            .filter("others > 0").drop("region"), "regions") for name in slices]
+        # Similar texts share most of their parts: regions with the same members become one.
+        members = store(reduce(DataFrame.union, shared)
+                        .groupBy("doc_id", "size", F.col("same").alias("region"))
+                        .agg(F.sum("others").alias("others")), "regions")
+    return sets, equal, members
+
+
+def _components(docs: DataFrame, words: int, percent: int, store: Store) -> DataFrame:
+    similarity = percent / 100
+    described_docs, equal, members = _described(docs, words, similarity, store)
     region = Window.partitionBy("region")
-    members = (
-        described_docs.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-        .select("doc_id", F.col("n_shingles").alias("size"), F.explode("regions").alias("region"))
-        .withColumn("others", F.count("*").over(region) - 1)
-        .withColumn("same", distinct_region(F.col("doc_id"), region)).filter("others > 0"))
-    # Similar texts share most of their parts: regions with the same members become one.
-    members = store(members.groupBy("doc_id", "size", F.col("same").alias("region"))
-                    .agg(F.sum("others").alias("others")), "regions")
     # The text that copies derive from shares the most parts with the others: a good pivot.
     shared = members.groupBy("doc_id").agg(F.sum("others").alias("shared"))
     # Most sets share no region; sketches are fetched only for those that do.

@@ -149,7 +149,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096,
     Adds ``sequence_id`` and ``offset`` to ``PIECES``; offsets run from 0 without gaps. Documents
     without an id are packed too.
     """
-    pieces = stored(cut_documents(docs, tokenizer, capacity, end_id), "pieces")
+    pieces = stored(cut_documents(docs, tokenizer, capacity, end_id), "pieces", texts=True)
     shards = max(1, -(-pieces.count() // PIECES_PER_SHARD))
 
     def pack(shard: pd.DataFrame) -> pd.DataFrame:

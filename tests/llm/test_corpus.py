@@ -10,6 +10,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from snaptrack.llm import (byte_bpe, jaccard_join, main_text, packing, pseudonyms, repeated_text,
                            text_search, toxicity, url_trust, vector_tree)
+from snaptrack.llm.storage import stored
 from snaptrack.session import checkpoint_root
 
 WORDS = [a + b for a in "ba de ki lo mu na po re si tu".split() for b in "n r s t x".split()]
@@ -95,6 +97,25 @@ def test_regions_with_the_same_members_become_one(spark):
     assert len({same[region] for region in range(50)}) == 1 and same[99] != same[0]
 
 
+def test_every_region_is_in_one_slice():
+    sets = [np.array(keys, np.uint64) for keys in ([5, 2**63 + 1, 6, 7], [], [6, 5, 12])]
+    columns = [column.to_pylist() for column in jaccard_join.sliced(sets)]
+    assert len(columns) == jaccard_join.REGION_SLICES
+    for own, parts in zip(sets, zip(*columns)):
+        assert sorted(key % 2**64 for part in parts for key in part) == sorted(own.tolist())
+    places = [{key for own in column for key in own} for column in columns]
+    assert sum(map(len, places)) == len(set().union(*places))
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": pa.array([len(batch)], pa.int64())})
+
+    rows = spark.range(0, 5000, 1, 1).mapInArrow(sizes, "rows long")
+    assert {row["rows"] for row in stored(rows, "sizes", texts=True).collect()} == {1000}
+
+
 def test_sketches_never_differ_more_than_their_sets():
     rng = np.random.default_rng(5)
     for size in (1, 40, 700, 9000):
