@@ -2,10 +2,10 @@
 
 For every date any real source has a snapshot (a *merged date*), each
 source contributes its latest snapshot on or before it; nothing expires.
-The as-of alignment runs on the bounded calendar only. The rows are then
-joined to the broadcast alignment (each snapshot row is carried to every
-merged date it covers) and reduced per ``(merged date, code)``: each field
-takes, on its own, the first non-null value by source priority. A group
+The as-of alignment runs on the bounded calendar only. The rows are dealt
+out by code, joined to the broadcast alignment (each snapshot row is carried
+to every merged date it covers) and reduced per ``(merged date, code)``: each
+field takes, on its own, the first non-null value by source priority. A group
 holds at most one row per source, so codes cannot skew it.
 """
 
@@ -60,7 +60,8 @@ def merge_snapshots(snapshots: DataFrame, priority: dict | None = None,
     aligned = cal.asof_align(snapshots)
     if from_date is not None:
         aligned = aligned.where(F.col("merged_date") >= F.lit(from_date).cast("date"))
-    rows = carried_rows(snapshots, aligned)
+    # Dealt out before they are carried: fewer rows move, and they are sorted only once.
+    rows = carried_rows(snapshots.repartition("postal_code"), aligned)
     merged = priority_coalesce(rows, ["merged_date", "postal_code"], priority=priority)
     out = merged.select("postal_code", F.col("merged_date").alias("snapshot_date"),
                         F.lit("merged").alias("source_type"), *MERGED_FIELDS)

@@ -54,3 +54,14 @@ def test_geocoded_lines_are_not_sorted(spark):
         assert {r.line_no: r.matched_by for r in found.collect()} == {1: "code", 2: "none"}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merging_moves_and_sorts_rows_once(spark):
+    snaps = tables.snapshots(spark, data_dir("sf0.001"))
+    plan = _plan(merge.merge_snapshots(snaps))
+    assert plan.count("Exchange hashpartitioning(postal_code") == 1
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("- Sort [") == 1

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from snaptrack import schemas
 from snaptrack.operators import classify, ingest
 from snaptrack.plans import jobs
+from snaptrack.plans import store as store_module
 from snaptrack.plans.queries import raw_tables, rules_of
 from snaptrack.plans.store import Store
 from snaptrack.sources import tables
@@ -277,3 +278,15 @@ def test_withdrawn_release_leaves_no_trace_even_after_a_stop(spark, monkeypatch,
         for table in (Store.snapshots, Store.changes, Store.summary):
             assert _bag(table(store)) == _bag(table(never))
         assert not store.underived()
+
+
+def test_merged_snapshots_are_written_once_unless_they_are_read(spark, monkeypatch):
+    store = _store(spark)
+    store.import_tables(snapshots(spark, ROWS))
+    removed = []
+    monkeypatch.setattr(store_module, "remove_own", lambda _, path: removed.append(path))
+    assert jobs.build_merged(store) == 3 and not removed
+    merged = store.snapshots().where("source_type = 'merged'")
+    assert store.replace_source(merged.where("postal_code = 'A1A1A1'"), "merged") == 2
+    assert len(removed) == 1
+    assert store.snapshots().where("source_type <> 'merged'").count() == len(ROWS)
