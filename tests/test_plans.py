@@ -6,7 +6,7 @@ import datetime
 import tempfile
 from collections import Counter
 
-from snaptrack.operators import diff, merge
+from snaptrack.operators import diff, ingest, merge
 from snaptrack.operators.addresses import geocode_addresses
 from snaptrack.plans.store import Store
 from snaptrack.sources import tables
@@ -65,3 +65,9 @@ def test_merging_moves_and_sorts_rows_once(spark):
     plan = _plan(merge.merge_snapshots(snaps))
     assert plan.count("Exchange hashpartitioning(postal_code") == 1
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("- Sort [") == 1
+
+
+def test_rolling_up_address_lines_sorts_them_once(spark):
+    plan = _plan(ingest.rollup_addresses(
+        tables.read_table(spark, data_dir("sf0.001"), "address_rows")))
+    assert plan.count("Exchange hashpartitioning") == 2 and plan.count("- Sort [") == 1
