@@ -11,7 +11,7 @@ from snaptrack.operators.addresses import geocode_addresses
 from snaptrack.plans.store import Store
 from snaptrack.sources import tables
 from tests.conftest import data_dir
-from tests.helpers import rule_set
+from tests.helpers import rule_set, snapshots
 
 
 def test_snapshot_scan_prunes_partitions(spark):
@@ -61,13 +61,21 @@ def _plan(df) -> str:
 
 
 def test_merging_moves_and_sorts_rows_once(spark):
-    snaps = tables.snapshots(spark, data_dir("sf0.001"))
-    plan = _plan(merge.merge_snapshots(snaps))
+    plan = _plan(merge.merge_snapshots(snapshots(spark, [
+        ("nar", "2022-01-01", "A1A1A1", "NL", "X", None, None, None),
+        ("geocoder", "2023-01-01", "A1A1A1", "NL", "X", None, 47.5, -52.75)])))
     assert plan.count("Exchange hashpartitioning(postal_code") == 1
     assert plan.count("Exchange hashpartitioning") == 1 and plan.count("- Sort [") == 1
 
 
 def test_rolling_up_address_lines_sorts_them_once(spark):
-    plan = _plan(ingest.rollup_addresses(
-        tables.read_table(spark, data_dir("sf0.001"), "address_rows")))
+    columns = ["file_path", "mail_postal_code", "prov_code", "mail_prov_abvn", "mail_mun_name",
+               "csd_eng_name"]
+    lines = spark.createDataFrame(
+        [(1, "r/1.csv", "A1A 1A1", None, "NL", "X", None),
+         (2, "r/1.csv", "A1A1A1", "10", "NL", "Y", "Z")],
+        ", ".join(["line_no long", *(f"{c} string" for c in columns)]))
+    rolled_up = ingest.rollup_addresses(lines)
+    plan = _plan(rolled_up)
     assert plan.count("Exchange hashpartitioning") == 2 and plan.count("- Sort [") == 1
+    assert [tuple(r) for r in rolled_up.collect()] == [("r", "A1A1A1", "10", "NL", "X", "Z", 2)]
