@@ -32,7 +32,7 @@ from snaptrack.llm.text_arrays import BYTE_VALUES, blocks, flat_bytes, mixed
 
 GRAM = 32                    # depth of the buckets that name a run
 PLACE = np.uint64((1 << 24) - 1)
-COMPARED_BYTES = 4_000_000   # text refined at once where runs differ
+COMPARED_BYTES = 500_000     # text refined at once where runs differ
 
 RUNS = "bucket long, content long, doc_id long, start int, positions int"
 
@@ -123,6 +123,15 @@ def _repeated_positions(part: pd.DataFrame, length: int) -> pd.DataFrame:
                                                                "positions": "int32"})
 
 
+def _whole_buckets(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """``rows``, sorted by bucket, in parts of about ``COMPARED_BYTES`` that split no bucket."""
+    bucket, sizes = rows["bucket"].to_numpy(), rows["text"].map(len).to_numpy()
+    new = np.append(True, bucket[1:] != bucket[:-1])
+    part = ((np.cumsum(sizes) - sizes) // COMPARED_BYTES)[new][np.cumsum(new) - 1]
+    for _, own in rows.groupby(part):
+        yield own
+
+
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """Where repeated strings start: ``doc_id, spans`` of ``docs`` (``doc_id, text``).
 
@@ -176,11 +185,13 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
                 rows = pd.concat(waiting)
                 whole = rows["bucket"] != rows["bucket"].iloc[-1]
                 if whole.any():
-                    yield _repeated_positions(rows[whole], length)
+                    for part in _whole_buckets(rows[whole]):
+                        yield _repeated_positions(part, length)
                 waiting = [rows[~whole]]
                 size = int(waiting[0]["text"].map(len).sum())
-        if waiting:
-            yield _repeated_positions(pd.concat(waiting), length)
+        if size:
+            for part in _whole_buckets(pd.concat(waiting)):
+                yield _repeated_positions(part, length)
 
     open_runs = (runs.filter("compare").groupBy("doc_id")
                  .agg(F.collect_list(F.struct("bucket", "start", "positions")).alias("runs")))
@@ -192,6 +203,21 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "positions")).alias("spans")))
 
 
+def _cut(texts: pa.Array, spans: pa.Array, length: int) -> Iterator[tuple[bytes, int, int]]:
+    """What is left of each text, its length before, and how many stretches are removed."""
+    data, starts = flat_bytes(texts)
+    for i, own in enumerate(spans):
+        whole, kept, at, removed = data[starts[i]:starts[i + 1]].tobytes(), [], 0, 0
+        end = -1
+        for span in sorted(own.as_py() or [], key=lambda s: s["start"]):
+            if span["start"] > end:
+                kept.append(whole[at:span["start"]])
+                removed += 1
+            end = max(end, span["start"] + span["positions"] - 1 + length)
+            at = end
+        yield b"".join([*kept, whole[at:]]), len(whole), removed
+
+
 def without_spans(text: Column, spans: Column, length: int = 200) -> Column:
     """What is left of a text: ``struct<kept: binary, n_bytes, n_removed, n_spans: long>``.
 
@@ -199,19 +225,8 @@ def without_spans(text: Column, spans: Column, length: int = 200) -> Column:
     """
     @F.arrow_udf("struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = []
-        data, starts = flat_bytes(texts)
-        for i, own in enumerate(spans.to_pylist()):
-            whole, kept, at, removed = data[starts[i]:starts[i + 1]].tobytes(), [], 0, 0
-            end = -1
-            for span in sorted(own or [], key=lambda s: s["start"]):
-                if span["start"] > end:
-                    kept.append(whole[at:span["start"]])
-                    removed += 1
-                end = max(end, span["start"] + span["positions"] - 1 + length)
-                at = end
-            kept = b"".join([*kept, whole[at:]])
-            rows.append((kept, len(whole), len(whole) - len(kept), removed))
+        rows = [(kept, size, size - len(kept), removed)
+                for kept, size, removed in _cut(texts, spans, length)]
         kept, *counts = zip(*rows) if rows else ((), (), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in counts)],
@@ -220,11 +235,15 @@ def without_spans(text: Column, spans: Column, length: int = 200) -> Column:
     return cut(text, spans)
 
 
-def as_text(kept: Column) -> Column:
-    """UTF-8 bytes as a string, without characters that a cut has split."""
+def text_without_spans(text: Column, spans: Column, length: int = 200) -> Column:
+    """What is left of a text as a string, without characters that a cut has split.
+
+    One function does both: Spark gives every Python function that reads another one's fields
+    workers of its own, and these keep their memory for later jobs.
+    """
     @F.arrow_udf("string")
-    def decoded(parts: pa.Array) -> pa.Array:
-        return pa.array([None if part is None else part.decode(errors="ignore")
-                         for part in parts.to_pylist()], pa.string())
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array((kept.decode(errors="ignore") for kept, _, _ in _cut(texts, spans, length)),
+                        pa.string())
 
-    return decoded(kept)
+    return cut(text, spans)

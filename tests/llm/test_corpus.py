@@ -10,6 +10,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import Window
@@ -131,8 +132,10 @@ def test_repeated_text_matches_brute_force(spark, texts):
     seen = Counter(d[k:k + 200] for d in data for k in range(len(d) - 199))
     docs = frame(spark, texts)
     left = repeated_text.without_spans(F.col("text"), F.col("spans"))
+    as_text = repeated_text.text_without_spans(F.col("text"), F.col("spans"))
     rows = (docs.join(repeated_text.repeated_spans(docs), "doc_id", "left")
-            .select("doc_id", left.alias("left")).select("doc_id", "left.*").collect())
+            .select("doc_id", left.alias("left"), as_text.alias("as_text"))
+            .select("doc_id", "left.*", "as_text").collect())
     assert len(rows) == len(texts)
     for row in rows:
         own = data[row.doc_id]
@@ -141,10 +144,24 @@ def test_repeated_text_matches_brute_force(spark, texts):
             if seen[own[k:k + 200]] > 1:
                 gone[k:k + 200] = True
         assert row.kept == bytes(b for b, out in zip(own, gone) if not out)
+        assert row.as_text == row.kept.decode(errors="ignore")
         assert (row.n_bytes, row.n_removed) == (len(own), gone.sum())
         assert row.n_spans == (np.diff(gone.astype(int), prepend=0) == 1).sum()
 
 
+def test_differing_runs_are_refined_in_parts_of_whole_buckets(monkeypatch):
+    rows = pd.DataFrame({"bucket": np.repeat([5, 7, 8, 9], [3, 1, 4, 2]), "text": [b"x" * 40] * 10})
+    monkeypatch.setattr(repeated_text, "COMPARED_BYTES", 100)
+    parts = [part["bucket"].tolist() for part in repeated_text._whole_buckets(rows)]
+    assert parts == [[5, 5, 5], [7, 8, 8, 8, 8], [9, 9]]
+
+
+def test_cutting_repeats_takes_one_python_worker_a_task(spark, texts, capsys):
+    docs = frame(spark, texts).selectExpr("doc_id", "text", "'en' lang", "'web' source", "0L n_chars")
+    corpus_pipeline.cut_repeats(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_tokens_match_the_library_and_decode(spark):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
