@@ -5,7 +5,8 @@ shared work folder. Every block of queries then visits all shards. A shard answe
 pruning: it reads the postings of the query's most telling words first, until the words left over
 could not lift a document without any of them into the k best. For these left-over words it knows the
 largest score in each run of neighbouring documents; it skips every run whose documents stay below the
-k-th best score even with these maxima. Document counts and the mean length come from the whole
+k-th best score even with these maxima. Words that many of a shard's documents hold would make up most
+of the reading; their sums come from one matrix product for many queries instead. Document counts and the mean length come from the whole
 corpus, so scores are the same in every shard and the merged result is exact.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case; a word counts once in
@@ -16,6 +17,7 @@ find each other.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +34,9 @@ WORDS_AT_ONCE = 2_000_000   # words of a block of queries, unless one document a
 SHARD_DOCS = 5_000
 RUN_DOCS = 16               # documents that share a bound
 FIRST_POSTINGS = 16_000     # read before the first look at the k-th best score
+COMMON_SHARE = 1 / 16       # of a shard's documents that hold a common word
+COMMON_WORDS = 500          # at most, so that their scores take 20 MB
+QUERIES_AT_ONCE = 64        # in one matrix product
 
 # One row for each shard; every column is a numpy array.
 INDEX = {"ids": np.int64, "sizes": np.int32, "words": np.uint64, "begin": np.int32,
@@ -47,9 +52,11 @@ def _counted(texts: pa.Array) -> tuple[np.ndarray, ...]:
         found.append(words)
         sizes.append(np.diff(before))
     words, sizes = np.concatenate(found), np.concatenate(sizes)
-    text = np.repeat(np.arange(len(sizes)), sizes)
+    del found  # a shard's words take much room, so each copy goes as soon as possible
     order = np.argsort(words, kind="stable")
-    words, text = words[order], text[order]
+    words = words[order]
+    text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
+    del order
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
@@ -132,22 +139,50 @@ class Shard:
                      else self.score)
         self.postings_read = 0
 
+    @functools.cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's row among the common ones, or -1, and their scores by document."""
+        sizes = np.diff(self.begin)
+        common = np.flatnonzero(sizes >= max(1, COMMON_SHARE * self.docs))
+        common = common[np.argsort(-sizes[common], kind="stable")[:COMMON_WORDS]]
+        row, scores = np.full(len(sizes), -1), np.zeros((len(common), self.docs))
+        row[common] = np.arange(len(common))
+        for own, word in zip(scores, common):
+            postings = slice(self.begin[word], self.begin[word + 1])
+            own[self.doc[postings]] = self.score[postings]
+        return row, scores
+
+    def common_sums(self, queries: list[np.ndarray]) -> np.ndarray:
+        """What the common words add to every document's score, one row for each query."""
+        rows, scores = self.common
+        held = np.zeros((len(queries), len(scores)))
+        for own, words in zip(held, queries):
+            words = self.word[words]
+            common = rows[words[words >= 0]]
+            own[common[common >= 0]] = 1.0
+        return held @ scores
+
     def _sums(self, postings: np.ndarray) -> np.ndarray:
         self.postings_read += len(postings)
         return np.bincount(self.doc[postings], self.score[postings], self.docs)
 
-    def search(self, words: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, words: np.ndarray, k: int, least: float,
+               common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Documents that score ``least`` or more, all of the ``k`` best among them.
 
-        ``words`` are places in the wanted words.
+        ``words`` are places in the wanted words. ``common`` is their row of ``common_sums``;
+        without it, postings are read for common words too.
         """
         words = self.word[words]
         words = words[words >= 0]
+        if common is not None:
+            words = words[self.common[0][words] < 0]
         telling = words[np.argsort(-self.most[words], kind="stable")]
         # What the words from each place on can add to a score at most.
         left = np.append(np.cumsum(self.most[telling][::-1])[::-1], 0.0)
         ends = np.cumsum(self.begin[telling + 1] - self.begin[telling])
-        total, read, goal = np.zeros(self.docs), 0, FIRST_POSTINGS
+        total = np.zeros(self.docs) if common is None else common.copy()
+        read, goal = 0, FIRST_POSTINGS
         while read < len(telling) and left[read] >= least:
             upto = max(read + 1, int(np.searchsorted(ends, goal, "right")))
             total += self._sums(_spans(self.begin, telling[read:upto]))
@@ -167,7 +202,18 @@ class Shard:
         return found, total[found]
 
     def _raised(self, least: float, total: np.ndarray, k: int) -> float:
-        return max(least, np.partition(total, -k)[-k]) if self.docs > k else least
+        above = total[total > least]  # few, once another shard has set the bar
+        return np.partition(above, -k)[-k] if self.docs > k and len(above) >= k else least
+
+
+def _with_common_sums(shard: Shard, queries: dict[int, np.ndarray]
+                      ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each query with its words and its row of the shard's ``common_sums``."""
+    rows = list(queries.items())
+    for at in range(0, len(rows), QUERIES_AT_ONCE):
+        part = rows[at:at + QUERIES_AT_ONCE]
+        for (query, words), common in zip(part, shard.common_sums([words for _, words in part])):
+            yield query, words, common
 
 
 def _search_block(index: DataFrame, queries: dict[int, np.ndarray], k: int) -> DataFrame:
@@ -198,11 +244,12 @@ def _search_block(index: DataFrame, queries: dict[int, np.ndarray], k: int) -> D
         best = {q: (np.empty(0, np.int64), np.empty(0)) for q in places}
         for index in _shards(batches):
             shard = Shard(index, wanted, weight, mean, step)
-            for query, words in places.items():
+            for query, words, common in _with_common_sums(shard, places):
                 own_ids, own = best[query]
                 # More than k, as the query finds its own rows.
                 itself = int((index["ids"] == query).sum())
-                found, score = shard.search(words, k + itself, own[k - 1] if len(own) >= k else 0.0)
+                found, score = shard.search(words, k + itself,
+                                            own[k - 1] if len(own) >= k else 0.0, common)
                 other = index["ids"][found] != query
                 own_ids = np.concatenate([own_ids, index["ids"][found][other]])
                 own = np.concatenate([own, score[other]])

@@ -30,6 +30,30 @@ def test_pruning_skips_postings_and_loses_no_document():
     assert shard.postings_read < 0.5 * len(doc)
 
 
+def test_common_words_are_summed_for_many_queries_at_once():
+    random = np.random.default_rng(4)
+    docs, words = 3_000, 700
+    held = random.random((docs, words)) < np.geomspace(0.001, 0.9, words)
+    word, doc = np.nonzero(held.T)
+    index = {"sizes": held.sum(1), "words": np.arange(words, dtype=np.uint64),
+             "begin": np.append(0, np.cumsum(held.sum(0))), "docs": doc,
+             "counts": random.integers(1, 4, len(doc))}
+    weight = np.log(1 + (docs - held.sum(0) + 0.5) / (held.sum(0) + 0.5))
+    step = text_search.score_step(weight, words)
+    shard = text_search.Shard(index, index["words"], weight, held.sum() / docs, step)
+    scores = np.zeros((docs, words))
+    scores[shard.doc, np.repeat(np.arange(words), held.sum(0))] = shard.score
+    queries = {q: np.flatnonzero(held[q]) for q in range(150)}
+    for query, own, common in text_search._with_common_sums(shard, queries):
+        total = scores[:, own].sum(1)
+        best = np.sort(total)[-10:]
+        found, score = shard.search(own, 10, 0.0, common)
+        assert set(found) == set(np.flatnonzero(total >= best[0]))
+        assert (score == total[found]).all()
+    postings = sum(int(held[:, own].sum()) for own in queries.values())
+    assert shard.postings_read < 0.2 * postings
+
+
 def test_ties_repeated_and_missing_ids(spark):
     # Equal texts tie; id 4 stands for two rows; one row has no id; some have no words.
     rows = [(9, "red fox runs"), (3, "red fox runs"), (5, "Red FOX runs"), (4, "fox"), (4, "owl"),
